@@ -19,7 +19,16 @@ from connwatch.streaming.scoring import (
     DASHBOARD_SCHEMA,
     start_dashboard,
 )
-from connwatch.streaming.service import DRAIN, drain_service, service_totals, train_detector
+from connwatch.streaming.replay import start_replay
+from connwatch.streaming.restart import drain, stop_after_commits
+from connwatch.streaming.scoring import start_quarantine, start_scoring
+from connwatch.streaming.service import (
+    DRAIN,
+    drain_service,
+    service_totals,
+    train_detector,
+    wait_for,
+)
 from connwatch.streaming.sinks import read_latest, read_table as read_sink_table, start_table_sink
 from connwatch.workspace import Layout, new_root
 
@@ -28,6 +37,13 @@ REPLAY_LINES = "replay_lines"
 TOPIC_MESSAGES = "topic_messages"
 STORE_OBJECTS = "store_objects"
 
+MESSAGE_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType(), True),
+    T.StructField("topic", T.StringType(), True),
+    T.StructField("key", T.BinaryType(), True),
+    T.StructField("value", T.BinaryType(), True),
+])
+
 
 def stream_path(path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file as a glob matching it."""
@@ -240,6 +256,46 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _one_row_or(empty, read_latest(spark, view.dashboard, DASHBOARD_SCHEMA))
 
 
+def restart_scoring(spark: SparkSession, messages: DataFrame, model: PipelineModel,
+                    layout: Layout) -> DataFrame:
+    """Score and quarantine ``messages``, stopping both part-way and resuming them.
+
+    The first run stops once each query has committed a micro-batch (the
+    scorer possibly mid-batch); the second restarts both on the same
+    checkpoints and output folders and drains the rest. One row: rows in the
+    prediction table, rows in the quarantine table, and predicted attacks.
+    """
+    scoring = start_scoring(messages, model, layout)
+    wait_for(spark, f"{layout.predictions}/_spark_metadata", scoring)
+    quarantine = start_quarantine(spark, layout)
+    stop_after_commits(scoring, 1)
+    stop_after_commits(quarantine, 1, timeout=60.0)
+    drain(start_scoring(messages, model, layout, DRAIN))
+    drain(start_quarantine(spark, layout, DRAIN))
+    predictions = read_sink_table(spark, layout.predictions, PREDICTION_SCHEMA)
+    quarantined = read_sink_table(spark, layout.quarantine, PREDICTION_SCHEMA)
+    return predictions.agg(
+        F.count(F.lit(1)).alias("prediction_rows"),
+        F.count_if(F.col("prediction") == F.lit(1.0)).alias("prediction_attack_rows"),
+    ).select(
+        "prediction_rows",
+        quarantined.agg(F.count(F.lit(1))).scalar().alias("quarantine_rows"),
+        "prediction_attack_rows",
+    )
+
+
+def replay_with_restart(spark: SparkSession, lines: DataFrame, layout: Layout) -> DataFrame:
+    """Replay capture lines, stopping after the first committed batch and resuming.
+
+    Returns the message table the replay wrote, read through its commit log.
+    """
+    checkpoint = layout.checkpoint("replay")
+    first = start_replay(lines, checkpoint, sink_path=layout.messages)
+    stop_after_commits(first, 1)
+    drain(start_replay(lines, checkpoint, sink_path=layout.messages, trigger=DRAIN))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(layout.messages)
+
+
 def detection_service(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the model, drain scoring, quarantine, alerts and accuracy; report totals."""
     layout = Layout(new_root(spark, "detection"))
