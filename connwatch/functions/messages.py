@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from connwatch.schemas import DECODED_SCHEMA, MEASUREMENTS
 
-# Variant type names of JSON numbers without a fraction or exponent.
+# Variant type names of JSON integers.
 _JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -29,36 +30,40 @@ def encode_record_json(record_columns: list[str], integer_columns: list[str]) ->
     return F.encode(F.to_json(F.struct(*fields)), "UTF-8")
 
 
-def _integer_field(v: Column, name: str) -> Column:
-    path = f"$.{name}"
-    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    return F.when(kind.isin(*_JSON_INTEGER_TYPES), F.try_variant_get(v, path, "int"))
+def _wire_schema() -> T.StructType:
+    """The decode schema, with text fields read as variants so their JSON type is known."""
+    return T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType,
+                      True)
+        for f in DECODED_SCHEMA.fields
+    ])
 
 
-def _text_field(v: Column, name: str) -> Column:
-    path = f"$.{name}"
-    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    is_number = kind.isin(*_JSON_INTEGER_TYPES) | kind.startswith("DECIMAL") | (kind == "DOUBLE")
-    return F.when((kind == "STRING") | is_number, F.try_variant_get(v, path, "string"))
+def _json_text(v: Column) -> Column:
+    """A JSON string unchanged, or a JSON number as its text; null for anything else."""
+    kind = F.schema_of_variant(v)
+    scalar = ((kind == "STRING") | kind.isin(*_JSON_INTEGER_TYPES) | (kind == "DOUBLE")
+              | kind.startswith("DECIMAL"))
+    return F.when(scalar, F.try_variant_get(v, "$", "string"))
 
 
 def decode_traffic_fields(json_text: Column) -> Column:
     """Decode a traffic payload into a struct of the five scorer fields.
 
     The text must be one JSON object; anything else (invalid, truncated, an
-    array, a bare value) yields all-null fields. Names match exactly. The
-    integer fields take JSON integers within the 32-bit range only: quoted
-    numbers, fractions, exponents and larger values become null.
-    ``protocol_type`` takes a JSON string unchanged, or a JSON number as its
-    text. Unknown keys are ignored.
+    array, a bare value) yields all-null fields. Names match exactly and
+    unknown keys are ignored. The integer fields take JSON integers within the
+    32-bit range only: quoted numbers, fractions, exponents and larger values
+    become null. ``protocol_type`` takes a JSON string unchanged, or a JSON
+    number as its text; other JSON values give null.
     """
-    v = F.try_parse_json(json_text)
+    parsed = F.from_json(json_text, _wire_schema())
     parts = []
     for field in DECODED_SCHEMA.fields:
-        if field.dataType.typeName() == "string":
-            parts.append(_text_field(v, field.name).alias(field.name))
-        else:
-            parts.append(_integer_field(v, field.name).alias(field.name))
+        value = parsed.getField(field.name)
+        if isinstance(field.dataType, T.StringType):
+            value = _json_text(value)
+        parts.append(value.alias(field.name))
     return F.struct(*parts)
 
 
