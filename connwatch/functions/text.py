@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from connwatch.schemas import BENIGN_LABEL
 
-WHITE_SPACE = "[ \\t\\r\\n]"
+WHITE_SPACE_CHARS = " \t\r\n"
 
 # An optional sign and ASCII digits, nothing else.
 INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
@@ -30,7 +30,7 @@ ENCLOSED_PATTERN = '^"([^"]*)"\\z'
 
 def trim_space(col: Column) -> Column:
     """Remove leading and trailing white space."""
-    return F.regexp_replace(col, f"^{WHITE_SPACE}+|{WHITE_SPACE}+\\z", "")
+    return F.btrim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:
@@ -55,7 +55,9 @@ def csv_tokens(line: Column) -> Column:
     double-quoted run loses its quotes. Other quote characters are literal.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_TOKEN_PATTERN), 1)
-    return F.transform(raw, lambda t: F.regexp_replace(t, ENCLOSED_PATTERN, "$1"))
+    quoted = F.transform(raw, lambda t: F.regexp_replace(t, ENCLOSED_PATTERN, "$1"))
+    # Most lines hold no quote at all; they only need a plain split.
+    return F.when(line.contains('"'), quoted).otherwise(plain_tokens(line))
 
 
 def token(tokens: Column, position: int) -> Column:

@@ -43,28 +43,48 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None,
     return decoded.dropna(subset=features)
 
 
+def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = True,
+                    features: list[str] = FEATURES) -> DataFrame:
+    """Traffic messages decoded into ``partition, offset`` and the five fields, each offset once.
+
+    Payloads are decoded where they are read, and only the small decoded rows
+    are shuffled for the de-duplication. Copies of a delivery are identical,
+    so their decoded rows are too: a batch keeps distinct rows (a hash
+    aggregate on fixed keys, combined map-side), and a stream keeps one state
+    entry per (partition, offset) in the state store.
+    """
+    decoded = decode_messages(messages.where(F.col("topic") == F.lit(topic)),
+                              keep=["partition", "offset"], features=features)
+    if not dedupe:
+        return decoded
+    if decoded.isStreaming:
+        return decoded.dropDuplicates(["partition", "offset"])
+    return decoded.distinct()
+
+
 def decode_outcomes(messages: DataFrame, topic: str = TRAFFIC_TOPIC,
                     features: list[str] = FEATURES) -> DataFrame:
     """One row: distinct messages, traffic messages, decoded rows and dropped rows.
 
     Messages are counted once per (topic, partition, offset), all topics
-    included; only traffic messages are decoded. One shuffle (the
-    de-duplication, combined map-side) and one global aggregate.
+    included; only traffic messages are decoded, before the shuffle, so the
+    de-duplication moves small fixed rows rather than payloads.
     """
-    unique = messages.select("topic", "partition", "offset", "value").dropDuplicates(
-        ["topic", "partition", "offset"])
     is_traffic = F.col("topic") == F.lit(topic)
-    decoded = unique.select(
-        is_traffic.alias("is_traffic"),
-        F.inline(F.array(decode_traffic_fields(
-            F.when(is_traffic, payload_text(F.col("value")))))),
+    decoded = messages.select(
+        "topic", "partition", "offset",
+        F.inline(F.array(decode_traffic_fields(F.when(is_traffic, payload_text(F.col("value")))))),
     )
-    complete = F.col("is_traffic")
+    complete = F.col("topic") == F.lit(topic)
     for c in features:
         complete = complete & F.col(c).isNotNull()
-    counts = decoded.agg(
+    flags = decoded.select(
+        "topic", "partition", "offset",
+        (F.col("topic") == F.lit(topic)).alias("is_traffic"), complete.alias("complete"),
+    ).distinct()
+    counts = flags.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("is_traffic")).alias("traffic_messages"),
-        F.count_if(complete).alias("decoded_rows"),
+        F.count_if(F.col("complete")).alias("decoded_rows"),
     )
     return counts.withColumn("dropped_rows", F.col("traffic_messages") - F.col("decoded_rows"))

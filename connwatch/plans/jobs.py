@@ -112,7 +112,7 @@ def topic_subscribe(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic payloads decoded into the five typed fields, incomplete ones dropped."""
-    return decode.decode_messages(decode.subscribe(_messages(spark, folder)))
+    return decode.decoded_traffic(_messages(spark, folder))
 
 
 def decode_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,6 +151,8 @@ def train_detector_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEE
     layout = Layout(new_root(spark, "train"))
     summary = train_detector(_lines(spark, folder, TRAIN_LINES), layout.model,
                              ForestParams(seed=seed)).summary
+    with _cache_lock:
+        _models.setdefault(_session_key(spark, folder, seed), (layout.model, summary))
     return _summary_frame(spark, summary)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from connwatch.operators.decode import decode_messages, subscribe
+from connwatch.operators.decode import decoded_traffic
 from connwatch.operators.model import score
 from connwatch.operators.reports import accuracy, attacks, traffic_counters, with_status
 from connwatch.schemas import PREDICTION_COLUMNS, PREDICTION_SCHEMA, TRAFFIC_TOPIC
@@ -44,7 +44,7 @@ def scored_stream(messages: DataFrame, model: PipelineModel, topic: str = TRAFFI
     micro-batch, and the model adds its scores. Returns the prediction-table
     columns.
     """
-    decoded = decode_messages(subscribe(messages, topic, dedupe), keep=[])
+    decoded = decoded_traffic(messages, topic, dedupe).drop("partition", "offset")
     stamped = decoded.withColumn("timestamp", F.current_timestamp())
     return score(model, stamped).select(*PREDICTION_COLUMNS)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,14 +47,17 @@ def train_detector(lines: DataFrame, model_path: str | None = None,
                    params: ForestParams = ForestParams()) -> TrainingResult:
     """Parse training lines, check both classes occur, fit the forest and save it.
 
+    The lines are parsed once into the feature columns and the label, kept in
+    memory and on disk for the class check, the fit and the training accuracy.
     ``summary`` holds the tree count, rows used, attack rows, deepest tree and
     the share of training rows the model gets right.
     """
-    parsed = parse_training_lines(lines)
-    rows = training_rows(parsed).persist()
+    parsed = parse_training_lines(lines).select("line_id", *FEATURES, "label").persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         counts = class_counts(parsed).first()
         require_both_classes(counts)
+        rows = training_rows(parsed)
         model = fit_detector(rows, params)
         if model_path:
             save_model(model, model_path)
@@ -65,7 +69,7 @@ def train_detector(lines: DataFrame, model_path: str | None = None,
             training_accuracy=fit["accuracy"],
         )
     finally:
-        rows.unpersist()
+        parsed.unpersist()
     return TrainingResult(model, summary)
 
 
