@@ -19,6 +19,7 @@ from connwatch.functions.text import (
 from connwatch.functions.messages import (
     decode_traffic_fields,
     encode_record_json,
+    json_scalar_text,
     payload_text,
 )
 
@@ -29,6 +30,7 @@ __all__ = [
     "drop_one_trailing_cr",
     "encode_record_json",
     "is_blank",
+    "json_scalar_text",
     "payload_text",
     "plain_tokens",
     "strict_decimal",

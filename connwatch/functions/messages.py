@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from connwatch.schemas import DECODED_SCHEMA, MEASUREMENTS
+from connwatch.schemas import DECODED_SCHEMA
 
 # Variant type names of JSON integers.
 _JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -48,23 +48,25 @@ def _json_text(v: Column) -> Column:
 
 
 def decode_traffic_fields(json_text: Column) -> Column:
-    """Decode a traffic payload into a struct of the five scorer fields.
+    """Parse a traffic payload into a struct of the five scorer fields, as read off the wire.
 
     The text must be one JSON object; anything else (invalid, truncated, an
     array, a bare value) yields all-null fields. Names match exactly and
     unknown keys are ignored. The integer fields take JSON integers within the
     32-bit range only: quoted numbers, fractions, exponents and larger values
-    become null. ``protocol_type`` takes a JSON string unchanged, or a JSON
-    number as its text; other JSON values give null.
+    become null. ``protocol_type`` is still a variant here; pass it through
+    :func:`json_scalar_text` to get its text.
+
+    Expand the struct with a generator (``inline(array(...))``) rather than
+    field by field: Spark rewrites each field access of a ``from_json`` into a
+    parse of its own, which would parse every payload once per field.
     """
-    parsed = F.from_json(json_text, _wire_schema())
-    parts = []
-    for field in DECODED_SCHEMA.fields:
-        value = parsed.getField(field.name)
-        if isinstance(field.dataType, T.StringType):
-            value = _json_text(value)
-        parts.append(value.alias(field.name))
-    return F.struct(*parts)
+    return F.from_json(json_text, _wire_schema())
+
+
+def json_scalar_text(v: Column) -> Column:
+    """A JSON string unchanged, or a JSON number as its text; null for any other JSON value."""
+    return _json_text(v)
 
 
-__all__ = ["MEASUREMENTS", "decode_traffic_fields", "encode_record_json", "payload_text"]
+__all__ = ["decode_traffic_fields", "encode_record_json", "json_scalar_text", "payload_text"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from connwatch.functions.messages import decode_traffic_fields, payload_text
+from connwatch.functions.messages import decode_traffic_fields, json_scalar_text, payload_text
 from connwatch.schemas import DECODED_SCHEMA, FEATURES, TRAFFIC_TOPIC
 
 DECODED_COLUMNS = [f.name for f in DECODED_SCHEMA.fields]
@@ -37,9 +37,10 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None,
     """
     if keep is None:
         keep = ["partition", "offset"]
-    decoded = messages.select(
+    wire = messages.select(
         *keep, F.inline(F.array(decode_traffic_fields(payload_text(F.col("value")))))
     )
+    decoded = wire.withColumn("protocol_type", json_scalar_text(F.col("protocol_type")))
     return decoded.dropna(subset=features)
 
 
@@ -74,7 +75,7 @@ def decode_outcomes(messages: DataFrame, topic: str = TRAFFIC_TOPIC,
     decoded = messages.select(
         "topic", "partition", "offset",
         F.inline(F.array(decode_traffic_fields(F.when(is_traffic, payload_text(F.col("value")))))),
-    )
+    ).drop("protocol_type", "label")
     complete = F.col("topic") == F.lit(topic)
     for c in features:
         complete = complete & F.col(c).isNotNull()

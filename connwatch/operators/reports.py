@@ -67,6 +67,19 @@ def dashboard(scored: DataFrame) -> DataFrame:
     return with_status(traffic_counters(scored))
 
 
+def distinct_records(table: DataFrame) -> DataFrame:
+    """Rows with repeats removed, all columns compared (nulls equal, arrays by value)."""
+    return table.distinct()
+
+
+def union_batches(*tables: DataFrame) -> DataFrame:
+    """Bag union aligned by column name; a column missing from a table is null there."""
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t, allowMissingColumns=True)
+    return out
+
+
 def dedup_counts(table: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Rows before and after removing rows equal in every column (nulls equal, arrays by value).
 
@@ -81,14 +94,22 @@ def dedup_counts(table: DataFrame, columns: list[str] | None = None) -> DataFram
     )
 
 
-def incidents(scored: DataFrame, order_by: list[str], n: int = INCIDENT_ROWS) -> DataFrame:
+# Order of the incident log: processing time first, then the row's own fields,
+# so rows that tie on time are ordered the same way on every run.
+INCIDENT_ORDER = ["timestamp", "duration", "protocol_type", "src_bytes", "dst_bytes", "label",
+                  "probability"]
+
+
+def incidents(scored: DataFrame, order_by: list[str] = INCIDENT_ORDER,
+              n: int = INCIDENT_ROWS) -> DataFrame:
     """The latest ``n`` predicted attacks by ``order_by`` (newest last), as report columns.
 
-    ``order_by`` must identify rows uniquely (for example a time and an id) so
-    the result is the same on every run. Plans as a bounded top-k.
+    Rows equal in every ``order_by`` column give equal report rows, so the
+    result is the same on every run. Plans as a bounded per-partition top-k
+    (TakeOrderedAndProject); only ``n`` rows per partition leave the executors.
     """
-    latest = attacks(scored).orderBy(*[F.col(c).desc() for c in order_by]).limit(n)
-    return latest.orderBy(*order_by).select(
+    latest = attacks(scored).orderBy(*[F.col(c).desc_nulls_last() for c in order_by]).limit(n)
+    return latest.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).select(
         F.col("protocol_type").alias("Protocol"),
         F.col("src_bytes").alias("Source Bytes"),
         F.col("dst_bytes").alias("Dest Bytes"),

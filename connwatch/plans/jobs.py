@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from connwatch.operators import capture, decode, files, reports, training
 from connwatch.operators.model import DEFAULT_SEED, ForestParams, load_model, score
+from connwatch.operators.partitioning import spread
 from connwatch.schemas import LINE_SCHEMA, LISTING_SCHEMA, PREDICTION_SCHEMA, TOPIC_SCHEMA
 from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
@@ -53,7 +54,7 @@ def stream_path(path: str) -> str:
 
 
 def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name, LINE_SCHEMA)
+    return spread(read_table(spark, folder, name, LINE_SCHEMA))
 
 
 # ---------------------------------------------------------------- training lines
@@ -93,7 +94,7 @@ def replay_capture(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- topic messages
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, TOPIC_MESSAGES, TOPIC_SCHEMA)
+    return spread(read_table(spark, folder, TOPIC_MESSAGES, TOPIC_SCHEMA))
 
 
 def _message_stream(spark: SparkSession, folder: str, starting: str = "earliest") -> DataFrame:
@@ -238,6 +239,11 @@ def stored_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return reports.accuracy(_predictions(spark, folder))
 
 
+def incident_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest 10 predicted attacks of the prediction table, newest last."""
+    return reports.incidents(_predictions(spark, folder))
+
+
 def quarantine_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Whether quarantine holds exactly the predicted attacks, as counts of unmatched rows."""
     return reports.reconcile(_predictions(spark, folder), quarantine_stream(spark, folder))

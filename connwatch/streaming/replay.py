@@ -31,6 +31,12 @@ def replay_messages(lines: DataFrame, topic: str = TRAFFIC_TOPIC) -> DataFrame:
     return to_messages(capture_records(lines), topic)
 
 
+def publish(messages: DataFrame, bootstrap_servers: str, topic: str = TRAFFIC_TOPIC) -> None:
+    """Publish a batch of messages (``key``, ``value``) to a Kafka topic."""
+    (messages.select("key", "value").write.format(KAFKA_FORMAT)
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+
+
 def start_replay(lines: DataFrame, checkpoint: str, sink_path: str | None = None,
                  bootstrap_servers: str | None = None, topic: str = TRAFFIC_TOPIC,
                  trigger: dict | None = None) -> StreamingQuery:

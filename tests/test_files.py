@@ -80,3 +80,20 @@ def test_snapshot_load_of_empty_or_missing_folder(spark, scratch):
         out = files.snapshot_load(spark, folder).first().asDict()
         assert out == {"tried": 0, "success": 0, "empty_or_error": 0, "concat_rows": 0,
                        "final_rows": 0}
+
+
+def test_incident_log_is_latest_attacks_in_order(spark):
+    from connwatch.operators import reports
+
+    base = prediction_rows(spark, 30).toPandas()
+    base["prediction"] = [1.0 if i % 3 else 0.0 for i in range(30)]
+    base["timestamp"] = [T + dt.timedelta(seconds=i // 4) for i in range(30)]
+    df = spark.createDataFrame(base, PREDICTION_SCHEMA)
+    log = reports.incidents(df).collect()
+    attacks = base[base.prediction == 1.0].sort_values(
+        ["timestamp", "duration", "protocol_type", "src_bytes", "dst_bytes", "label"])
+    want = attacks.tail(10)
+    assert [r["Source Bytes"] for r in log] == list(want.src_bytes)
+    assert all(r["Status (1=Blocked)"] == 1.0 for r in log)
+    assert list(log[0].asDict()) == ["Protocol", "Source Bytes", "Dest Bytes", "Status (1=Blocked)"]
+    assert reports.incidents(df.where("prediction = 0")).count() == 0
