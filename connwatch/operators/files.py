@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.schemas import PREDICTION_SCHEMA
-from connwatch.sources.store import list_files
+from connwatch.sources.store import first_files_under
 
 PREDICTIONS_PREFIX = "predictions/"
 DATA_SUFFIX = ".parquet"
@@ -73,9 +73,7 @@ def snapshot_load(spark: SparkSession, folder: str, max_files: int = SNAPSHOT_FI
     One row: files tried and read with rows, their difference, the rows read,
     and the rows left after removing rows equal in every column.
     """
-    listed = list_files(spark, folder).where(
-        F.element_at(F.split(F.col("path"), "/"), -1).endswith(F.lit(suffix)))
-    chosen = [r["path"] for r in first_files(listed, max_files).select("path").collect()]
+    chosen = first_files_under(spark, folder, suffix, max_files)
     if not chosen:
         return spark.createDataFrame(
             [(0, 0, 0, 0, 0)],

@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as _dt
+import heapq
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-LISTED_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType(), False),
-    T.StructField("length", T.LongType(), False),
-    T.StructField("modified", T.TimestampType(), True),
-])
-
+from pyspark.sql import functions as F
 
 def s3a_settings(endpoint: str, path_style: bool = True, ssl: bool = False) -> dict[str, str]:
     """Spark settings for an S3-compatible store reached at ``endpoint``.
@@ -49,19 +42,55 @@ def make_dirs(spark: SparkSession, path: str) -> None:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every file under ``path``, recursively, with size and modification time.
+    """Files under ``path``, recursively, with size and modification time (``path, length, modified``).
+
+    The listing is Spark's own file index (distributed for large folder trees)
+    and the file contents are never read. Like every Spark file source it
+    leaves out names beginning with ``_`` or ``.`` and zero-byte files; use
+    :func:`first_files_under` when those must be seen.
+    """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+              .select("path", "length", F.col("modificationTime").alias("modified")))
+    return listed
+
+
+def first_files_under(spark: SparkSession, path: str, suffix: str, n: int) -> list[str]:
+    """The ``n`` smallest file paths under ``path`` whose name ends in ``suffix``.
 
-    Unlike Spark's file sources this keeps zero-byte files and names that begin
-    with ``_`` or ``.`` (sink logs, side files, leftovers), which is what a
-    storage report needs. The listing runs where the filesystem client runs, so
-    it suits one table folder, not a whole store; use a manifest table for that.
+    Walks the raw filesystem listing, so zero-byte files, side files and
+    leftovers count like any other file. Names stream past once and only the
+    ``n`` smallest are kept, so memory stays bounded however large the
+    folder is. A missing folder has no files.
     """
     hpath, fs = _filesystem(spark, path)
-    rows = []
-    if fs.exists(hpath):
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            ts = _dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0, tz=_dt.timezone.utc)
-            rows.append((st.getPath().toString(), int(st.getLen()), ts))
-    return spark.createDataFrame(rows, LISTED_FILE_SCHEMA)
+    if not fs.exists(hpath):
+        return []
+    keep: list[str] = []  # max-heap of the n smallest, as negated sort keys
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        if not p.getName().endswith(suffix):
+            continue
+        name = p.toString()
+        key = _Desc(name)
+        if len(keep) < n:
+            heapq.heappush(keep, key)
+        elif n > 0 and key > keep[0]:
+            heapq.heapreplace(keep, key)
+    return sorted(k.value for k in keep)
+
+
+class _Desc:
+    """Reverses string order so ``heapq`` (a min-heap) keeps the largest of the smallest on top."""
+
+    __slots__ = ("value",)
+
+    def __init__(self, value: str):
+        self.value = value
+
+    def __lt__(self, other: "_Desc") -> bool:
+        return self.value > other.value
+
+    def __gt__(self, other: "_Desc") -> bool:
+        return self.value < other.value

@@ -89,13 +89,14 @@ def wait_for(spark: SparkSession, path: str, query: StreamingQuery, timeout: flo
 
 def start_service(spark: SparkSession, messages: DataFrame, model: PipelineModel, layout: Layout,
                   trigger: dict | None = None, alerts: str = "console",
-                  topic: str = TRAFFIC_TOPIC) -> list[StreamingQuery]:
+                  topic: str = TRAFFIC_TOPIC, dedupe: bool = True) -> list[StreamingQuery]:
     """Start scoring, quarantine, alerts and running accuracy; return the four queries.
 
     The three followers read the prediction table, so they start once its
-    commit log exists.
+    commit log exists. ``dedupe=False`` suits a Kafka source, which never
+    delivers an offset twice: scoring then needs no shuffle and no state.
     """
-    scoring = start_scoring(messages, model, layout, trigger, topic)
+    scoring = start_scoring(messages, model, layout, trigger, topic, dedupe)
     wait_for(spark, f"{layout.predictions}/_spark_metadata", scoring)
     return [
         scoring,
@@ -120,11 +121,11 @@ def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> StreamingQu
 
 def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layout: Layout,
                 params: ForestParams = ForestParams(), trigger: dict | None = None,
-                alerts: str = "console") -> StreamingQuery:
+                alerts: str = "console", dedupe: bool = True) -> StreamingQuery:
     """Train and save the model, start the four queries and return when any of them stops."""
     train_detector(lines, layout.model, params)
     model = load_model(layout.model)
-    queries = start_service(spark, messages, model, layout, trigger, alerts)
+    queries = start_service(spark, messages, model, layout, trigger, alerts, dedupe=dedupe)
     try:
         return await_any(spark, queries)
     finally:

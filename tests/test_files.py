@@ -97,3 +97,18 @@ def test_incident_log_is_latest_attacks_in_order(spark):
     assert all(r["Status (1=Blocked)"] == 1.0 for r in log)
     assert list(log[0].asDict()) == ["Protocol", "Source Bytes", "Dest Bytes", "Status (1=Blocked)"]
     assert reports.incidents(df.where("prediction = 0")).count() == 0
+
+
+def test_listings_of_a_folder(spark, scratch):
+    from connwatch.sources.store import first_files_under, list_files
+
+    for name in ["b.parquet", "a.parquet", "_x.parquet", "c.txt", "sub/d.parquet"]:
+        full = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "wb") as f:
+            f.write(b"" if name == "b.parquet" else b"data")
+    names = [p.rsplit("/", 1)[-1] for p in first_files_under(spark, scratch, ".parquet", 3)]
+    assert names == ["_x.parquet", "a.parquet", "b.parquet"]
+    assert first_files_under(spark, scratch, ".parquet", 0) == []
+    listed = sorted(r.path.rsplit("/", 1)[-1] for r in list_files(spark, scratch).collect())
+    assert listed == ["a.parquet", "c.txt", "d.parquet"]
