@@ -15,14 +15,15 @@ from connwatch.operators.partitioning import spread
 from connwatch.schemas import LINE_SCHEMA, LISTING_SCHEMA, PREDICTION_SCHEMA, TOPIC_SCHEMA
 from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
+from connwatch.streaming.replay import start_replay
+from connwatch.streaming.restart import drain, stop_after_commits
 from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
     DASHBOARD_SCHEMA,
     start_dashboard,
+    start_quarantine,
+    start_scoring,
 )
-from connwatch.streaming.replay import start_replay
-from connwatch.streaming.restart import drain, stop_after_commits
-from connwatch.streaming.scoring import start_quarantine, start_scoring
 from connwatch.streaming.service import (
     DRAIN,
     drain_service,
@@ -47,7 +48,12 @@ MESSAGE_SCHEMA = T.StructType([
 
 
 def stream_path(path: str) -> str:
-    """A path a file stream can watch: folders as they are, a single file as a glob matching it."""
+    """A path a file stream can watch: folders as they are, a single file as a glob matching it.
+
+    A file stream watches a folder (or glob) for new files; pointing it at one
+    file fails, so the file is named through a one-character class glob that
+    matches exactly it.
+    """
     if path.endswith(".parquet") and not path.endswith("/"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
@@ -97,8 +103,8 @@ def _messages(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, TOPIC_MESSAGES, TOPIC_SCHEMA))
 
 
-def _message_stream(spark: SparkSession, folder: str, starting: str = "earliest") -> DataFrame:
-    return archive_stream(spark, stream_path(table_path(folder, TOPIC_MESSAGES)), starting=starting)
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_stream(spark, stream_path(table_path(folder, TOPIC_MESSAGES)), starting="earliest")
 
 
 def topic_subscribe(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +112,7 @@ def topic_subscribe(spark: SparkSession, folder: str) -> DataFrame:
     root = Layout(new_root(spark, "subscribe"))
     stream = decode.subscribe(_message_stream(spark, folder)).select(
         "partition", "offset", "value", "timestamp")
-    q = start_table_sink(stream, root.messages, root.checkpoint("messages"), DRAIN, None)
-    q.awaitTermination()
+    drain(start_table_sink(stream, root.messages, root.checkpoint("messages"), DRAIN, None))
     return spark.read.schema(stream.schema).parquet(root.messages)
 
 
@@ -258,8 +263,7 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic scanned, blocked threats and status, as the dashboard stream keeps them."""
     layout = service_layout(spark, folder)
     view = Layout(new_root(spark, "dashboard"))
-    q = start_dashboard(spark, layout, trigger=DRAIN, out=view)
-    q.awaitTermination()
+    drain(start_dashboard(spark, layout, trigger=DRAIN, out=view))
     empty = spark.createDataFrame([(0, 0, "no_data")], DASHBOARD_SCHEMA)
     return _one_row_or(empty, read_latest(spark, view.dashboard, DASHBOARD_SCHEMA))
 

@@ -32,3 +32,25 @@ def test_s3a_settings_hold_no_credentials():
     assert conf["spark.hadoop.fs.s3a.path.style.access"] == "true"
     assert conf["spark.hadoop.fs.s3a.connection.ssl.enabled"] == "false"
     assert not any("key" in k for k in conf)
+
+
+def test_spread_only_widens_thin_inputs(spark):
+    from connwatch.operators.partitioning import spread
+
+    thin = spark.range(100).coalesce(1)
+    assert spread(thin, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4) is wide
+    assert sorted(r.id for r in spread(thin, 4).collect()) == list(range(100))
+
+
+def test_shared_folder_comes_from_the_session(spark):
+    from connwatch.workspace import Layout, new_root, shared_folder
+
+    folder = shared_folder(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    a, b = new_root(spark, "job"), new_root(spark, "job")
+    assert a != b and a.startswith(folder)
+    layout = Layout(a)
+    assert layout.checkpoint("predictions") == f"{a}/checkpoints/predictions"
+    assert layout.model == f"{a}/models/rf-model"
