@@ -11,12 +11,13 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from connwatch.workspace import shared_folder
+
 TABLES = ["train_lines", "replay_lines", "topic_messages", "store_objects"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("connwatch-tests")
@@ -24,10 +25,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    shared_folder(session)  # the session's own checkpoint folder, or a fresh one when unset
     yield session
     session.stop()
 
