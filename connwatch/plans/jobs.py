@@ -27,6 +27,7 @@ from connwatch.streaming.scoring import (
 from connwatch.streaming.service import (
     DRAIN,
     drain_service,
+    run_until_consumed,
     service_totals,
     train_detector,
     wait_for,
@@ -263,7 +264,11 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic scanned, blocked threats and status, as the dashboard stream keeps them."""
     layout = service_layout(spark, folder)
     view = Layout(new_root(spark, "dashboard"))
-    drain(start_dashboard(spark, layout, trigger=DRAIN, out=view))
+    board = start_dashboard(spark, layout, out=view)  # refreshes every 3 seconds
+    try:
+        board.processAllAvailable()
+    finally:
+        board.stop()
     empty = spark.createDataFrame([(0, 0, "no_data")], DASHBOARD_SCHEMA)
     return _one_row_or(empty, read_latest(spark, view.dashboard, DASHBOARD_SCHEMA))
 
@@ -312,7 +317,7 @@ def detection_service(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the model, drain scoring, quarantine, alerts and accuracy; report totals."""
     layout = Layout(new_root(spark, "detection"))
     train_detector(_lines(spark, folder, TRAIN_LINES), layout.model, ForestParams())
-    drain_service(spark, _message_stream(spark, folder), load_model(layout.model), layout)
+    run_until_consumed(spark, _message_stream(spark, folder), load_model(layout.model), layout)
     return service_totals(spark, layout)
 
 

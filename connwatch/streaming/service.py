@@ -134,6 +134,29 @@ def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layo
                 q.stop()
 
 
+def run_until_consumed(spark: SparkSession, messages: DataFrame, model: PipelineModel,
+                       layout: Layout, alerts: str = "table", topic: str = TRAFFIC_TOPIC,
+                       dedupe: bool = True) -> None:
+    """Run the four queries together, as deployed, until everything available is consumed.
+
+    All four start at once with back-to-back micro-batches; once the scorer
+    has processed every message available, each follower processes every
+    prediction file committed by then, and all four stop. A query that fails
+    on the way raises its error.
+    """
+    queries = start_service(spark, messages, model, layout, None, alerts, topic, dedupe)
+    try:
+        for q in queries:
+            q.processAllAvailable()
+    finally:
+        for q in queries:
+            if q.isActive:
+                q.stop()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()
+
+
 def drain_service(spark: SparkSession, messages: DataFrame, model: PipelineModel,
                   layout: Layout, topic: str = TRAFFIC_TOPIC) -> None:
     """Run the four queries over everything available now, in dependency order.
