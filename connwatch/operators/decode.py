@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connwatch.functions.messages import decode_traffic_fields, json_scalar_text, payload_text
+from connwatch.operators.partitioning import local_distinct
 from connwatch.schemas import DECODED_SCHEMA, FEATURES, TRAFFIC_TOPIC
 
 DECODED_COLUMNS = [f.name for f in DECODED_SCHEMA.fields]
@@ -51,15 +52,16 @@ def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: boo
     Payloads are decoded where they are read, and only the small decoded rows
     are shuffled for the de-duplication. Copies of a delivery are identical,
     so their decoded rows are too: a batch keeps distinct rows (a hash
-    aggregate on fixed keys, combined map-side), and a stream keeps one state
-    entry per (partition, offset) in the state store.
+    aggregate on fixed keys, combined map-side); a stream first drops copies
+    within each input batch where they are read, then keeps one state entry
+    per (partition, offset) in the state store.
     """
     decoded = decode_messages(messages.where(F.col("topic") == F.lit(topic)),
                               keep=["partition", "offset"], features=features)
     if not dedupe:
         return decoded
     if decoded.isStreaming:
-        return decoded.dropDuplicates(["partition", "offset"])
+        return local_distinct(decoded).dropDuplicates(["partition", "offset"])
     return decoded.distinct()
 
 

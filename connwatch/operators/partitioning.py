@@ -21,3 +21,24 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def _distinct_batches(batches):
+    import pyarrow as pa
+
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def local_distinct(df: DataFrame) -> DataFrame:
+    """Drop rows repeated within each Arrow batch of a partition, without a shuffle.
+
+    A stream's de-duplication has no map-side combine: every copy of a row
+    travels to the task that owns its key. Collapsing repeats where they are
+    read first bounds what a heavily repeated row can send through the
+    shuffle to one row per batch. Works on batch and streaming DataFrames;
+    the result is the same rows with repeats removed, not necessarily all of
+    them.
+    """
+    return df.mapInArrow(_distinct_batches, df.schema)

@@ -54,3 +54,14 @@ def test_shared_folder_comes_from_the_session(spark):
     layout = Layout(a)
     assert layout.checkpoint("predictions") == f"{a}/checkpoints/predictions"
     assert layout.model == f"{a}/models/rf-model"
+
+
+def test_local_distinct_drops_repeats_within_a_partition(spark):
+    from connwatch.operators.partitioning import local_distinct
+
+    rows = [(1, 2, None, "a")] * 50 + [(1, 3, 5, None)] * 3 + [(2, 3, 5, "b")]
+    df = spark.createDataFrame(rows, "p int, o long, l int, s string").coalesce(1)
+    out = local_distinct(df)
+    assert out.schema == df.schema
+    got = sorted(out.collect(), key=lambda r: (r.p, r.o))
+    assert [tuple(r) for r in got] == [(1, 2, None, "a"), (1, 3, 5, None), (2, 3, 5, "b")]
