@@ -11,6 +11,7 @@ from connwatch.schemas import LISTING_SCHEMA, PREDICTION_SCHEMA
 T = dt.datetime(2026, 3, 5, 12, 0, 0)
 
 
+# Store listings and prediction rows below are made up for the tests.
 def listing(spark, rows):
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 

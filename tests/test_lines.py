@@ -7,7 +7,8 @@ import pytest
 from connwatch.operators import capture, training
 from connwatch.schemas import LINE_SCHEMA, MEASUREMENTS
 
-# A clean 43-token training line: 41 measurements, label name, difficulty.
+# A clean 43-token training line (made up for the test): 41 measurements,
+# label name, difficulty.
 CLEAN = ("0,tcp,http,SF,181,5450,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,8,8,0.00,0.00,0.00,0.00,"
          "1.00,0.00,0.00,9,9,1.00,0.00,0.11,0.00,0.00,0.00,0.00,0.00,normal,21")
 

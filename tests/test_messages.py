@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from connwatch.operators import capture, decode
 from connwatch.schemas import LINE_SCHEMA, MEASUREMENTS, TOPIC_SCHEMA
 
+# A made-up traffic payload; each case below changes one thing in it.
 BASE = {"duration": 1, "protocol_type": "tcp", "src_bytes": 2, "dst_bytes": 3, "label": 1}
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
 
