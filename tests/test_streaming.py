@@ -154,3 +154,36 @@ def test_replay_stream_with_restart(spark, scratch):
                   for r in replay_messages(df).collect())
     assert got == want and len(got) == 16
     assert all(r.key is None and r.topic == "network_traffic" for r in out.collect())
+
+
+def test_readers_skip_uncommitted_files_and_reruns_add_nothing(spark, archive, model, scratch):
+    from connwatch.operators.files import snapshot_load
+    from connwatch.streaming.sinks import read_table
+
+    layout = Layout(os.path.join(scratch, "stray"))
+    drain_service(spark, archive_stream(spark, archive), model, layout)
+    committed = read_table(spark, layout.predictions, PREDICTION_SCHEMA).count()
+    raw_before = snapshot_load(spark, layout.predictions).first()
+    # A leftover file of a batch that never committed (made up for the test).
+    read_table(spark, layout.predictions, PREDICTION_SCHEMA).limit(5).coalesce(1).write.parquet(
+        os.path.join(scratch, "leftover"))
+    leftover = [f for f in os.listdir(os.path.join(scratch, "leftover")) if f.endswith(".parquet")][0]
+    os.link(os.path.join(scratch, "leftover", leftover),
+            os.path.join(layout.predictions, "part-99999-uncommitted.snappy.parquet"))
+    assert read_table(spark, layout.predictions, PREDICTION_SCHEMA).count() == committed
+    raw_after = snapshot_load(spark, layout.predictions).first()
+    assert raw_after.tried == raw_before.tried + 1 and raw_after.concat_rows == raw_before.concat_rows + 5
+    # The same input on the same checkpoints adds no rows.
+    drain_service(spark, archive_stream(spark, archive), model, layout)
+    assert read_table(spark, layout.predictions, PREDICTION_SCHEMA).count() == committed
+
+
+def test_rows_without_attacks_are_secure(spark):
+    from tests.test_files import prediction_rows
+
+    calm = prediction_rows(spark, 12)
+    assert reports.dashboard(calm).first().status == "secure"
+    assert reports.incidents(calm).count() == 0
+    noisy = calm.withColumn("prediction", F.lit(1.0))
+    board = reports.dashboard(noisy).first()
+    assert (board.blocked_threats, board.status) == (12, "attack_detected")
