@@ -23,14 +23,6 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(target)
 
 
-def _distinct_batches(batches):
-    import pyarrow as pa
-
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
-
-
 def local_distinct(df: DataFrame) -> DataFrame:
     """Drop rows repeated within each Arrow batch of a partition, without a shuffle.
 
@@ -41,4 +33,14 @@ def local_distinct(df: DataFrame) -> DataFrame:
     the result is the same rows with repeats removed, not necessarily all of
     them.
     """
-    return df.mapInArrow(_distinct_batches, df.schema)
+
+    # Defined here so it is shipped to the Python workers by value: they need
+    # only pyarrow, not this package, on their import path.
+    def distinct_batches(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return df.mapInArrow(distinct_batches, df.schema)
