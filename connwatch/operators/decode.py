@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from connwatch.functions.messages import decode_traffic_fields, json_scalar_text, payload_text
 from connwatch.operators.partitioning import local_distinct
-from connwatch.schemas import DECODED_SCHEMA, FEATURES, TRAFFIC_TOPIC
-
-DECODED_COLUMNS = [f.name for f in DECODED_SCHEMA.fields]
+from connwatch.schemas import FEATURES, TRAFFIC_TOPIC
 
 
 def subscribe(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = True) -> DataFrame:
@@ -17,14 +15,17 @@ def subscribe(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = Tr
 
     A broker never hands out the same offset twice within one query, but an
     archive of deliveries may hold repeats; ``dedupe`` removes them. Rows that
-    share partition and offset are copies, so which one survives does not
-    matter. On a stream this keeps one key per delivered message in the state
-    store, spread over the shuffle partitions by hash.
+    share partition and offset are copies, identical in every column, so a
+    batch keeps distinct rows (a hash aggregate, combined map-side) and a
+    stream keeps one state entry per (partition, offset), spread over the
+    shuffle partitions by hash.
     """
     one_topic = messages.where(F.col("topic") == F.lit(topic))
-    if dedupe:
-        one_topic = one_topic.dropDuplicates(["partition", "offset"])
-    return one_topic
+    if not dedupe:
+        return one_topic
+    if one_topic.isStreaming:
+        return one_topic.dropDuplicates(["partition", "offset"])
+    return one_topic.distinct()
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None,

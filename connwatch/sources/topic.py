@@ -40,6 +40,19 @@ def kafka_options(bootstrap_servers: str, topic: str = TRAFFIC_TOPIC, starting:
     return opts
 
 
+def missing_connector(exc: Exception) -> bool:
+    """Whether ``exc`` says that the Kafka data source is not on the classpath."""
+    text = str(exc)
+    return "kafka" in text.lower() and ("DATA_SOURCE_NOT_FOUND" in text
+                                        or "find data source" in text.lower())
+
+
+def connector_error(exc: Exception) -> ConnectorMissing:
+    return ConnectorMissing(
+        "The Kafka connector (spark-sql-kafka) is not on the classpath; add it with "
+        "--packages or spark.jars to use a live topic.")
+
+
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = TRAFFIC_TOPIC,
                  starting: str = "latest", fail_on_data_loss: bool = False,
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -49,11 +62,8 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = TRAFF
     try:
         raw = spark.readStream.format(KAFKA_FORMAT).options(**opts).load()
     except Exception as exc:
-        if "kafka" in str(exc).lower() and ("find data source" in str(exc).lower()
-                                             or "DATA_SOURCE_NOT_FOUND" in str(exc)):
-            raise ConnectorMissing(
-                "The Kafka connector (spark-sql-kafka) is not on the classpath; add it with "
-                "--packages or spark.jars to read a live topic.") from exc
+        if missing_connector(exc):
+            raise connector_error(exc) from exc
         raise
     return raw.withColumnRenamed("timestampType", "timestamp_type").select(
         *[f.name for f in TOPIC_SCHEMA.fields])

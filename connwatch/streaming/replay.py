@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from connwatch.operators.capture import capture_records, to_messages
 from connwatch.schemas import LINE_SCHEMA, TRAFFIC_TOPIC
-from connwatch.sources.topic import KAFKA_FORMAT
+from connwatch.sources.topic import KAFKA_FORMAT, connector_error, missing_connector
 from connwatch.streaming.sinks import start_table_sink
 
 
@@ -33,8 +33,13 @@ def replay_messages(lines: DataFrame, topic: str = TRAFFIC_TOPIC) -> DataFrame:
 
 def publish(messages: DataFrame, bootstrap_servers: str, topic: str = TRAFFIC_TOPIC) -> None:
     """Publish a batch of messages (``key``, ``value``) to a Kafka topic."""
-    (messages.select("key", "value").write.format(KAFKA_FORMAT)
-     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+    try:
+        (messages.select("key", "value").write.format(KAFKA_FORMAT)
+         .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())
+    except Exception as exc:
+        if missing_connector(exc):
+            raise connector_error(exc) from exc
+        raise
 
 
 def start_replay(lines: DataFrame, checkpoint: str, sink_path: str | None = None,
@@ -50,5 +55,10 @@ def start_replay(lines: DataFrame, checkpoint: str, sink_path: str | None = None
         writer = (messages.select("topic", "key", "value").writeStream.format(KAFKA_FORMAT)
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("checkpointLocation", checkpoint))
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        except Exception as exc:
+            if missing_connector(exc):
+                raise connector_error(exc) from exc
+            raise
     return start_table_sink(messages, sink_path, checkpoint, trigger, "replay")

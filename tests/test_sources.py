@@ -65,3 +65,15 @@ def test_local_distinct_drops_repeats_within_a_partition(spark):
     assert out.schema == df.schema
     got = sorted(out.collect(), key=lambda r: (r.p, r.o))
     assert [tuple(r) for r in got] == [(1, 2, None, "a"), (1, 3, 5, None), (2, 3, 5, "b")]
+
+
+def test_publishing_without_the_connector_is_reported(spark):
+    from connwatch.streaming.replay import publish
+
+    frame = spark.createDataFrame([(None, b"{}")], "key binary, value binary")
+    try:
+        publish(frame, "localhost:1")
+    except ConnectorMissing as exc:
+        assert "spark-sql-kafka" in str(exc)
+    else:
+        pytest.skip("a Kafka connector is on the classpath")
