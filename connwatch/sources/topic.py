@@ -92,16 +92,19 @@ def _start_filter(archive: DataFrame, topic: str, starting: str):
 
 
 def archive_stream(spark: SparkSession, path: str, topic: str = TRAFFIC_TOPIC,
-                   starting: str = "earliest", max_files_per_trigger: int | None = None) -> DataFrame:
+                   starting: str = "earliest", max_files_per_trigger: int | None = None,
+                   fail_on_data_loss: bool = False) -> DataFrame:
     """Replay archived deliveries (Parquet in the Kafka layout) as a stream.
 
     ``path`` is a folder or a glob. New files that land there are picked up as
     they arrive; ``max_files_per_trigger`` bounds a micro-batch. ``starting``
     works as for Kafka: ``earliest`` reads everything, ``latest`` skips what is
     archived when the query starts, and a JSON offsets object sets per-partition
-    start offsets.
+    start offsets. As with Kafka's ``failOnDataLoss``, archive files removed
+    before they are read are skipped unless ``fail_on_data_loss``.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option(
+        "ignoreMissingFiles", str(not fail_on_data_loss).lower())
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(path)
