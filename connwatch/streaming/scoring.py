@@ -19,6 +19,7 @@ from connwatch.operators.reports import accuracy, attacks, traffic_counters, wit
 from connwatch.schemas import PREDICTION_COLUMNS, PREDICTION_SCHEMA, TRAFFIC_TOPIC
 from connwatch.streaming.sinks import (
     CONSOLE,
+    DATE_COLUMN,
     start_console_sink,
     start_result_log,
     start_table_sink,
@@ -49,12 +50,23 @@ def scored_stream(messages: DataFrame, model: PipelineModel, topic: str = TRAFFI
     return score(model, stamped).select(*PREDICTION_COLUMNS)
 
 
+def _by_date(rows: DataFrame, partition_by_date: bool):
+    if not partition_by_date:
+        return rows, None
+    return rows.withColumn(DATE_COLUMN, F.to_date("timestamp")), [DATE_COLUMN]
+
+
 def start_scoring(messages: DataFrame, model: PipelineModel, layout: Layout,
                   trigger: dict | None = None, topic: str = TRAFFIC_TOPIC,
-                  dedupe: bool = True) -> StreamingQuery:
-    """Append every scored message to the prediction table."""
-    return start_table_sink(scored_stream(messages, model, topic, dedupe), layout.predictions,
-                            layout.checkpoint("predictions"), trigger, "predictions")
+                  dedupe: bool = True, partition_by_date: bool = False) -> StreamingQuery:
+    """Append every scored message to the prediction table.
+
+    ``partition_by_date`` keeps one folder per processing date, so retention
+    and date-range reports touch only the days they need.
+    """
+    rows, parts = _by_date(scored_stream(messages, model, topic, dedupe), partition_by_date)
+    return start_table_sink(rows, layout.predictions, layout.checkpoint("predictions"), trigger,
+                            "predictions", parts)
 
 
 def prediction_stream(spark: SparkSession, layout: Layout,
@@ -62,10 +74,12 @@ def prediction_stream(spark: SparkSession, layout: Layout,
     return table_stream(spark, layout.predictions, PREDICTION_SCHEMA, max_files_per_trigger)
 
 
-def start_quarantine(spark: SparkSession, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
+def start_quarantine(spark: SparkSession, layout: Layout, trigger: dict | None = None,
+                     partition_by_date: bool = False) -> StreamingQuery:
     """Append every predicted attack, unchanged, to the quarantine table."""
-    return start_table_sink(attacks(prediction_stream(spark, layout)), layout.quarantine,
-                            layout.checkpoint("quarantine"), trigger, "quarantine")
+    rows, parts = _by_date(attacks(prediction_stream(spark, layout)), partition_by_date)
+    return start_table_sink(rows, layout.quarantine, layout.checkpoint("quarantine"), trigger,
+                            "quarantine", parts)
 
 
 def start_alerts(spark: SparkSession, layout: Layout, sink: str = CONSOLE,

@@ -89,18 +89,21 @@ def wait_for(spark: SparkSession, path: str, query: StreamingQuery, timeout: flo
 
 def start_service(spark: SparkSession, messages: DataFrame, model: PipelineModel, layout: Layout,
                   trigger: dict | None = None, alerts: str = "console",
-                  topic: str = TRAFFIC_TOPIC, dedupe: bool = True) -> list[StreamingQuery]:
+                  topic: str = TRAFFIC_TOPIC, dedupe: bool = True,
+                  partition_by_date: bool = False) -> list[StreamingQuery]:
     """Start scoring, quarantine, alerts and running accuracy; return the four queries.
 
     The three followers read the prediction table, so they start once its
     commit log exists. ``dedupe=False`` suits a Kafka source, which never
     delivers an offset twice: scoring then needs no shuffle and no state.
+    ``partition_by_date`` lays the prediction and quarantine tables out by
+    processing date.
     """
-    scoring = start_scoring(messages, model, layout, trigger, topic, dedupe)
+    scoring = start_scoring(messages, model, layout, trigger, topic, dedupe, partition_by_date)
     wait_for(spark, f"{layout.predictions}/_spark_metadata", scoring)
     return [
         scoring,
-        start_quarantine(spark, layout, trigger),
+        start_quarantine(spark, layout, trigger, partition_by_date),
         start_alerts(spark, layout, alerts, trigger),
         start_accuracy(spark, layout, "table", trigger),
     ]
@@ -121,11 +124,13 @@ def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> StreamingQu
 
 def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layout: Layout,
                 params: ForestParams = ForestParams(), trigger: dict | None = None,
-                alerts: str = "console", dedupe: bool = True) -> StreamingQuery:
+                alerts: str = "console", dedupe: bool = True,
+                partition_by_date: bool = False) -> StreamingQuery:
     """Train and save the model, start the four queries and return when any of them stops."""
     train_detector(lines, layout.model, params)
     model = load_model(layout.model)
-    queries = start_service(spark, messages, model, layout, trigger, alerts, dedupe=dedupe)
+    queries = start_service(spark, messages, model, layout, trigger, alerts, dedupe=dedupe,
+                            partition_by_date=partition_by_date)
     try:
         return await_any(spark, queries)
     finally:
@@ -158,18 +163,19 @@ def run_until_consumed(spark: SparkSession, messages: DataFrame, model: Pipeline
 
 
 def drain_service(spark: SparkSession, messages: DataFrame, model: PipelineModel,
-                  layout: Layout, topic: str = TRAFFIC_TOPIC) -> None:
+                  layout: Layout, topic: str = TRAFFIC_TOPIC, partition_by_date: bool = False) -> None:
     """Run the four queries over everything available now, in dependency order.
 
     Scoring drains the topic first; the followers then drain the prediction
     table together. Used for bounded runs such as backfills and checks.
     """
-    scoring = start_scoring(messages, model, layout, DRAIN, topic)
+    scoring = start_scoring(messages, model, layout, DRAIN, topic,
+                            partition_by_date=partition_by_date)
     scoring.awaitTermination()
     if scoring.exception() is not None:
         raise scoring.exception()
     followers = [
-        start_quarantine(spark, layout, DRAIN),
+        start_quarantine(spark, layout, DRAIN, partition_by_date),
         start_alerts(spark, layout, "table", DRAIN),
         start_accuracy(spark, layout, "table", DRAIN),
     ]

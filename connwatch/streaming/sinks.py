@@ -9,21 +9,28 @@ from pyspark.sql.streaming import StreamingQuery
 
 CONSOLE = "console"
 
+# Partition column of date-partitioned tables: the processing date of the row.
+DATE_COLUMN = "date"
+
 
 def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**trigger) if trigger else writer
 
 
 def start_table_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, partition_by: list[str] | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table with exactly-once commits.
 
     The file sink records each committed batch in ``<path>/_spark_metadata``;
     readers that go through that log never see files of a batch that did not
     commit, and a restart on the same checkpoint neither repeats nor skips rows.
+    ``partition_by`` lays the table out in one folder per value of those
+    columns, so readers that filter on them skip the other folders.
     """
     writer = (df.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
     return _with_trigger(writer, trigger).start()
@@ -74,8 +81,25 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table written by a streaming file sink, read through its commit log."""
-    return spark.read.schema(schema).parquet(path)
+    """A table written by a streaming file sink, read through its commit log.
+
+    Returns exactly the columns of ``schema``, whether or not the table is
+    partitioned.
+    """
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, first, last) -> DataFrame:
+    """Rows of a date-partitioned sink table from ``first`` to ``last`` (dates, inclusive).
+
+    The filter is on the partition column, so only those days' folders are
+    listed and read.
+    """
+    with_date = T.StructType(list(schema.fields) + [T.StructField(DATE_COLUMN, T.DateType(), True)])
+    rows = spark.read.schema(with_date).parquet(path)
+    in_range = (F.col(DATE_COLUMN) >= F.lit(first).cast("date")) & (
+        F.col(DATE_COLUMN) <= F.lit(last).cast("date"))
+    return rows.where(in_range).select(*schema.fieldNames())
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -84,4 +108,4 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.fieldNames())

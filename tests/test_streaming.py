@@ -187,3 +187,26 @@ def test_rows_without_attacks_are_secure(spark):
     noisy = calm.withColumn("prediction", F.lit(1.0))
     board = reports.dashboard(noisy).first()
     assert (board.blocked_threats, board.status) == (12, "attack_detected")
+
+
+def test_date_partitioned_tables_read_the_same_and_prune(spark, archive, model, scratch):
+    from connwatch.streaming.sinks import read_days, read_table
+
+    plain = Layout(os.path.join(scratch, "plain"))
+    dated = Layout(os.path.join(scratch, "dated"))
+    drain_service(spark, archive_stream(spark, archive), model, plain)
+    drain_service(spark, archive_stream(spark, archive), model, dated, partition_by_date=True)
+    a = read_table(spark, plain.predictions, PREDICTION_SCHEMA)
+    b = read_table(spark, dated.predictions, PREDICTION_SCHEMA)
+    assert b.columns == PREDICTION_COLUMNS
+    assert rows_without_time(a) == rows_without_time(b)
+    assert any(d.startswith("date=") for d in os.listdir(dated.predictions))
+    q = read_table(spark, dated.quarantine, PREDICTION_SCHEMA)
+    assert rows_without_time(q) == rows_without_time(reports.attacks(b))
+    day = b.select(F.to_date("timestamp").alias("d")).first().d
+    one_day = read_days(spark, dated.predictions, PREDICTION_SCHEMA, day, day)
+    assert one_day.count() == b.where(F.to_date("timestamp") == F.lit(day)).count()
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    none = read_days(spark, dated.predictions, PREDICTION_SCHEMA, "1999-01-01", "1999-01-02")
+    assert none.count() == 0
