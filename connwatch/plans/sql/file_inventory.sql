@@ -1,6 +1,6 @@
 -- Objects under predictions/, once each, without directory markers.
 WITH inventory AS (
-  SELECT DISTINCT ON (object_name) object_name AS path, size AS length, last_modified AS modified
+  SELECT DISTINCT ON (object_name) object_name AS path, size AS length, timezone('UTC', last_modified) AS modified
   FROM store_objects
   WHERE starts_with(object_name, 'predictions/') AND NOT is_dir
 )
