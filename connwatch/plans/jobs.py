@@ -314,7 +314,7 @@ def replay_with_restart(spark: SparkSession, lines: DataFrame, layout: Layout) -
 
 
 def detection_service(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save the model, drain scoring, quarantine, alerts and accuracy; report totals."""
+    """Train and save the model, run scoring, quarantine, alerts and accuracy together until the topic is consumed; report totals."""
     layout = Layout(new_root(spark, "detection"))
     train_detector(_lines(spark, folder, TRAIN_LINES), layout.model, ForestParams())
     run_until_consumed(spark, _message_stream(spark, folder), load_model(layout.model), layout)
