@@ -77,3 +77,29 @@ def test_publishing_without_the_connector_is_reported(spark):
         assert "spark-sql-kafka" in str(exc)
     else:
         pytest.skip("a Kafka connector is on the classpath")
+
+
+def test_python_steps_run_where_workers_cannot_import_the_package(tmp_path):
+    import os
+    import subprocess
+    import sys
+    import textwrap
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = tmp_path / "run.py"
+    script.write_text(textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from pyspark.sql import SparkSession
+        from connwatch.operators.partitioning import local_distinct
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+                 .config("spark.ui.showConsoleProgress", "false").getOrCreate())
+        df = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string").coalesce(1)
+        print(sorted(tuple(r) for r in local_distinct(df).collect()))
+        spark.stop()
+    """))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, str(script)], cwd=str(tmp_path), env=env,
+                         capture_output=True, text=True, timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "[(1, 'a'), (2, 'b')]" in out.stdout
