@@ -37,15 +37,17 @@ DEFAULT_REFRESH = "3 seconds"
 
 
 def scored_stream(messages: DataFrame, model: PipelineModel, topic: str = TRAFFIC_TOPIC,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, dedupe_within: str | None = None) -> DataFrame:
     """Decode, stamp and score topic messages (batch or stream).
 
     Messages of ``topic`` are decoded into the five fields, rows missing a
     feature are dropped, every row gets the processing time of its
     micro-batch, and the model adds its scores. Returns the prediction-table
-    columns.
+    columns. ``dedupe_within`` bounds the de-duplication state (see
+    ``decoded_traffic``).
     """
-    decoded = decoded_traffic(messages, topic, dedupe).drop("partition", "offset")
+    decoded = decoded_traffic(messages, topic, dedupe, dedupe_within=dedupe_within).drop(
+        "partition", "offset")
     stamped = decoded.withColumn("timestamp", F.current_timestamp())
     return score(model, stamped).select(*PREDICTION_COLUMNS)
 
@@ -58,13 +60,15 @@ def _by_date(rows: DataFrame, partition_by_date: bool):
 
 def start_scoring(messages: DataFrame, model: PipelineModel, layout: Layout,
                   trigger: dict | None = None, topic: str = TRAFFIC_TOPIC,
-                  dedupe: bool = True, partition_by_date: bool = False) -> StreamingQuery:
+                  dedupe: bool = True, partition_by_date: bool = False,
+                  dedupe_within: str | None = None) -> StreamingQuery:
     """Append every scored message to the prediction table.
 
     ``partition_by_date`` keeps one folder per processing date, so retention
     and date-range reports touch only the days they need.
     """
-    rows, parts = _by_date(scored_stream(messages, model, topic, dedupe), partition_by_date)
+    rows, parts = _by_date(scored_stream(messages, model, topic, dedupe, dedupe_within),
+                           partition_by_date)
     return start_table_sink(rows, layout.predictions, layout.checkpoint("predictions"), trigger,
                             "predictions", parts)
 

@@ -90,16 +90,18 @@ def wait_for(spark: SparkSession, path: str, query: StreamingQuery, timeout: flo
 def start_service(spark: SparkSession, messages: DataFrame, model: PipelineModel, layout: Layout,
                   trigger: dict | None = None, alerts: str = "console",
                   topic: str = TRAFFIC_TOPIC, dedupe: bool = True,
-                  partition_by_date: bool = False) -> list[StreamingQuery]:
+                  partition_by_date: bool = False,
+                  dedupe_within: str | None = None) -> list[StreamingQuery]:
     """Start scoring, quarantine, alerts and running accuracy; return the four queries.
 
     The three followers read the prediction table, so they start once its
     commit log exists. ``dedupe=False`` suits a Kafka source, which never
     delivers an offset twice: scoring then needs no shuffle and no state.
     ``partition_by_date`` lays the prediction and quarantine tables out by
-    processing date.
+    processing date; ``dedupe_within`` bounds the de-duplication state.
     """
-    scoring = start_scoring(messages, model, layout, trigger, topic, dedupe, partition_by_date)
+    scoring = start_scoring(messages, model, layout, trigger, topic, dedupe, partition_by_date,
+                            dedupe_within)
     wait_for(spark, f"{layout.predictions}/_spark_metadata", scoring)
     return [
         scoring,

@@ -210,3 +210,18 @@ def test_date_partitioned_tables_read_the_same_and_prune(spark, archive, model,
     assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
     none = read_days(spark, dated.predictions, PREDICTION_SCHEMA, "1999-01-01", "1999-01-02")
     assert none.count() == 0
+
+
+def test_bounded_dedupe_state_gives_the_same_rows(spark, archive, model, scratch):
+    from connwatch.operators.decode import decoded_traffic
+    from connwatch.streaming.sinks import start_table_sink
+
+    stream = decoded_traffic(archive_stream(spark, archive, max_files_per_trigger=2),
+                             dedupe_within="1 day")
+    out = os.path.join(scratch, "bounded")
+    q = start_table_sink(stream, out, os.path.join(scratch, "ck"), {"availableNow": True})
+    q.awaitTermination()
+    got = spark.read.schema(stream.schema).parquet(out)
+    want = decoded_traffic(spark.read.schema(TOPIC_SCHEMA).parquet(archive))
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
