@@ -67,3 +67,61 @@ def test_stream_outputs_keep_their_laws(spark, small):
     board = jobs.dashboard_refresh(spark, small).first()
     assert board.traffic_scanned == stored.count()
     assert jobs.decode_outcomes(spark, small).first().decoded_rows == stored.count()
+
+
+def _hashable(row):
+    return tuple(tuple(v) if isinstance(v, list) else v for v in row)
+
+
+def test_prediction_reports_equal_plain_python(spark, small):
+    from collections import Counter
+
+    stored = [_hashable(r) for r in jobs.score_stream(spark, small).collect()]
+    quarantined = [_hashable(r) for r in jobs.quarantine_stream(spark, small).collect()]
+    attacks = [r for r in stored if r[-1] == 1.0]
+    label = 4
+
+    dedup = jobs.prediction_dedup_counts(spark, small).first()
+    assert (dedup.concat_rows, dedup.final_rows) == (len(stored), len(set(stored)))
+
+    acc = jobs.stored_accuracy(spark, small).first().live_accuracy
+    correct = sum(1 for r in stored if r[label] is not None and float(r[label]) == r[-1])
+    assert acc == pytest.approx(correct / len(stored))
+
+    board = jobs.dashboard_refresh(spark, small).first()
+    assert (board.traffic_scanned, board.blocked_threats) == (len(stored), len(attacks))
+
+    recon = jobs.quarantine_reconcile(spark, small).first()
+    a, q = Counter(attacks), Counter(quarantined)
+    assert recon.missing_rows == sum((a - q).values()) and recon.extra_rows == sum((q - a).values())
+    assert (recon.prediction_attack_rows, recon.quarantine_rows) == (len(attacks), len(quarantined))
+
+
+def test_incident_log_equals_plain_python(spark, small):
+    rows = jobs.score_stream(spark, small).collect()
+    attacks = [r for r in rows if r.prediction == 1.0]
+
+    def key(r):  # ascending with nulls first, as the log orders its rows
+        return (r.timestamp, r.duration, r.protocol_type is not None, r.protocol_type or "",
+                r.src_bytes, r.dst_bytes, r.label is not None, r.label or 0, r.probability)
+
+    want = sorted(attacks, key=key)[-10:]
+    got = jobs.incident_log(spark, small).collect()
+    assert [(g["Protocol"], g["Source Bytes"], g["Dest Bytes"]) for g in got] == \
+        [(w.protocol_type, w.src_bytes, w.dst_bytes) for w in want]
+
+
+def test_snapshot_load_equals_reading_the_files_directly(spark, small):
+    import pyarrow.parquet as pq
+
+    from connwatch.plans.jobs import service_layout
+    from connwatch.sources.store import first_files_under
+
+    folder = service_layout(spark, small).predictions
+    chosen = first_files_under(spark, folder, ".parquet", 30)
+    tables = [pq.read_table(p.replace("file:", "", 1)) for p in chosen]
+    rows = [_hashable(r.values()) for t in tables for r in t.to_pylist()]
+    out = jobs.snapshot_load(spark, small).first()
+    assert out.tried == len(chosen)
+    assert out.success == sum(1 for t in tables if t.num_rows > 0)
+    assert (out.concat_rows, out.final_rows) == (len(rows), len(set(rows)))
