@@ -13,9 +13,12 @@ from tests.conftest import bag
 from tests.test_model import brute_force_probability, tree_nodes
 
 
-@pytest.fixture(scope="module")
-def small(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def small(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
 
 
 def test_batch_scores_equal_a_walk_of_the_saved_trees(spark, small):
