@@ -127,12 +127,13 @@ def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> StreamingQu
 def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layout: Layout,
                 params: ForestParams = ForestParams(), trigger: dict | None = None,
                 alerts: str = "console", dedupe: bool = True,
-                partition_by_date: bool = False) -> StreamingQuery:
+                partition_by_date: bool = False,
+                dedupe_within: str | None = None) -> StreamingQuery:
     """Train and save the model, start the four queries and return when any of them stops."""
     train_detector(lines, layout.model, params)
     model = load_model(layout.model)
     queries = start_service(spark, messages, model, layout, trigger, alerts, dedupe=dedupe,
-                            partition_by_date=partition_by_date)
+                            partition_by_date=partition_by_date, dedupe_within=dedupe_within)
     try:
         return await_any(spark, queries)
     finally:
@@ -143,7 +144,8 @@ def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layo
 
 def run_until_consumed(spark: SparkSession, messages: DataFrame, model: PipelineModel,
                        layout: Layout, alerts: str = "table", topic: str = TRAFFIC_TOPIC,
-                       dedupe: bool = True) -> None:
+                       dedupe: bool = True, partition_by_date: bool = False,
+                       dedupe_within: str | None = None) -> None:
     """Run the four queries together, as deployed, until everything available is consumed.
 
     All four start at once with back-to-back micro-batches; once the scorer
@@ -151,7 +153,8 @@ def run_until_consumed(spark: SparkSession, messages: DataFrame, model: Pipeline
     prediction file committed by then, and all four stop. A query that fails
     on the way raises its error.
     """
-    queries = start_service(spark, messages, model, layout, None, alerts, topic, dedupe)
+    queries = start_service(spark, messages, model, layout, None, alerts, topic, dedupe,
+                            partition_by_date, dedupe_within)
     try:
         for q in queries:
             q.processAllAvailable()
@@ -165,14 +168,15 @@ def run_until_consumed(spark: SparkSession, messages: DataFrame, model: Pipeline
 
 
 def drain_service(spark: SparkSession, messages: DataFrame, model: PipelineModel,
-                  layout: Layout, topic: str = TRAFFIC_TOPIC, partition_by_date: bool = False) -> None:
+                  layout: Layout, topic: str = TRAFFIC_TOPIC, partition_by_date: bool = False,
+                  dedupe: bool = True, dedupe_within: str | None = None) -> None:
     """Run the four queries over everything available now, in dependency order.
 
     Scoring drains the topic first; the followers then drain the prediction
     table together. Used for bounded runs such as backfills and checks.
     """
-    scoring = start_scoring(messages, model, layout, DRAIN, topic,
-                            partition_by_date=partition_by_date)
+    scoring = start_scoring(messages, model, layout, DRAIN, topic, dedupe,
+                            partition_by_date, dedupe_within)
     scoring.awaitTermination()
     if scoring.exception() is not None:
         raise scoring.exception()
