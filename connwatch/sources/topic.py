@@ -69,19 +69,38 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str = TRAFF
         *[f.name for f in TOPIC_SCHEMA.fields])
 
 
+LATEST_OFFSET = -1
+EARLIEST_OFFSET = -2
+
+
 def _start_filter(archive: DataFrame, topic: str, starting: str):
-    """Predicate that keeps messages at or after the starting position."""
+    """Predicate that keeps messages at or after the starting position.
+
+    ``starting`` is ``earliest``, ``latest`` or Kafka's JSON form
+    ``{"topic": {"0": 23, "1": -1}}`` where -2 means earliest and -1 latest
+    for that partition. "Latest" starts after the last offset archived when
+    the query starts; partitions that appear later start at their beginning.
+    """
     if starting == "earliest":
         return None
     if starting == "latest":
-        # Skip what is already archived: per partition, start after the last offset.
-        # One small aggregate; the result has one entry per topic partition.
-        ends = (archive.where(F.col("topic") == topic).groupBy("partition")
-                .agg(F.max("offset").alias("o")).collect())
-        start = {int(r["partition"]): int(r["o"]) + 1 for r in ends}
+        spec = None
     else:
-        spec = json.loads(starting).get(topic, {})
-        start = {int(p): int(o) for p, o in spec.items() if int(o) >= 0}
+        spec = {int(p): int(o) for p, o in json.loads(starting).get(topic, {}).items()}
+    ends = {}
+    if spec is None or LATEST_OFFSET in spec.values():
+        # One small aggregate: one row per topic partition.
+        rows = (archive.where(F.col("topic") == topic).groupBy("partition")
+                .agg(F.max("offset").alias("o")).collect())
+        ends = {int(r["partition"]): int(r["o"]) for r in rows}
+    if spec is None:
+        spec = {p: LATEST_OFFSET for p in ends}
+    start = {}
+    for p, o in spec.items():
+        if o == LATEST_OFFSET:
+            start[p] = ends.get(p, -1) + 1
+        elif o >= 0:
+            start[p] = o
     if not start:
         return None
     pairs = []

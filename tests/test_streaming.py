@@ -225,3 +225,18 @@ def test_bounded_dedupe_state_gives_the_same_rows(spark, archive, model, scratch
     want = decoded_traffic(spark.read.schema(TOPIC_SCHEMA).parquet(archive))
     assert got.columns == want.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_starting_offsets_per_partition(spark, archive):
+    from connwatch.sources.topic import _start_filter
+
+    batch = spark.read.schema(TOPIC_SCHEMA).parquet(archive).where(F.col("topic") == "network_traffic")
+    ends = {r.partition: r.o for r in batch.groupBy("partition").agg(F.max("offset").alias("o")).collect()}
+    spec = json.dumps({"network_traffic": {"0": 5, "1": -1, "2": -2}})
+    kept = batch.where(_start_filter(batch, "network_traffic", spec))
+    per = {r.partition: (r.n, r.lo) for r in kept.groupBy("partition").agg(
+        F.count("*").alias("n"), F.min("offset").alias("lo")).collect()}
+    assert per[0][1] == 5
+    assert 1 not in per
+    assert per[2][0] == batch.where(F.col("partition") == 2).count()
+    assert ends[1] >= 0
