@@ -113,3 +113,16 @@ def test_listings_of_a_folder(spark, scratch):
     assert first_files_under(spark, scratch, ".parquet", 0) == []
     listed = sorted(r.path.rsplit("/", 1)[-1] for r in list_files(spark, scratch).collect())
     assert listed == ["a.parquet", "c.txt", "d.parquet"]
+
+
+def test_union_by_name_and_distinct_records(spark):
+    from connwatch.operators import reports
+
+    a = spark.createDataFrame([(1, "tcp"), (1, "tcp")], "duration int, protocol_type string")
+    b = spark.createDataFrame([("udp", 7.0)], "protocol_type string, prediction double")
+    u = reports.union_batches(a, b)
+    assert u.columns == ["duration", "protocol_type", "prediction"]
+    assert sorted(map(tuple, u.collect()), key=str) == sorted(
+        [(1, "tcp", None), (1, "tcp", None), (None, "udp", 7.0)], key=str)
+    assert reports.distinct_records(u).count() == 2
+    assert reports.dedup_counts(u).first().asDict() == {"concat_rows": 3, "final_rows": 2}
