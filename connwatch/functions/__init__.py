@@ -12,9 +12,13 @@ from connwatch.functions.text import (
     is_blank,
     plain_tokens,
     strict_decimal,
+    strict_decimal_sql,
     strict_integer,
+    strict_integer_sql,
     token,
+    token_sql,
     trim_space,
+    trim_space_sql,
 )
 from connwatch.functions.messages import (
     decode_traffic_fields,
@@ -34,7 +38,11 @@ __all__ = [
     "payload_text",
     "plain_tokens",
     "strict_decimal",
+    "strict_decimal_sql",
     "strict_integer",
+    "strict_integer_sql",
     "token",
+    "token_sql",
     "trim_space",
+    "trim_space_sql",
 ]

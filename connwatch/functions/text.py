@@ -14,12 +14,6 @@ from connwatch.schemas import BENIGN_LABEL
 
 WHITE_SPACE_CHARS = " \t\r\n"
 
-# An optional sign and ASCII digits, nothing else.
-INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
-
-# An optional sign, digits, an optional fraction and an optional exponent.
-DECIMAL_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\z"
-
 # One CSV token, preceded by its comma: a double-quoted run (which may hold
 # commas) with any text after it up to the next comma, or plain text.
 CSV_TOKEN_PATTERN = ',("[^"]*"[^,]*|[^,]*)'
@@ -65,22 +59,56 @@ def token(tokens: Column, position: int) -> Column:
     return F.get(tokens, position - 1)
 
 
-def strict_integer(col: Column, dtype: str = "int") -> Column:
-    """Parse an optionally signed run of ASCII digits after trimming white space.
+# SQL text of the white-space characters, spelt without backslash escapes so
+# the session's string-literal settings cannot change it.
+_WHITE_SPACE_SQL = "concat(' ', chr(9), chr(13), chr(10))"
+_INTEGER_SQL = "'^[+-]?[0-9]+$'"
+_DECIMAL_SQL = "'^[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?$'"
+
+
+def trim_space_sql(expr: str) -> str:
+    """SQL for ``expr`` without leading and trailing white space."""
+    return f"btrim({expr}, {_WHITE_SPACE_SQL})"
+
+
+def token_sql(tokens: str, position: int) -> str:
+    """SQL for the 1-based ``position``-th element of array ``tokens`` (null past the end)."""
+    return f"get({tokens}, {position - 1})"
+
 
-    Anything else, and any value that does not fit ``dtype``, gives null.
+def strict_integer_sql(expr: str, dtype: str = "int") -> str:
+    """SQL parsing ``expr`` as an optionally signed run of ASCII digits, after trimming.
+
+    Anything else, and any value that does not fit ``dtype``, gives null. The
+    pattern is checked on the trimmed text; a trailing line terminator other
+    than CR or LF would pass the end anchor but then fails the cast.
     """
-    t = trim_space(col)
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(dtype))
+    t = trim_space_sql(expr)
+    return f"CASE WHEN {t} RLIKE {_INTEGER_SQL} THEN try_cast({t} AS {dtype.upper()}) END"
 
 
-def strict_decimal(col: Column) -> Column:
-    """Parse a plain decimal number (sign, digits, fraction, exponent) as a double.
+def strict_decimal_sql(expr: str) -> str:
+    """SQL parsing ``expr`` as a plain decimal number (sign, digits, fraction, exponent).
 
     ``NaN``, ``Infinity``, hexadecimal and localised digits give null.
     """
-    t = trim_space(col)
-    return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
+    t = trim_space_sql(expr)
+    return f"CASE WHEN {t} RLIKE {_DECIMAL_SQL} THEN try_cast({t} AS DOUBLE) END"
+
+
+def non_empty_sql(expr: str) -> str:
+    """SQL for ``expr`` with an empty string turned into null."""
+    return f"CASE WHEN {expr} <> '' THEN {expr} END"
+
+
+def strict_integer(col_sql: str, dtype: str = "int") -> Column:
+    """Column form of :func:`strict_integer_sql` for a column named by SQL text."""
+    return F.expr(strict_integer_sql(col_sql, dtype))
+
+
+def strict_decimal(col_sql: str) -> Column:
+    """Column form of :func:`strict_decimal_sql` for a column named by SQL text."""
+    return F.expr(strict_decimal_sql(col_sql))
 
 
 def binary_label(label_name: Column, benign: str = BENIGN_LABEL) -> Column:

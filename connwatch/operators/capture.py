@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connwatch.functions.messages import encode_record_json
-from connwatch.functions.text import binary_label, plain_tokens, strict_integer, token, trim_space
+from connwatch.functions.text import (
+    binary_label,
+    plain_tokens,
+    strict_integer_sql,
+    token,
+    token_sql,
+    trim_space,
+)
 from connwatch.schemas import BENIGN_LABEL, FEATURES, MEASUREMENTS, TRAFFIC_TOPIC
 
 # Tokens a capture line needs: the 41 measurements and the label name.
@@ -34,15 +41,16 @@ def capture_records(
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
     tokens = plain_tokens(trim_space(F.col("line")))
-    cols = []
+    fields = []
     for i, name in enumerate(MEASUREMENTS):
-        tok = token(F.col("_tokens"), i + 1)
-        cols.append((strict_integer(tok, "bigint") if name in FEATURES else tok).alias(name))
-    cols.append(binary_label(token(F.col("_tokens"), MIN_TOKENS), benign).alias("label"))
+        tok = token_sql("_tokens", i + 1)
+        fields.append(f"{strict_integer_sql(tok, 'bigint') if name in FEATURES else tok} AS `{name}`")
+    label = binary_label(token(F.col("_tokens"), MIN_TOKENS), benign).alias("label")
     return (
         lines.select(*keep, tokens.alias("_tokens"))
         .where(F.size("_tokens") >= min_tokens)
-        .select(*keep, *cols)
+        .select(*keep, "_tokens", label)
+        .selectExpr(*[f"`{k}`" for k in keep], *fields, "label")
     )
 
 
@@ -69,11 +77,10 @@ def line_quality(lines: DataFrame, min_tokens: int = MIN_TOKENS,
     integers but at least one falls outside the 32-bit range the scorer reads.
     """
     tokens = plain_tokens(trim_space(F.col("line")))
-    values = [strict_integer(token(F.col("_tokens"), MEASUREMENTS.index(c) + 1), "bigint")
-              for c in features]
-    flagged = lines.select(tokens.alias("_tokens")).select(
-        (F.size("_tokens") >= min_tokens).alias("kept"),
-        *[v.alias(c) for v, c in zip(values, features)],
+    flagged = lines.select(tokens.alias("_tokens")).selectExpr(
+        f"size(_tokens) >= {int(min_tokens)} AS kept",
+        *[f"{strict_integer_sql(token_sql('_tokens', MEASUREMENTS.index(c) + 1), 'bigint')} AS `{c}`"
+          for c in features],
     )
     any_null = F.lit(False)
     any_wide = F.lit(False)

@@ -10,9 +10,10 @@ from connwatch.functions.text import (
     csv_tokens,
     drop_one_trailing_cr,
     is_blank,
-    strict_decimal,
-    strict_integer,
-    token,
+    non_empty_sql,
+    strict_decimal_sql,
+    strict_integer_sql,
+    token_sql,
 )
 from connwatch.schemas import (
     BENIGN_LABEL,
@@ -23,13 +24,13 @@ from connwatch.schemas import (
 )
 
 
-def _typed_token(name: str, tok: Column) -> Column:
+def _typed_token_sql(name: str, tok: str) -> str:
     if name in TEXT_MEASUREMENTS or name == "label_name":
         # Text keeps the token as it is; an empty token means "no value".
-        return F.when(tok != F.lit(""), tok)
+        return non_empty_sql(tok)
     if name in RATE_MEASUREMENTS:
-        return strict_decimal(tok)
-    return strict_integer(tok, "int")
+        return strict_decimal_sql(tok)
+    return strict_integer_sql(tok, "int")
 
 
 def parse_training_lines(lines: DataFrame, benign: str = BENIGN_LABEL) -> DataFrame:
@@ -38,20 +39,17 @@ def parse_training_lines(lines: DataFrame, benign: str = BENIGN_LABEL) -> DataFr
     ``lines`` needs ``line_id`` and ``line``. Blank lines are skipped; every
     other line becomes one row, header and junk lines included, with null for
     each token that is missing or does not parse. ``label`` is 0 only for the
-    exact benign label name.
+    exact benign label name. The 43 conversions are one SQL projection over
+    the token array, which keeps planning cheap for such a wide row.
     """
-    record = drop_one_trailing_cr(F.col("line"))
-    tokens = csv_tokens(record)
-    parsed = (
-        lines.where(~is_blank(F.col("line")))
-        .select("line_id", tokens.alias("_tokens"))
-        .select(
-            "line_id",
-            *[_typed_token(name, token(F.col("_tokens"), i + 1)).alias(name)
-              for i, name in enumerate(TRAINING_COLUMNS)],
-        )
+    tokens = csv_tokens(drop_one_trailing_cr(F.col("line")))
+    staged = lines.where(~is_blank(F.col("line"))).select("line_id", tokens.alias("_tokens"))
+    typed = staged.selectExpr(
+        "line_id",
+        *[f"{_typed_token_sql(name, token_sql('_tokens', i + 1))} AS `{name}`"
+          for i, name in enumerate(TRAINING_COLUMNS)],
     )
-    return parsed.withColumn("label", binary_label(F.col("label_name"), benign))
+    return typed.withColumn("label", binary_label(F.col("label_name"), benign))
 
 
 def features_array(columns: list[str] = FEATURES) -> Column:

@@ -111,17 +111,21 @@ def start_service(spark: SparkSession, messages: DataFrame, model: PipelineModel
     ]
 
 
-def await_any(spark: SparkSession, queries: list[StreamingQuery]) -> StreamingQuery:
-    """Wait until any query stops; raise its error if it failed, and return it."""
-    spark.streams.resetTerminated()
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        if not q.isActive:
-            exc = q.exception()
-            if exc is not None:
-                raise exc
-            return q
-    return queries[0]
+def await_any(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> StreamingQuery:
+    """Wait until any of ``queries`` stops; raise its error if it failed, else return it.
+
+    Polls the queries themselves rather than the session-wide termination
+    record, so a query that stopped before the wait began, or queries of
+    other jobs in the same session, cannot make the wait hang or wake early.
+    """
+    while True:
+        for q in queries:
+            if not q.isActive:
+                exc = q.exception()
+                if exc is not None:
+                    raise exc
+                return q
+        time.sleep(poll_seconds)
 
 
 def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layout: Layout,
@@ -135,7 +139,7 @@ def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layo
     queries = start_service(spark, messages, model, layout, trigger, alerts, dedupe=dedupe,
                             partition_by_date=partition_by_date, dedupe_within=dedupe_within)
     try:
-        return await_any(spark, queries)
+        return await_any(queries)
     finally:
         for q in queries:
             if q.isActive:

@@ -240,3 +240,24 @@ def test_starting_offsets_per_partition(spark, archive):
     assert 1 not in per
     assert per[2][0] == batch.where(F.col("partition") == 2).count()
     assert ends[1] >= 0
+
+
+def test_run_service_raises_the_error_of_a_failed_query(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from connwatch.streaming.service import run_service
+    from tests.test_lines import CLEAN, with_token
+
+    # Made-up training lines with both classes, and an archive holding a corrupt file.
+    lines = [with_token(with_token(CLEAN, 4, str(100 + i)), 41, "normal" if i % 2 else "smurf")
+             for i in range(40)]
+    train = spark.createDataFrame([(i, "t.csv", i + 1, t) for i, t in enumerate(lines)], LINE_SCHEMA)
+    folder = os.path.join(scratch, "topic")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "broken.parquet"), "wb") as f:
+        f.write(b"this is not parquet")
+    layout = Layout(os.path.join(scratch, "svc"))
+    with pytest.raises(StreamingQueryException):
+        run_service(spark, train, archive_stream(spark, folder), layout,
+                    ForestParams(num_trees=2), trigger=None, alerts="table")
+    assert not any(q.isActive for q in spark.streams.active)
