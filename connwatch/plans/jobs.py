@@ -286,7 +286,8 @@ def restart_scoring(spark: SparkSession, messages: DataFrame, model: PipelineMod
     wait_for(spark, f"{layout.predictions}/_spark_metadata", scoring)
     quarantine = start_quarantine(spark, layout)
     stop_after_commits(scoring, 1)
-    stop_after_commits(quarantine, 1, timeout=60.0)
+    # The scorer has committed by now, so the quarantine has rows to commit too.
+    stop_after_commits(quarantine, 1, timeout=60.0, stop_when_idle=False)
     drain(start_scoring(messages, model, layout, DRAIN))
     drain(start_quarantine(spark, layout, DRAIN))
     predictions = read_sink_table(spark, layout.predictions, PREDICTION_SCHEMA)

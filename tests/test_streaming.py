@@ -261,3 +261,18 @@ def test_run_service_raises_the_error_of_a_failed_query(spark, scratch):
         run_service(spark, train, archive_stream(spark, folder), layout,
                     ForestParams(num_trees=2), trigger=None, alerts="table")
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_stopping_a_query_over_an_empty_source_does_not_wait(spark, scratch):
+    import time
+
+    from connwatch.streaming.restart import stop_after_commits
+    from connwatch.streaming.sinks import start_table_sink
+
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    q = start_table_sink(archive_stream(spark, folder), os.path.join(scratch, "out"),
+                         os.path.join(scratch, "ck"))
+    start = time.monotonic()
+    stop_after_commits(q, 1, timeout=120)
+    assert not q.isActive and time.monotonic() - start < 60
