@@ -103,3 +103,25 @@ def test_python_steps_run_where_workers_cannot_import_the_package(tmp_path):
                          capture_output=True, text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "[(1, 'a'), (2, 'b')]" in out.stdout
+
+
+def test_cluster_session_without_shared_folder_is_refused():
+    from connwatch.workspace import NoSharedFolder, shared_folder
+
+    class Conf:
+        def get(self, key, default=None):
+            return default
+
+    class Context:
+        master = "spark://cluster:7077"
+
+        def getConf(self):
+            return Conf()
+
+    class Session:
+        # A stand-in for a cluster session, made up for the test.
+        conf = Conf()
+        sparkContext = Context()
+
+    with pytest.raises(NoSharedFolder):
+        shared_folder(Session())
