@@ -128,3 +128,17 @@ def test_snapshot_load_equals_reading_the_files_directly(spark, small):
     assert out.tried == len(chosen)
     assert out.success == sum(1 for t in tables if t.num_rows > 0)
     assert (out.concat_rows, out.final_rows) == (len(rows), len(set(rows)))
+
+
+def test_command_line_runs_a_job(data_root, tmp_path):
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = dict(os.environ, PYTHONPATH=repo)
+    out = subprocess.run(
+        [sys.executable, "-m", "connwatch", "capture_line_quality", os.path.join(data_root, "sf0.001")],
+        cwd=str(tmp_path), env=env, capture_output=True, text=True, timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    header = [c.strip() for c in out.stdout.splitlines()[1].strip("|").split("|")]
+    assert header == ["lines", "kept_rows", "short_lines", "null_feature_rows", "wide_feature_rows"]
