@@ -49,6 +49,7 @@ def test_blank_training_lines_are_skipped(spark, line):
     (" 12 ", 12), ("+3", 3), ("-7", -7), ("007", 7), ("1.5", None), ("", None), ("1_000", None),
     ("NaN", None), ("?", None), ("0x1F", None), ("١٢", None), ("-", None),
     ("2147483647", 2147483647), ("2147483648", None), ("-2147483649", None), ("1.0e-2", None),
+    ("12\u0085", None), ("12\u2028", None), ("\u00a012", None), ("12\x0b", None),
 ])
 def test_training_integer_tokens(spark, token, expected):
     assert parse_one(spark, with_token(CLEAN, 4, token)).src_bytes == expected
@@ -57,6 +58,7 @@ def test_training_integer_tokens(spark, token, expected):
 @pytest.mark.parametrize("token,expected", [
     ("0.07", 0.07), ("1", 1.0), ("1.0e-2", 0.01), ("-0.5", -0.5), (" 0.25\t", 0.25),
     ("NaN", None), ("", None), (".5", None), ("5.", None), ("Infinity", None), ("abc", None),
+    ("0.5\u2028", None), ("0.5\u0085", None),
 ])
 def test_training_rate_tokens(spark, token, expected):
     assert parse_one(spark, with_token(CLEAN, 24, token)).serror_rate == expected
@@ -127,6 +129,7 @@ def test_capture_width_check(spark, line, kept):
 @pytest.mark.parametrize("token,expected", [
     (" 12 ", 12), ("+3", 3), ("1.5", None), ("", None), ("1_000", None), ("-5", -5),
     ("9223372036854775807", 9223372036854775807), ("9223372036854775808", None), ("١٢", None),
+    ("7\u2028", None),
 ])
 def test_capture_feature_tokens(spark, token, expected):
     assert record(spark, with_token(CAPTURE, 5, token)).dst_bytes == expected
