@@ -276,3 +276,19 @@ def test_stopping_a_query_over_an_empty_source_does_not_wait(spark, scratch):
     start = time.monotonic()
     stop_after_commits(q, 1, timeout=120)
     assert not q.isActive and time.monotonic() - start < 60
+
+
+def test_alerts_are_not_repeated_across_a_restart(spark, archive, model, scratch):
+    from connwatch.streaming.restart import drain, stop_after_commits
+    from connwatch.streaming.scoring import start_alerts, start_scoring
+    from connwatch.streaming.sinks import read_table
+
+    layout = Layout(os.path.join(scratch, "alerts"))
+    drain(start_scoring(archive_stream(spark, archive, max_files_per_trigger=1), model, layout,
+                        {"availableNow": True}))
+    first = start_alerts(spark, layout, sink="table")
+    stop_after_commits(first, 1, timeout=120, stop_when_idle=False)
+    drain(start_alerts(spark, layout, sink="table", trigger={"availableNow": True}))
+    alerts = read_table(spark, layout.alerts, PREDICTION_SCHEMA)
+    stored = read_table(spark, layout.predictions, PREDICTION_SCHEMA)
+    assert sorted(map(str, alerts.collect())) == sorted(map(str, reports.attacks(stored).collect()))
