@@ -292,3 +292,22 @@ def test_alerts_are_not_repeated_across_a_restart(spark, archive, model, scratch
     alerts = read_table(spark, layout.alerts, PREDICTION_SCHEMA)
     stored = read_table(spark, layout.predictions, PREDICTION_SCHEMA)
     assert sorted(map(str, alerts.collect())) == sorted(map(str, reports.attacks(stored).collect()))
+
+
+def test_running_accuracy_continues_after_a_restart(spark, archive, model, scratch):
+    from connwatch.streaming.restart import drain, stop_after_commits
+    from connwatch.streaming.scoring import start_accuracy, start_scoring
+    from connwatch.streaming.sinks import read_table
+
+    layout = Layout(os.path.join(scratch, "acc"))
+    messages = archive_stream(spark, archive, max_files_per_trigger=1)
+    first = start_scoring(messages, model, layout)
+    stop_after_commits(first, 1, timeout=120, stop_when_idle=False)
+    drain(start_accuracy(spark, layout, trigger={"availableNow": True}))
+    partial = read_latest(spark, layout.accuracy, ACCURACY_SCHEMA).first().live_accuracy
+    drain(start_scoring(messages, model, layout, {"availableNow": True}))
+    drain(start_accuracy(spark, layout, trigger={"availableNow": True}))
+    final = read_latest(spark, layout.accuracy, ACCURACY_SCHEMA).first().live_accuracy
+    stored = read_table(spark, layout.predictions, PREDICTION_SCHEMA)
+    assert partial is not None
+    assert final == pytest.approx(reports.accuracy(stored).first().live_accuracy, abs=1e-12)
