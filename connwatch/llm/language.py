@@ -15,10 +15,11 @@ import re
 from functools import lru_cache
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from connwatch.llm.rows import bounded_sample, map_rows, residue
+from connwatch.llm.rows import DOCUMENT, bounded_sample, document_columns, map_rows, residue
 
 ORDER = 3
 UNDETERMINED = "und"
@@ -99,24 +100,42 @@ def identify(text: str | None, model: bytes) -> tuple[str, float]:
     return list(bits)[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
 
-def identify_documents(documents: DataFrame, per_language: int = 300) -> DataFrame:
-    """The predicted language of every whole text.
+def held_out() -> Column:
+    """The third of the documents that is never learned from: ``crc32`` of the id modulo 3 is 1."""
+    return residue("doc_id", 3) == 1
 
-    Learns from the texts of at most ``per_language`` documents of each ``lang``,
-    never from those in the held-out third (``crc32`` of the id modulo 3 is 1).
-    A text that is null or has no letter, and every text if nothing can be
-    learned, is ``und`` with score 0.  Repeated rows are scored one by one, ties
-    go to the first language by name, and further columns are ignored.
-    """
-    held_out = residue("doc_id", 3) == 1
-    known = documents.where(~held_out & F.col("lang").isNotNull() & F.col("text").isNotNull())
+
+def learn(documents: DataFrame, per_language: int) -> Broadcast:
+    """Context trees from the texts of at most ``per_language`` documents of each ``lang``."""
+    known = documents.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     picked = bounded_sample(known.select("doc_id", "lang"), "doc_id", "lang", per_language)
     sample = known.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi")
     examples = [(r.lang, r.text) for r in sample.select("lang", "text").collect()]
-    model = documents.sparkSession.sparkContext.broadcast(fit(examples))
+    return documents.sparkSession.sparkContext.broadcast(fit(examples))
+
+
+def identify_documents(documents: DataFrame, per_language: int = 300) -> DataFrame:
+    """The predicted language of every whole text.
+
+    Learns from ``per_language`` documents of each ``lang`` at most, none of them
+    held out.  A text that is null or has no letter, and every text if nothing
+    can be learned, is ``und`` with score 0.  Repeated rows are scored one by
+    one, ties go to the first language by name, and further columns are ignored.
+    """
+    model = learn(documents, per_language)
 
     def start():
         return lambda doc_id, text: (doc_id, *identify(text, model.value))
 
     found = map_rows(documents.select("doc_id", "text"), start, SCHEMA)
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def keep_identified_documents(documents: DataFrame, per_language: int = 300) -> DataFrame:
+    """The documents in a language that was learned, which becomes their ``lang``; see ``identify_documents``."""
+    model = learn(documents, per_language)
+
+    def start():
+        return lambda doc_id, text, _, source, n_chars: (doc_id, text, identify(text, model.value)[0], source, n_chars)
+
+    return map_rows(document_columns(documents), start, DOCUMENT).where(F.col("lang") != UNDETERMINED)

@@ -13,8 +13,9 @@ from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from connwatch.llm.rows import map_rows
+from connwatch.llm.rows import DOCUMENT, document_columns, map_rows
 
 #: Marks that junk text hangs on its words.
 SYMBOLS = b"#*$%&|<>"
@@ -104,3 +105,15 @@ def clean_documents(documents: DataFrame, max_loss: float = 0.5) -> DataFrame:
         return lambda doc_id, text: (doc_id, *judge(text, max_loss))
 
     return map_rows(documents.select("doc_id", "text"), start, SCHEMA)
+
+
+def keep_clean_documents(documents: DataFrame, max_loss: float = 0.5) -> DataFrame:
+    """The documents that pass, with their cleaned text and its length; see ``clean_documents``."""
+    def start():
+        def row(doc_id, text, lang, source, _):
+            *_, passed, _, clean = judge(text, max_loss)
+            return doc_id, clean, lang, source, len(clean), passed
+
+        return row
+
+    return map_rows(document_columns(documents), start, f"{DOCUMENT}, passed boolean").where(F.col("passed")).drop("passed")

@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+#: The columns of a table of documents, and their types.
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+
 #: Rows turned into Python values at a time, to bound a task's memory.
 SLICE = 500
 
 
+def document_columns(documents: DataFrame) -> DataFrame:
+    """The columns of ``DOCUMENT`` alone, in their order."""
+    return documents.select(*(F.col(f.name).cast(f.dataType) for f in schema_of(DOCUMENT)))
+
+
 def schema_of(ddl: str) -> T.StructType:
     """The schema that a DDL string such as ``"doc_id long, text string"`` states."""
     return T.StructType.fromDDL(ddl)
