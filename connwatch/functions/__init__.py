@@ -11,9 +11,7 @@ from connwatch.functions.text import (
     drop_one_trailing_cr,
     is_blank,
     plain_tokens,
-    strict_decimal,
     strict_decimal_sql,
-    strict_integer,
     strict_integer_sql,
     token,
     token_sql,
@@ -37,9 +35,7 @@ __all__ = [
     "json_scalar_text",
     "payload_text",
     "plain_tokens",
-    "strict_decimal",
     "strict_decimal_sql",
-    "strict_integer",
     "strict_integer_sql",
     "token",
     "token_sql",

@@ -51,7 +51,8 @@ def decode_traffic_fields(json_text: Column) -> Column:
     """Parse a traffic payload into a struct of the five scorer fields, as read off the wire.
 
     The text must be one JSON object; anything else (invalid, truncated, an
-    array, a bare value) yields all-null fields. Names match exactly and
+    array, a bare value, several objects, text after the object) yields all-null
+    fields: the text is parsed as the only item of an array. Names match exactly and
     unknown keys are ignored. The integer fields take JSON integers within the
     32-bit range only: quoted numbers, fractions, exponents and larger values
     become null. ``protocol_type`` is still a variant here; pass it through
@@ -61,7 +62,10 @@ def decode_traffic_fields(json_text: Column) -> Column:
     field by field: Spark rewrites each field access of a ``from_json`` into a
     parse of its own, which would parse every payload once per field.
     """
-    return F.from_json(json_text, _wire_schema())
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    objects = F.from_json(
+        F.concat(F.lit("["), json_text, F.lit("]")), T.ArrayType(_wire_schema()), strict)
+    return F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), 0)[0]
 
 
 def json_scalar_text(v: Column) -> Column:

@@ -101,16 +101,6 @@ def non_empty_sql(expr: str) -> str:
     return f"CASE WHEN {expr} <> '' THEN {expr} END"
 
 
-def strict_integer(col_sql: str, dtype: str = "int") -> Column:
-    """Column form of :func:`strict_integer_sql` for a column named by SQL text."""
-    return F.expr(strict_integer_sql(col_sql, dtype))
-
-
-def strict_decimal(col_sql: str) -> Column:
-    """Column form of :func:`strict_decimal_sql` for a column named by SQL text."""
-    return F.expr(strict_decimal_sql(col_sql))
-
-
 def binary_label(label_name: Column, benign: str = BENIGN_LABEL) -> Column:
     """0 when the label name equals ``benign`` exactly, otherwise 1 (null included)."""
     return F.when(label_name == F.lit(benign), F.lit(0)).otherwise(F.lit(1)).cast("int")

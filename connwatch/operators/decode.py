@@ -47,7 +47,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None,
 
 
 def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = True,
-                    features: list[str] = FEATURES, dedupe_within: str | None = None) -> DataFrame:
+                    features: list[str] = FEATURES) -> DataFrame:
     """Traffic messages decoded into ``partition, offset`` and the five fields, each offset once.
 
     Payloads are decoded where they are read, and only the small decoded rows
@@ -57,27 +57,16 @@ def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: boo
     within each input batch where they are read, then keeps one state entry
     per (partition, offset) in the state store.
 
-    A stream's state is exact and grows with every delivery. ``dedupe_within``
-    (an interval such as ``"1 day"``) bounds it instead: keys are forgotten
-    once the delivery-time watermark passes them, and messages delivered
-    later than that bound are dropped as late, so only set it when copies
-    and late deliveries are known to arrive within it.
+    A stream's state is exact and grows with every delivery, so switch
+    ``dedupe`` off for a broker, which never repeats an offset.
     """
     topic_rows = messages.where(F.col("topic") == F.lit(topic))
-    keep = ["partition", "offset"]
-    if dedupe and dedupe_within and topic_rows.isStreaming:
-        keep = ["partition", "offset", "timestamp"]
-    decoded = decode_messages(topic_rows, keep=keep, features=features)
+    decoded = decode_messages(topic_rows, features=features)
     if not dedupe:
         return decoded
     if not decoded.isStreaming:
         return decoded.distinct()
-    local = local_distinct(decoded)
-    if dedupe_within:
-        bounded = local.withWatermark("timestamp", dedupe_within).dropDuplicatesWithinWatermark(
-            ["partition", "offset"])
-        return bounded.drop("timestamp")
-    return local.dropDuplicates(["partition", "offset"])
+    return local_distinct(decoded).dropDuplicates(["partition", "offset"])
 
 
 def decode_outcomes(messages: DataFrame, topic: str = TRAFFIC_TOPIC,

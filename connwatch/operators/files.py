@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.schemas import PREDICTION_SCHEMA
-from connwatch.sources.store import first_files_under
+from connwatch.sources.store import first_files_under, literal_path
 
 PREDICTIONS_PREFIX = "predictions/"
 DATA_SUFFIX = ".parquet"
@@ -78,7 +78,7 @@ def snapshot_load(spark: SparkSession, folder: str, max_files: int = SNAPSHOT_FI
         return spark.createDataFrame(
             [(0, 0, 0, 0, 0)],
             "tried bigint, success bigint, empty_or_error bigint, concat_rows bigint, final_rows bigint")
-    rows = (spark.read.option("ignoreCorruptFiles", "true").schema(schema).parquet(*chosen)
+    rows = (spark.read.option("ignoreCorruptFiles", "true").schema(schema).parquet(*map(literal_path, chosen))
             .select(*schema.fieldNames(), F.col("_metadata.file_path").alias("_file")))
     per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("n"))
     distinct_rows = rows.select(*schema.fieldNames()).distinct().agg(F.count(F.lit(1)).alias("n"))

@@ -5,22 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a thin batch input over the cluster's cores before CPU-heavy row work.
-
-    A Parquet file with one row group, or a non-splittable text file, scans as
-    a single task however many cores there are. When the scan yields fewer
-    partitions than ``min_partitions`` (default: the default parallelism), the
-    rows are dealt round-robin across that many partitions; otherwise the
-    input is returned untouched, so large inputs never pay for a shuffle.
-    Streams are returned untouched.
+def in_fixed_parts(rows: DataFrame, parts: int) -> DataFrame:
+    """Rows dealt by ``line_id`` into so many ordered parts, whatever their splits were.
+
+    What is fitted on them is then the same on any cluster. Rows without a
+    ``line_id`` stay as they are.
     """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    if "line_id" not in rows.columns:
+        return rows
+    return rows.repartition(parts, "line_id").sortWithinPartitions("line_id")
 
 
 def local_distinct(df: DataFrame) -> DataFrame:

@@ -33,19 +33,26 @@ def _typed_token_sql(name: str, tok: str) -> str:
     return strict_integer_sql(tok, "int")
 
 
+def line_id(rows: DataFrame) -> list[str]:
+    """The ``line_id`` column if ``rows`` has it; lines of text files don't."""
+    return [c for c in rows.columns if c == "line_id"]
+
+
 def parse_training_lines(lines: DataFrame, benign: str = BENIGN_LABEL) -> DataFrame:
     """Parse headerless training CSV lines into 43 typed columns plus ``label``.
 
-    ``lines`` needs ``line_id`` and ``line``. Blank lines are skipped; every
+    ``lines`` needs ``line``; a ``line_id`` is carried along. Blank lines are skipped; every
     other line becomes one row, header and junk lines included, with null for
     each token that is missing or does not parse. ``label`` is 0 only for the
     exact benign label name. The 43 conversions are one SQL projection over
     the token array, which keeps planning cheap for such a wide row.
     """
     tokens = csv_tokens(drop_one_trailing_cr(F.col("line")))
-    staged = lines.where(~is_blank(F.col("line"))).select("line_id", tokens.alias("_tokens"))
+    # A generator: Spark can't push later filters below it and split the line again for each.
+    staged = lines.where(~is_blank(F.col("line"))).select(
+        *line_id(lines), F.explode(F.array(tokens)).alias("_tokens"))
     typed = staged.selectExpr(
-        "line_id",
+        *line_id(lines),
         *[f"{_typed_token_sql(name, token_sql('_tokens', i + 1))} AS `{name}`"
           for i, name in enumerate(TRAINING_COLUMNS)],
     )
@@ -60,12 +67,12 @@ def features_array(columns: list[str] = FEATURES) -> Column:
 def training_features(parsed: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Rows usable for training: all features present, as ``features`` and ``label``."""
     complete = parsed.dropna(subset=features)
-    return complete.select("line_id", features_array(features).alias("features"), "label")
+    return complete.select(*line_id(parsed), features_array(features).alias("features"), "label")
 
 
 def training_rows(parsed: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Usable training rows with the feature columns kept separate (for fitting)."""
-    return parsed.dropna(subset=features).select("line_id", *features, "label")
+    return parsed.dropna(subset=features).select(*line_id(parsed), *features, "label")
 
 
 def class_counts(parsed: DataFrame, features: list[str] = FEATURES) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 
 from connwatch.operators import capture, decode, files, reports, training
 from connwatch.operators.model import DEFAULT_SEED, ForestParams, load_model, score
-from connwatch.operators.partitioning import spread
 from connwatch.schemas import LINE_SCHEMA, LISTING_SCHEMA, PREDICTION_SCHEMA, TOPIC_SCHEMA
+from connwatch.sources.store import is_file
 from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
 from connwatch.streaming.replay import start_replay
@@ -48,20 +48,20 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
-def stream_path(path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: folders as they are, a single file as a glob matching it.
 
     A file stream watches a folder (or glob) for new files; pointing it at one
     file fails, so the file is named through a one-character class glob that
     matches exactly it.
     """
-    if path.endswith(".parquet") and not path.endswith("/"):
+    if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
 
 def _lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spread(read_table(spark, folder, name, LINE_SCHEMA))
+    return read_table(spark, folder, name, LINE_SCHEMA)
 
 
 # ---------------------------------------------------------------- training lines
@@ -101,11 +101,11 @@ def replay_capture(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- topic messages
 
 def _messages(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, TOPIC_MESSAGES, TOPIC_SCHEMA))
+    return read_table(spark, folder, TOPIC_MESSAGES, TOPIC_SCHEMA)
 
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return archive_stream(spark, stream_path(table_path(folder, TOPIC_MESSAGES)), starting="earliest")
+    return archive_stream(spark, stream_path(spark, table_path(folder, TOPIC_MESSAGES)), starting="earliest")
 
 
 def topic_subscribe(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,20 +193,18 @@ def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming service
 
 def service_layout(spark: SparkSession, folder: str) -> Layout:
-    """Run the service once per session over the whole topic and return its layout.
+    """Bring the session's service run over the topic up to date and return its layout.
 
-    The prediction, quarantine, alert and accuracy tables it leaves behind are
+    Every call resumes the run's checkpoints, so only messages that arrived
+    since the last call are processed. The prediction, quarantine, alert and accuracy tables it leaves behind are
     what the stream reports read.
     """
     key = _session_key(spark, folder, DEFAULT_SEED)
-    with _cache_lock:
-        if key in _runs:
-            return _runs[key]
     model = _model(spark, folder)
-    layout = Layout(new_root(spark, "service"))
-    drain_service(spark, _message_stream(spark, folder), model, layout)
     with _cache_lock:
-        _runs.setdefault(key, layout)
+        if key not in _runs:
+            _runs[key] = Layout(new_root(spark, "service"))
+        drain_service(spark, _message_stream(spark, folder), model, _runs[key], dedupe=True)
         return _runs[key]
 
 
@@ -287,7 +285,7 @@ def restart_scoring(spark: SparkSession, messages: DataFrame, model: PipelineMod
     quarantine = start_quarantine(spark, layout)
     stop_after_commits(scoring, 1)
     # The scorer has committed by now, so the quarantine has rows to commit too.
-    stop_after_commits(quarantine, 1, timeout=60.0, stop_when_idle=False)
+    stop_after_commits(quarantine, 1)
     drain(start_scoring(messages, model, layout, DRAIN))
     drain(start_quarantine(spark, layout, DRAIN))
     predictions = read_sink_table(spark, layout.predictions, PREDICTION_SCHEMA)
@@ -318,7 +316,8 @@ def detection_service(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the model, run scoring, quarantine, alerts and accuracy together until the topic is consumed; report totals."""
     layout = Layout(new_root(spark, "detection"))
     train_detector(_lines(spark, folder, TRAIN_LINES), layout.model, ForestParams())
-    run_until_consumed(spark, _message_stream(spark, folder), load_model(layout.model), layout)
+    run_until_consumed(
+        spark, _message_stream(spark, folder), load_model(layout.model), layout, dedupe=True)
     return service_totals(spark, layout)
 
 

@@ -46,20 +46,6 @@ BENIGN_LABEL = "normal"
 TRAFFIC_TOPIC = "network_traffic"
 
 
-def training_schema() -> T.StructType:
-    """Typed layout of a parsed training line."""
-    fields = []
-    for name in TRAINING_COLUMNS:
-        if name in TEXT_MEASUREMENTS or name == "label_name":
-            dtype = T.StringType()
-        elif name in RATE_MEASUREMENTS:
-            dtype = T.DoubleType()
-        else:
-            dtype = T.IntegerType()
-        fields.append(T.StructField(name, dtype, True))
-    return T.StructType(fields)
-
-
 # The five fields the scorer takes from each traffic message.
 DECODED_SCHEMA = T.StructType([
     T.StructField("duration", T.IntegerType(), True),

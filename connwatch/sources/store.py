@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +36,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create ``path`` and its parents if missing."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder."""
     hpath, fs = _filesystem(spark, path)
-    fs.mkdirs(hpath)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
+def literal_path(path: str) -> str:
+    """``path`` with its glob characters escaped, to name just that file when reading."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

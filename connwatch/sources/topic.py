@@ -133,8 +133,3 @@ def archive_stream(spark: SparkSession, path: str, topic: str = TRAFFIC_TOPIC,
         if cond is not None:
             stream = stream.where(cond)
     return stream
-
-
-def archive_table(spark: SparkSession, path: str) -> DataFrame:
-    """Archived deliveries as a batch DataFrame."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path)

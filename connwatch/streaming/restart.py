@@ -20,12 +20,16 @@ def stop_after_commits(query: StreamingQuery, batches: int = 1, timeout: float =
     mid-way; the checkpoint makes the restart redo that batch from its start.
     Unless ``stop_when_idle`` is off, it also stops once a trigger has run and
     found nothing left to read, so an empty or already consumed source does
-    not hold it until ``timeout``.
+    not hold it. If neither happens within ``timeout`` seconds, the query is
+    stopped and ``TimeoutError`` raised.
     """
     deadline = time.monotonic() + timeout
     while query.isActive and committed_batches(query) < batches:
-        if time.monotonic() > deadline or (stop_when_idle and _idle(query)):
+        if stop_when_idle and _idle(query):
             break
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"no {batches} committed batches within {timeout} s")
         time.sleep(0.02)
     exc = query.exception() if not query.isActive else None
     query.stop()

@@ -37,16 +37,15 @@ DEFAULT_REFRESH = "3 seconds"
 
 
 def scored_stream(messages: DataFrame, model: PipelineModel, topic: str = TRAFFIC_TOPIC,
-                  dedupe: bool = True, dedupe_within: str | None = None) -> DataFrame:
+                  dedupe: bool = True) -> DataFrame:
     """Decode, stamp and score topic messages (batch or stream).
 
     Messages of ``topic`` are decoded into the five fields, rows missing a
     feature are dropped, every row gets the processing time of its
     micro-batch, and the model adds its scores. Returns the prediction-table
-    columns. ``dedupe_within`` bounds the de-duplication state (see
-    ``decoded_traffic``).
+    columns.
     """
-    decoded = decoded_traffic(messages, topic, dedupe, dedupe_within=dedupe_within).drop(
+    decoded = decoded_traffic(messages, topic, dedupe).drop(
         "partition", "offset")
     stamped = decoded.withColumn("timestamp", F.current_timestamp())
     return score(model, stamped).select(*PREDICTION_COLUMNS)
@@ -60,14 +59,13 @@ def _by_date(rows: DataFrame, partition_by_date: bool):
 
 def start_scoring(messages: DataFrame, model: PipelineModel, layout: Layout,
                   trigger: dict | None = None, topic: str = TRAFFIC_TOPIC,
-                  dedupe: bool = True, partition_by_date: bool = False,
-                  dedupe_within: str | None = None) -> StreamingQuery:
+                  dedupe: bool = True, partition_by_date: bool = False) -> StreamingQuery:
     """Append every scored message to the prediction table.
 
     ``partition_by_date`` keeps one folder per processing date, so retention
     and date-range reports touch only the days they need.
     """
-    rows, parts = _by_date(scored_stream(messages, model, topic, dedupe, dedupe_within),
+    rows, parts = _by_date(scored_stream(messages, model, topic, dedupe),
                            partition_by_date)
     return start_table_sink(rows, layout.predictions, layout.checkpoint("predictions"), trigger,
                             "predictions", parts)
@@ -86,17 +84,9 @@ def start_quarantine(spark: SparkSession, layout: Layout, trigger: dict | None =
                             "quarantine", parts)
 
 
-def start_alerts(spark: SparkSession, layout: Layout, sink: str = CONSOLE,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Emit each micro-batch of predicted attacks as alerts.
-
-    ``sink="console"`` prints them untruncated; ``sink="table"`` appends them
-    to the alert table, which, unlike the console, is exactly-once across
-    restarts.
-    """
+def start_alerts(spark: SparkSession, layout: Layout, trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch of predicted attacks, every one of them, to the alert table."""
     rows = attacks(prediction_stream(spark, layout))
-    if sink == CONSOLE:
-        return start_console_sink(rows, layout.checkpoint("alerts"), "append", trigger, "alerts")
     return start_table_sink(rows, layout.alerts, layout.checkpoint("alerts"), trigger, "alerts")
 
 

@@ -20,9 +20,10 @@ from connwatch.operators.model import (
     save_model,
     score,
 )
+from connwatch.operators.partitioning import in_fixed_parts
 from connwatch.operators.reports import accuracy_counts
 from connwatch.operators.training import class_counts, parse_training_lines, training_rows
-from connwatch.schemas import FEATURES, PREDICTION_SCHEMA, TRAFFIC_TOPIC
+from connwatch.schemas import FEATURES, PREDICTION_SCHEMA, TRAFFIC_TOPIC, TRAINING_COLUMNS
 from connwatch.sources.store import path_exists
 from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
@@ -44,16 +45,19 @@ class TrainingResult:
 
 
 def train_detector(lines: DataFrame, model_path: str | None = None,
-                   params: ForestParams = ForestParams()) -> TrainingResult:
+                   params: ForestParams = ForestParams(), fit_parts: int = 16) -> TrainingResult:
     """Parse training lines, check both classes occur, fit the forest and save it.
 
     The lines are parsed once into the feature columns and the label, kept in
     memory and on disk for the class check, the fit and the training accuracy.
     ``summary`` holds the tree count, rows used, attack rows, deepest tree and
-    the share of training rows the model gets right.
+    the share of training rows the model gets right. Lines with a ``line_id``
+    are dealt into ``fit_parts`` parts by it, which makes the model independent
+    of how the input was split; lines of plain text files have none and are
+    fitted in the splits they were read in.
     """
-    parsed = parse_training_lines(lines).select("line_id", *FEATURES, "label").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_training_lines(lines).drop(*set(TRAINING_COLUMNS) - {*FEATURES})
+    parsed = in_fixed_parts(parsed, fit_parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = class_counts(parsed).first()
         require_both_classes(counts)
@@ -88,25 +92,24 @@ def wait_for(spark: SparkSession, path: str, query: StreamingQuery, timeout: flo
 
 
 def start_service(spark: SparkSession, messages: DataFrame, model: PipelineModel, layout: Layout,
-                  trigger: dict | None = None, alerts: str = "console",
-                  topic: str = TRAFFIC_TOPIC, dedupe: bool = True,
-                  partition_by_date: bool = False,
-                  dedupe_within: str | None = None) -> list[StreamingQuery]:
+                  trigger: dict | None = None,
+                  topic: str = TRAFFIC_TOPIC, dedupe: bool = False,
+                  partition_by_date: bool = False) -> list[StreamingQuery]:
     """Start scoring, quarantine, alerts and running accuracy; return the four queries.
 
     The three followers read the prediction table, so they start once its
-    commit log exists. ``dedupe=False`` suits a Kafka source, which never
-    delivers an offset twice: scoring then needs no shuffle and no state.
+    commit log exists. Switch ``dedupe`` on for an archive that may hold a
+    delivery twice; a broker never repeats an offset, and scoring then needs
+    no shuffle and no state.
     ``partition_by_date`` lays the prediction and quarantine tables out by
-    processing date; ``dedupe_within`` bounds the de-duplication state.
+    processing date.
     """
-    scoring = start_scoring(messages, model, layout, trigger, topic, dedupe, partition_by_date,
-                            dedupe_within)
+    scoring = start_scoring(messages, model, layout, trigger, topic, dedupe, partition_by_date)
     wait_for(spark, f"{layout.predictions}/_spark_metadata", scoring)
     return [
         scoring,
         start_quarantine(spark, layout, trigger, partition_by_date),
-        start_alerts(spark, layout, alerts, trigger),
+        start_alerts(spark, layout, trigger),
         start_accuracy(spark, layout, "table", trigger),
     ]
 
@@ -130,14 +133,13 @@ def await_any(queries: list[StreamingQuery], poll_seconds: float = 0.5) -> Strea
 
 def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layout: Layout,
                 params: ForestParams = ForestParams(), trigger: dict | None = None,
-                alerts: str = "console", dedupe: bool = True,
-                partition_by_date: bool = False,
-                dedupe_within: str | None = None) -> StreamingQuery:
+                dedupe: bool = False,
+                partition_by_date: bool = False) -> StreamingQuery:
     """Train and save the model, start the four queries and return when any of them stops."""
     train_detector(lines, layout.model, params)
     model = load_model(layout.model)
-    queries = start_service(spark, messages, model, layout, trigger, alerts, dedupe=dedupe,
-                            partition_by_date=partition_by_date, dedupe_within=dedupe_within)
+    queries = start_service(spark, messages, model, layout, trigger, dedupe=dedupe,
+                            partition_by_date=partition_by_date)
     try:
         return await_any(queries)
     finally:
@@ -147,46 +149,50 @@ def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layo
 
 
 def run_until_consumed(spark: SparkSession, messages: DataFrame, model: PipelineModel,
-                       layout: Layout, alerts: str = "table", topic: str = TRAFFIC_TOPIC,
-                       dedupe: bool = True, partition_by_date: bool = False,
-                       dedupe_within: str | None = None) -> None:
+                       layout: Layout, topic: str = TRAFFIC_TOPIC,
+                       dedupe: bool = True, partition_by_date: bool = False) -> None:
     """Run the four queries together, as deployed, until everything available is consumed.
 
-    All four start at once with back-to-back micro-batches; once the scorer
-    has processed every message available, each follower processes every
-    prediction file committed by then, and all four stop. A query that fails
-    on the way raises its error.
+    The scorer stops by itself once it has processed every message available
+    when it started; the followers run beside it and then process what it has
+    committed. A query that fails on the way stops the others and raises its
+    error at once.
     """
-    queries = start_service(spark, messages, model, layout, None, alerts, topic, dedupe,
-                            partition_by_date, dedupe_within)
+    scoring = start_scoring(messages, model, layout, DRAIN, topic, dedupe, partition_by_date)
+    queries = [scoring]
     try:
-        for q in queries:
+        wait_for(spark, f"{layout.predictions}/_spark_metadata", scoring)
+        queries += [
+            start_quarantine(spark, layout, None, partition_by_date),
+            start_alerts(spark, layout),
+            start_accuracy(spark, layout),
+        ]
+        if await_any(queries) is not scoring:
+            raise RuntimeError("a query stopped before the topic was consumed")
+        for q in queries[1:]:
             q.processAllAvailable()
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
 
 
 def drain_service(spark: SparkSession, messages: DataFrame, model: PipelineModel,
                   layout: Layout, topic: str = TRAFFIC_TOPIC, partition_by_date: bool = False,
-                  dedupe: bool = True, dedupe_within: str | None = None) -> None:
+                  dedupe: bool = True) -> None:
     """Run the four queries over everything available now, in dependency order.
 
     Scoring drains the topic first; the followers then drain the prediction
     table together. Used for bounded runs such as backfills and checks.
     """
     scoring = start_scoring(messages, model, layout, DRAIN, topic, dedupe,
-                            partition_by_date, dedupe_within)
+                            partition_by_date)
     scoring.awaitTermination()
     if scoring.exception() is not None:
         raise scoring.exception()
     followers = [
         start_quarantine(spark, layout, DRAIN, partition_by_date),
-        start_alerts(spark, layout, "table", DRAIN),
+        start_alerts(spark, layout, DRAIN),
         start_accuracy(spark, layout, "table", DRAIN),
     ]
     for q in followers:

@@ -126,3 +126,13 @@ def test_union_by_name_and_distinct_records(spark):
         [(1, "tcp", None), (1, "tcp", None), (None, "udp", 7.0)], key=str)
     assert reports.distinct_records(u).count() == 2
     assert reports.dedup_counts(u).first().asDict() == {"concat_rows": 3, "final_rows": 2}
+
+
+def test_snapshot_load_takes_glob_characters_in_names_literally(spark, scratch):
+    from connwatch.operators.files import snapshot_load
+
+    spark.range(3).selectExpr("cast(id as int) duration").coalesce(1).write.parquet(f"{scratch}/made")
+    part = next(x for x in os.listdir(f"{scratch}/made") if x.endswith(".parquet"))
+    os.makedirs(f"{scratch}/in")
+    os.link(f"{scratch}/made/{part}", f"{scratch}/in/part[1]{{a}}.parquet")
+    assert snapshot_load(spark, f"{scratch}/in").first()["success"] == 1

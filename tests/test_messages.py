@@ -112,3 +112,18 @@ def test_replay_then_decode_round_trip(spark, records):
         r = got[i]
         assert (r.duration, r.src_bytes, r.dst_bytes) == tuple(feats)
         assert r.protocol_type == proto and r.label == (0 if name == "normal" else 1)
+
+
+@pytest.mark.parametrize("payload", [
+    "{'duration': 1, 'src_bytes': 2, 'dst_bytes': 3}",
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3, "serror_rate": NaN}',
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3} tail',
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3}{"duration": 1, "src_bytes": 2, "dst_bytes": 3}',
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3},{"duration": 1, "src_bytes": 2, "dst_bytes": 3}',
+])
+def test_text_that_is_not_one_json_object_is_dropped(spark, payload):
+    """Payloads made up for the test: each is broken JSON around usable fields."""
+    from connwatch.operators.decode import decode_messages
+
+    rows = spark.createDataFrame([(0, 0, payload.encode())], "partition int, offset bigint, value binary")
+    assert decode_messages(rows).count() == 0

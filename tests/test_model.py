@@ -112,3 +112,25 @@ def test_train_detector_summary(spark, data_root, scratch):
     assert s["num_trees"] == 10 and s["max_depth"] <= 5
     assert 0 < s["attack_rows"] < s["training_rows"]
     assert s["training_accuracy"] >= 0.9
+
+
+def test_the_model_does_not_depend_on_how_the_input_is_split(spark, data_root):
+    from connwatch.operators.model import forest_of
+    from connwatch.schemas import LINE_SCHEMA
+    from connwatch.sources.tables import read_table
+    from connwatch.streaming.service import train_detector
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "train_lines", LINE_SCHEMA)
+    few, many = (train_detector(lines.repartition(n)).model for n in (1, 5))
+    assert forest_of(few).toDebugString.split("\n")[1:] == forest_of(many).toDebugString.split("\n")[1:]
+
+
+def test_training_from_text_files(spark, data_root, scratch):
+    from connwatch.schemas import LINE_SCHEMA
+    from connwatch.sources.tables import read_csv_lines, read_table
+    from connwatch.streaming.service import train_detector
+
+    lines = read_table(spark, f"{data_root}/sf0.001", "train_lines", LINE_SCHEMA)
+    lines.select("line").write.text(f"{scratch}/lines")
+    summary = train_detector(read_csv_lines(spark, f"{scratch}/lines")).summary
+    assert summary["training_rows"] >= train_detector(lines).summary["training_rows"] > 0

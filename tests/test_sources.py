@@ -34,16 +34,6 @@ def test_s3a_settings_hold_no_credentials():
     assert not any("key" in k for k in conf)
 
 
-def test_spread_only_widens_thin_inputs(spark):
-    from connwatch.operators.partitioning import spread
-
-    thin = spark.range(100).coalesce(1)
-    assert spread(thin, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert spread(wide, 4) is wide
-    assert sorted(r.id for r in spread(thin, 4).collect()) == list(range(100))
-
-
 def test_shared_folder_comes_from_the_session(spark):
     from connwatch.workspace import Layout, new_root, shared_folder
 

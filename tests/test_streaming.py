@@ -212,21 +212,6 @@ def test_date_partitioned_tables_read_the_same_and_prune(spark, archive, model,
     assert none.count() == 0
 
 
-def test_bounded_dedupe_state_gives_the_same_rows(spark, archive, model, scratch):
-    from connwatch.operators.decode import decoded_traffic
-    from connwatch.streaming.sinks import start_table_sink
-
-    stream = decoded_traffic(archive_stream(spark, archive, max_files_per_trigger=2),
-                             dedupe_within="1 day")
-    out = os.path.join(scratch, "bounded")
-    q = start_table_sink(stream, out, os.path.join(scratch, "ck"), {"availableNow": True})
-    q.awaitTermination()
-    got = spark.read.schema(stream.schema).parquet(out)
-    want = decoded_traffic(spark.read.schema(TOPIC_SCHEMA).parquet(archive))
-    assert got.columns == want.columns
-    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
-
-
 def test_starting_offsets_per_partition(spark, archive):
     from connwatch.sources.topic import _start_filter
 
@@ -259,7 +244,7 @@ def test_run_service_raises_the_error_of_a_failed_query(spark, scratch):
     layout = Layout(os.path.join(scratch, "svc"))
     with pytest.raises(StreamingQueryException):
         run_service(spark, train, archive_stream(spark, folder), layout,
-                    ForestParams(num_trees=2), trigger=None, alerts="table")
+                    ForestParams(num_trees=2), trigger=None)
     assert not any(q.isActive for q in spark.streams.active)
 
 
@@ -286,9 +271,9 @@ def test_alerts_are_not_repeated_across_a_restart(spark, archive, model, scratch
     layout = Layout(os.path.join(scratch, "alerts"))
     drain(start_scoring(archive_stream(spark, archive, max_files_per_trigger=1), model, layout,
                         {"availableNow": True}))
-    first = start_alerts(spark, layout, sink="table")
+    first = start_alerts(spark, layout)
     stop_after_commits(first, 1, timeout=120, stop_when_idle=False)
-    drain(start_alerts(spark, layout, sink="table", trigger={"availableNow": True}))
+    drain(start_alerts(spark, layout, trigger={"availableNow": True}))
     alerts = read_table(spark, layout.alerts, PREDICTION_SCHEMA)
     stored = read_table(spark, layout.predictions, PREDICTION_SCHEMA)
     assert sorted(map(str, alerts.collect())) == sorted(map(str, reports.attacks(stored).collect()))
