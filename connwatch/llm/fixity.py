@@ -43,7 +43,7 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
 
     The lowest level has a node for each offset, the next one for each range of
     ``RANGE_BYTES``, and so on; the last has one for each archive.  Records that
-    claim the same offset are hashed together in order of their hashes.
+    claim the same offset have their hashes side by side, in order.
     """
     def joined(nodes: DataFrame, node) -> DataFrame:
         parts = F.sort_array(F.collect_list(F.struct("node", "hash")))
@@ -51,7 +51,8 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
         return nodes.groupBy("archive", node.alias("_node")).agg(F.sha2(text, 256).alias("hash")).withColumnRenamed("_node", "node")
 
     hashed = records.select("archive", F.col("offset").alias("node"), F.sha2(F.coalesce("record", F.lit("")), 256).alias("hash"))
-    levels = [joined(hashed, F.col("node")).checkpoint()]
+    hashes = F.array_join(F.sort_array(F.collect_list("hash")), " ").alias("hash")
+    levels = [hashed.groupBy("archive", "node").agg(hashes).checkpoint()]
     for level in range(LEVELS):
         width = RANGE_BYTES if level == 0 else FANOUT
         levels.append(joined(levels[-1], F.expr(f"node div {width}")))
