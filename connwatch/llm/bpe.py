@@ -30,7 +30,7 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Characters cut at a time, and encoded pieces that a task remembers.
-WINDOW, REMEMBERED = 1 << 16, 1 << 20
+WINDOW, REMEMBERED = 1 << 16, 1 << 19
 
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 

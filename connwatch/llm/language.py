@@ -56,7 +56,7 @@ def windows(text: bytes, table: bytes, symbols: int) -> np.ndarray:
     return code
 
 
-def fit(examples: list[tuple[str, str]], symbols: int = 48) -> bytes:
+def fit(examples: list[tuple[str, str]], symbols: int = 40) -> bytes:
     """The frozen context counts of each language in (language, text) pairs, packed."""
     texts: dict[str, list[bytes]] = {}
     for lang, text in sorted(examples):

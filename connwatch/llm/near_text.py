@@ -27,7 +27,7 @@ PLACES = 251
 #: Places in a band, and bands.  Texts of similarity 0.8 share none in 4 of a million cases.
 ROWS, BANDS = 6, 41
 #: Documents signed at a time, and words that a task remembers.
-BATCH, REMEMBERED = 64, 1 << 20
+BATCH, REMEMBERED = 64, 1 << 18
 
 SIGNED = "doc_id long, n_shingles long, content binary, sketch binary, bands array<long>"
 

@@ -24,7 +24,7 @@ DIMS, FILTERS, WIDTHS = 12, 6, (1, 2, 3)
 PLACES = [(width, place) for width in WIDTHS for place in range(width)]
 PREFIX = 4
 PUNCTUATION = b".,;:!?#$%&*|<>()[]{}\"'`~^_=+/\\"
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 def words(text: str | None) -> list[bytes]:
