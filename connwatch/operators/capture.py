@@ -28,6 +28,7 @@ def capture_records(
     min_tokens: int = MIN_TOKENS,
     benign: str = BENIGN_LABEL,
     keep: list[str] | None = None,
+    with_name: bool = False,
 ) -> DataFrame:
     """Turn capture lines into 42-field records.
 
@@ -36,7 +37,8 @@ def capture_records(
     ignored. The three features become 64-bit integers (null when not a plain
     signed integer), the label name becomes the binary ``label``, and the
     other 38 measurements keep their token text. ``keep`` names input columns
-    to carry along (``line_id`` by default, when present).
+    to carry along (``line_id`` by default, when present); ``with_name`` adds
+    the label name itself, unchanged, as ``label_name``.
     """
     if keep is None:
         keep = [c for c in ("line_id",) if c in lines.columns]
@@ -45,9 +47,12 @@ def capture_records(
     for i, name in enumerate(MEASUREMENTS):
         tok = token_sql("_tokens", i + 1)
         fields.append(f"{strict_integer_sql(tok, 'bigint') if name in FEATURES else tok} AS `{name}`")
+    if with_name:
+        fields.append(f"{token_sql('_tokens', MIN_TOKENS)} AS label_name")
     label = binary_label(token(F.col("_tokens"), MIN_TOKENS), benign).alias("label")
+    # A generator: Spark can't push later filters below it and split the line again for each.
     return (
-        lines.select(*keep, tokens.alias("_tokens"))
+        lines.select(*keep, F.explode(F.array(tokens)).alias("_tokens"))
         .where(F.size("_tokens") >= min_tokens)
         .select(*keep, "_tokens", label)
         .selectExpr(*[f"`{k}`" for k in keep], *fields, "label")

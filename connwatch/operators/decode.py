@@ -47,7 +47,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None,
 
 
 def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = True,
-                    features: list[str] = FEATURES) -> DataFrame:
+                    features: list[str] = FEATURES, keep: list[str] | None = None) -> DataFrame:
     """Traffic messages decoded into ``partition, offset`` and the five fields, each offset once.
 
     Payloads are decoded where they are read, and only the small decoded rows
@@ -57,11 +57,13 @@ def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: boo
     within each input batch where they are read, then keeps one state entry
     per (partition, offset) in the state store.
 
+    ``keep`` works as in :func:`decode_messages` and must hold ``partition`` and ``offset``.
+
     A stream's state is exact and grows with every delivery, so switch
     ``dedupe`` off for a broker, which never repeats an offset.
     """
     topic_rows = messages.where(F.col("topic") == F.lit(topic))
-    decoded = decode_messages(topic_rows, features=features)
+    decoded = decode_messages(topic_rows, keep, features)
     if not dedupe:
         return decoded
     if not decoded.isStreaming:

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connwatch.schemas import FEATURES
+from connwatch.schemas import FEATURES, MEASUREMENTS, TEXT_MEASUREMENTS
 from connwatch.sources.store import path_exists
 
 DEFAULT_SEED = 42
@@ -49,7 +49,12 @@ def build_pipeline(params: ForestParams = ForestParams(), features: list[str] =
     time alike; callers drop such rows explicitly first so they can count them.
     """
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip")
-    forest = RandomForestClassifier(
+    return Pipeline(stages=[assembler, forest(params, label)])
+
+
+def forest(params: ForestParams, label: str = "label") -> RandomForestClassifier:
+    """The untrained forest over the ``features`` vector."""
+    return RandomForestClassifier(
         labelCol=label,
         featuresCol="features",
         numTrees=params.num_trees,
@@ -63,7 +68,24 @@ def build_pipeline(params: ForestParams = ForestParams(), features: list[str] =
         featureSubsetStrategy=params.feature_subset_strategy,
         seed=params.seed,
     )
-    return Pipeline(stages=[assembler, forest])
+
+
+def build_full_pipeline(params: ForestParams = ForestParams(), category_slots: int = 128) -> Pipeline:
+    """A forest over all 41 measurements that scores every row, whatever it lacks.
+
+    A missing number becomes -1. Categories are hashed into ``category_slots``
+    0/1 features, so the model's size doesn't grow with odd category texts, and
+    one that training never saw is no special case.
+    """
+    numbers = [c for c in MEASUREMENTS if c not in TEXT_MEASUREMENTS]
+    filled = ", ".join(f"double(coalesce(`{c}`, -1)) AS `number_{c}`" for c in numbers)
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        FeatureHasher(inputCols=TEXT_MEASUREMENTS, outputCol="categories", numFeatures=category_slots),
+        VectorAssembler(inputCols=[*(f"number_{c}" for c in numbers), "categories"],
+                        outputCol="features", handleInvalid="keep"),
+        forest(params),
+    ])
 
 
 def require_both_classes(counts_row) -> None:

@@ -42,6 +42,50 @@ def accuracy_counts(scored: DataFrame, label: str = "label") -> DataFrame:
         F.when(F.col("scored_rows") > 0, F.col("correct_rows") / F.col("scored_rows")))
 
 
+def detection_by_name(scored: DataFrame, trained_names: DataFrame) -> DataFrame:
+    """For each ``label_name``: its records, those predicted as attacks, and whether training had it.
+
+    For benign names the detected rows are false alarms. Names are compared
+    exactly; a null in ``trained_names`` matches none.
+    """
+    found = scored.groupBy("label_name").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("prediction") == F.lit(ATTACK)).alias("detected"),
+    )
+    known = trained_names.select("label_name").distinct().withColumn("in_training", F.lit(True))
+    return found.join(known, "label_name", "left").select(
+        "label_name", "records", "detected",
+        (F.col("detected") / F.col("records")).alias("detected_share"),
+        F.coalesce("in_training", F.lit(False)).alias("in_training"),
+    )
+
+
+def detection_counts(scored: DataFrame) -> DataFrame:
+    """One row: rows scored, true attacks, attacks detected and false alarms."""
+    alarm = F.col("prediction") == F.lit(ATTACK)
+    return scored.agg(
+        F.count(F.lit(1)).alias("scored_rows"),
+        F.count_if(F.col("label") == 1).alias("attack_rows"),
+        F.count_if((F.col("label") == 1) & alarm).alias("detected_attacks"),
+        F.count_if((F.col("label") == 0) & alarm).alias("false_alarms"),
+    )
+
+
+def hourly_counts(scored: DataFrame) -> DataFrame:
+    """Traffic, labelled and predicted attacks and right verdicts by UTC hour of ``timestamp``.
+
+    Works on a stream, where it keeps one small state row per hour; without a
+    watermark, so a message counts in its hour however late it comes.
+    """
+    return scored.groupBy(F.window("timestamp", "1 hour").alias("_hour")).agg(
+        F.count(F.lit(1)).alias("traffic_scanned"),
+        F.count_if(F.col("label") == 1).alias("labelled_attacks"),
+        F.count_if(F.col("prediction") == F.lit(ATTACK)).alias("blocked_threats"),
+        F.sum(correctness()).cast("bigint").alias("correct_rows"),
+    ).select(F.col("_hour.start").alias("hour"), "traffic_scanned", "labelled_attacks",
+             "blocked_threats", "correct_rows")
+
+
 def status_of(scanned, blocked):
     """Status text from the row and attack counts."""
     return (F.when(scanned == 0, F.lit(STATUS_NO_DATA))

@@ -24,7 +24,8 @@ from connwatch.schemas import (
 )
 
 
-def _typed_token_sql(name: str, tok: str) -> str:
+def typed_token_sql(name: str, tok: str) -> str:
+    """SQL giving the measurement ``name`` its type from the token ``tok``; null if it can't be read."""
     if name in TEXT_MEASUREMENTS or name == "label_name":
         # Text keeps the token as it is; an empty token means "no value".
         return non_empty_sql(tok)
@@ -53,7 +54,7 @@ def parse_training_lines(lines: DataFrame, benign: str = BENIGN_LABEL) -> DataFr
         *line_id(lines), F.explode(F.array(tokens)).alias("_tokens"))
     typed = staged.selectExpr(
         *line_id(lines),
-        *[f"{_typed_token_sql(name, token_sql('_tokens', i + 1))} AS `{name}`"
+        *[f"{typed_token_sql(name, token_sql('_tokens', i + 1))} AS `{name}`"
           for i, name in enumerate(TRAINING_COLUMNS)],
     )
     return typed.withColumn("label", binary_label(F.col("label_name"), benign))

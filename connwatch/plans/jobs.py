@@ -10,8 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.operators import capture, decode, files, reports, training
-from connwatch.operators.model import DEFAULT_SEED, ForestParams, load_model, score
-from connwatch.schemas import LINE_SCHEMA, LISTING_SCHEMA, PREDICTION_SCHEMA, TOPIC_SCHEMA
+from connwatch.operators.model import (
+    DEFAULT_SEED,
+    ForestParams,
+    build_full_pipeline,
+    load_model,
+    save_model,
+    score,
+)
+from connwatch.operators.partitioning import in_fixed_parts
+from connwatch.schemas import (
+    FEATURES,
+    LINE_SCHEMA,
+    LISTING_SCHEMA,
+    MEASUREMENTS,
+    PREDICTION_SCHEMA,
+    TOPIC_SCHEMA,
+)
 from connwatch.sources.store import is_file
 from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
@@ -32,14 +47,26 @@ from connwatch.streaming.service import (
     train_detector,
     wait_for,
 )
-from connwatch.streaming.sinks import read_latest, read_table as read_sink_table, start_table_sink
+from connwatch.streaming.sinks import (
+    read_latest,
+    read_table as read_sink_table,
+    start_result_log,
+    start_table_sink,
+)
 from connwatch.workspace import Layout, new_root
 
 TRAIN_LINES = "train_lines"
 REPLAY_LINES = "replay_lines"
 TOPIC_MESSAGES = "topic_messages"
+TOPIC_FEED = "topic_feed"
 STORE_OBJECTS = "store_objects"
 
+HOURLY_SCHEMA = T.StructType([
+    T.StructField("hour", T.TimestampType(), True),
+    *[T.StructField(c, T.LongType(), True)
+      for c in ("traffic_scanned", "labelled_attacks", "blocked_threats", "correct_rows")],
+])
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType(), True),
     T.StructField("topic", T.StringType(), True),
@@ -185,6 +212,37 @@ def score_capture_batch(spark: SparkSession, folder: str) -> DataFrame:
         "line_id", "label", "features", "probability", "prediction")
 
 
+def typed_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """The capture records that survive the wire, with typed measurements, label and label name."""
+    records = capture.capture_records(_lines(spark, folder, REPLAY_LINES), with_name=True)
+    typed = [f"int(`{c}`) AS `{c}`" if c in FEATURES else f"{training.typed_token_sql(c, f'`{c}`')} AS `{c}`"
+             for c in MEASUREMENTS]
+    return capture.wire_safe(records).selectExpr("line_id", "label", "label_name", *typed)
+
+
+def detection_by_attack(spark: SparkSession, folder: str) -> DataFrame:
+    """For each label name of the captures, how many records the detector catches, and whether training saw it."""
+    scored = score(_model(spark, folder), typed_captures(spark, folder))
+    trained = training_csv_scan(spark, folder).dropna(subset=FEATURES)
+    return reports.detection_by_name(scored, trained)
+
+
+def full_record_detector(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on all 41 measurements, save that model beside the current one, and compare both on the captures."""
+    path, summary = trained_model(spark, folder)
+    parsed = training_csv_scan(spark, folder).dropna(subset=FEATURES)
+    rows = in_fixed_parts(parsed.select("line_id", *MEASUREMENTS, "label"), 16)
+    full_path = f"{path}-all-measurements"
+    save_model(build_full_pipeline().fit(rows), full_path)
+    captures = typed_captures(spark, folder)
+    compared = [
+        reports.detection_counts(score(load_model(saved), captures)).select(
+            F.lit(name).alias("model"), F.lit(summary["training_rows"]).cast("bigint").alias("training_rows"), "*")
+        for name, saved in (("three_features", path), ("all_measurements", full_path))
+    ]
+    return compared[0].unionByName(compared[1])
+
+
 def holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the training lines, score the capture lines, count matching verdicts."""
     return reports.accuracy_counts(score_capture_batch(spark, folder))
@@ -271,6 +329,46 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _one_row_or(empty, read_latest(spark, view.dashboard, DASHBOARD_SCHEMA))
 
 
+def hourly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic, attacks and right verdicts by UTC hour of message time, kept as a stream over the topic."""
+    layout = Layout(new_root(spark, "hourly"))
+    decoded = decode.decoded_traffic(
+        _message_stream(spark, folder), keep=["partition", "offset", "timestamp"])
+    hours = reports.hourly_counts(score(_model(spark, folder), decoded))
+    drain(start_result_log(hours, layout.dashboard, layout.checkpoint("hourly"), DRAIN))
+    return read_latest(spark, layout.dashboard, HOURLY_SCHEMA)
+
+
+def report_by_delivery(spark: SparkSession, feed: DataFrame, model: PipelineModel,
+                       layout: Layout) -> DataFrame:
+    """The live report as it stood after each ``delivery`` of a topic feed.
+
+    Deliveries reach the topic's archive one by one, in ascending order. Each
+    is scored into the prediction table and then counted by the dashboard
+    stream; both resume from their checkpoints, so no delivery is read twice.
+    One row per delivery; one without usable messages repeats the counts.
+    """
+    split, archive = f"{layout.root}/deliveries", layout.messages
+    feed.repartition("delivery", "partition").write.partitionBy("delivery").parquet(split)
+    deliveries = [r.delivery for r in feed.select("delivery").distinct().orderBy("delivery").collect()]
+    shown = []
+    for delivery in deliveries:
+        arrived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{split}/delivery={delivery}")
+        arrived.write.mode("append").parquet(archive)
+        drain(start_scoring(archive_stream(spark, archive), model, layout, DRAIN))
+        drain(start_dashboard(spark, layout, trigger=DRAIN))
+        latest = read_latest(spark, layout.dashboard, DASHBOARD_SCHEMA).first()
+        shown.append((delivery, *(latest or (0, 0, reports.STATUS_NO_DATA))))
+    return spark.createDataFrame(
+        shown, "delivery bigint, traffic_scanned bigint, blocked_threats bigint, status string")
+
+
+def live_report_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's counters and status after each delivery of the topic feed."""
+    feed = spark.read.parquet(table_path(folder, TOPIC_FEED))
+    return report_by_delivery(spark, feed, _model(spark, folder), Layout(new_root(spark, "live")))
+
+
 def restart_scoring(spark: SparkSession, messages: DataFrame, model: PipelineModel,
                     layout: Layout) -> DataFrame:
     """Score and quarantine ``messages``, stopping both part-way and resuming them.
