@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and all it holds; only for folders that the caller has made itself."""
+    hpath, fs = _filesystem(spark, path)
+    fs.delete(hpath, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is one file rather than a folder."""
     hpath, fs = _filesystem(spark, path)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connwatch.schemas import TOPIC_SCHEMA, TRAFFIC_TOPIC
+from connwatch.sources.store import path_exists
 
 KAFKA_FORMAT = "kafka"
 
@@ -73,16 +74,14 @@ LATEST_OFFSET = -1
 EARLIEST_OFFSET = -2
 
 
-def _start_filter(archive: DataFrame, topic: str, starting: str):
-    """Predicate that keeps messages at or after the starting position.
+def _start_offsets(archive: DataFrame, topic: str, starting: str) -> dict[int, int]:
+    """The first offset to read of each partition that doesn't start at its beginning.
 
     ``starting`` is ``earliest``, ``latest`` or Kafka's JSON form
     ``{"topic": {"0": 23, "1": -1}}`` where -2 means earliest and -1 latest
     for that partition. "Latest" starts after the last offset archived when
     the query starts; partitions that appear later start at their beginning.
     """
-    if starting == "earliest":
-        return None
     if starting == "latest":
         spec = None
     else:
@@ -101,8 +100,20 @@ def _start_filter(archive: DataFrame, topic: str, starting: str):
             start[p] = ends.get(p, -1) + 1
         elif o >= 0:
             start[p] = o
-    if not start:
-        return None
+    return start
+
+
+def _kept_start_offsets(archive: DataFrame, topic: str, starting: str, position: str) -> dict[int, int]:
+    """The start offsets stored at ``position``; worked out and stored there the first time."""
+    spark = archive.sparkSession
+    if not path_exists(spark, f"{position}/_SUCCESS"):
+        start = json.dumps(_start_offsets(archive, topic, starting))
+        spark.createDataFrame([(start,)], "start string").coalesce(1).write.mode("append").text(position)
+    return {int(p): o for p, o in json.loads(spark.read.text(position).first()[0]).items()}
+
+
+def _at_or_after(start: dict[int, int]):
+    """Predicate that keeps messages from the start offsets on."""
     pairs = []
     for p, o in sorted(start.items()):
         pairs += [F.lit(p), F.lit(o)]
@@ -112,14 +123,17 @@ def _start_filter(archive: DataFrame, topic: str, starting: str):
 
 def archive_stream(spark: SparkSession, path: str, topic: str = TRAFFIC_TOPIC,
                    starting: str = "earliest", max_files_per_trigger: int | None = None,
-                   fail_on_data_loss: bool = False) -> DataFrame:
+                   fail_on_data_loss: bool = False, position: str | None = None) -> DataFrame:
     """Replay archived deliveries (Parquet in the Kafka layout) as a stream.
 
     ``path`` is a folder or a glob. New files that land there are picked up as
     they arrive; ``max_files_per_trigger`` bounds a micro-batch. ``starting``
     works as for Kafka: ``earliest`` reads everything, ``latest`` skips what is
     archived when the query starts, and a JSON offsets object sets per-partition
-    start offsets. As with Kafka's ``failOnDataLoss``, archive files removed
+    start offsets. A query that starts at ``latest`` and may be restarted needs a
+    ``position``, a folder beside its checkpoint: the first start is stored there and
+    holds from then on, so what arrives while the query is stopped is read too.
+    As with Kafka's ``failOnDataLoss``, archive files removed
     before they are read are skipped unless ``fail_on_data_loss``.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA).option(
@@ -129,7 +143,8 @@ def archive_stream(spark: SparkSession, path: str, topic: str = TRAFFIC_TOPIC,
     stream = reader.parquet(path)
     if starting != "earliest":
         batch = spark.read.schema(TOPIC_SCHEMA).parquet(path)
-        cond = _start_filter(batch, topic, starting)
-        if cond is not None:
-            stream = stream.where(cond)
+        start = (_kept_start_offsets(batch, topic, starting, position) if position
+                 else _start_offsets(batch, topic, starting))
+        if start:
+            stream = stream.where(_at_or_after(start))
     return stream

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from connwatch.sources.store import remove_folder
+
 CONSOLE = "console"
 
 # Partition column of date-partitioned tables: the processing date of the row.
@@ -48,16 +50,23 @@ def start_console_sink(df: DataFrame, checkpoint: str, mode: str = "append",
 
 
 def start_result_log(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, keep: int = 10) -> StreamingQuery:
     """Keep a small complete-mode result (such as a one-row aggregate) as a log table.
 
-    After every micro-batch the whole result is appended to ``path`` with the
-    batch id; the latest batch holds the current result. A batch re-run after
+    After every micro-batch the whole result goes into a folder of ``path`` named
+    for the batch id; the latest batch holds the current result. Of the folders that
+    this query has written since it started, the last ``keep`` stay. A batch re-run after
     a failure writes the same values under the same id, so readers that take
     the highest id see a consistent answer.
     """
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+        folder = f"{path}/batch_id={batch_id}"
+        batch.write.mode("append").parquet(folder)
+        written.append(folder)
+        if len(written) > keep:
+            remove_folder(batch.sparkSession, written.pop(0))
 
     writer = df.writeStream.outputMode("complete").foreachBatch(write).option(
         "checkpointLocation", checkpoint)

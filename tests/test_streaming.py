@@ -128,8 +128,8 @@ def test_latest_start_skips_the_backlog(spark, archive):
     stream = archive_stream(spark, archive, starting="latest")
     batch = spark.read.schema(TOPIC_SCHEMA).parquet(archive)
     # Applying the same start filter to the archive keeps nothing already archived.
-    from connwatch.sources.topic import _start_filter
-    cond = _start_filter(batch, "network_traffic", "latest")
+    from connwatch.sources.topic import _at_or_after, _start_offsets
+    cond = _at_or_after(_start_offsets(batch, "network_traffic", "latest"))
     assert batch.where(F.col("topic") == "network_traffic").where(cond).count() == 0
     assert stream.isStreaming
 
@@ -213,12 +213,12 @@ def test_date_partitioned_tables_read_the_same_and_prune(spark, archive, model,
 
 
 def test_starting_offsets_per_partition(spark, archive):
-    from connwatch.sources.topic import _start_filter
+    from connwatch.sources.topic import _at_or_after, _start_offsets
 
     batch = spark.read.schema(TOPIC_SCHEMA).parquet(archive).where(F.col("topic") == "network_traffic")
     ends = {r.partition: r.o for r in batch.groupBy("partition").agg(F.max("offset").alias("o")).collect()}
     spec = json.dumps({"network_traffic": {"0": 5, "1": -1, "2": -2}})
-    kept = batch.where(_start_filter(batch, "network_traffic", spec))
+    kept = batch.where(_at_or_after(_start_offsets(batch, "network_traffic", spec)))
     per = {r.partition: (r.n, r.lo) for r in kept.groupBy("partition").agg(
         F.count("*").alias("n"), F.min("offset").alias("lo")).collect()}
     assert per[0][1] == 5
@@ -296,3 +296,42 @@ def test_running_accuracy_continues_after_a_restart(spark, archive, model, scrat
     stored = read_table(spark, layout.predictions, PREDICTION_SCHEMA)
     assert partial is not None
     assert final == pytest.approx(reports.accuracy(stored).first().live_accuracy, abs=1e-12)
+
+
+def test_messages_that_arrive_while_stopped_are_read_after_a_latest_start(spark, scratch):
+    from connwatch.schemas import TOPIC_SCHEMA
+    from connwatch.sources.topic import archive_stream
+    from connwatch.streaming.restart import drain
+    from connwatch.streaming.sinks import start_table_sink
+
+    def arrive(*offsets):
+        rows = [("network_traffic", 0, o, None, None, None, 0) for o in offsets]
+        spark.createDataFrame(rows, TOPIC_SCHEMA).write.mode("append").parquet(f"{scratch}/topic")
+
+    def run():
+        stream = archive_stream(spark, f"{scratch}/topic", starting="latest", position=f"{scratch}/start")
+        drain(start_table_sink(stream.select("offset"), f"{scratch}/out", f"{scratch}/checkpoint",
+                               {"availableNow": True}))
+
+    arrive(0, 1)
+    run()
+    arrive(2, 3)
+    run()
+    arrive(4)
+    run()
+    assert sorted(r.offset for r in spark.read.parquet(f"{scratch}/out").collect()) == [2, 3, 4]
+
+
+def test_result_log_stays_small(spark, scratch):
+    import os
+
+    from connwatch.streaming.restart import drain
+    from connwatch.streaming.sinks import read_latest, start_result_log
+
+    for i in range(6):
+        spark.range(i, i + 1).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    total = stream.groupBy().count()
+    drain(start_result_log(total, f"{scratch}/log", f"{scratch}/checkpoint", {"availableNow": True}, keep=2))
+    assert len([x for x in os.listdir(f"{scratch}/log") if x.startswith("batch_id=")]) == 2
+    assert read_latest(spark, f"{scratch}/log", total.schema).first()[0] == 6
