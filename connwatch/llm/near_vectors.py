@@ -4,7 +4,7 @@ Every tree splits the vectors again and again by a random direction, at the
 emptiest place near the middle, so that a dense group tends to stay together.
 Vectors close to a split go to both sides.  Vectors are compared in double
 precision within their leaves, over all trees; a link found in several leaves
-counts in the first one only.
+counts in the first one only.  Equal vectors are placed and compared as one.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from connwatch.llm.components import components
 
 #: Vectors on which the trees are fitted, and the fewest of them that are split again.
 SAMPLE, FEWEST = 20_000, 24
-PLACED = "tile string, side int, leaf long, vec_id long, vector binary, leaves array<long>"
+PLACED = "tile string, side int, leaf long, vec_id long, copies long, vector binary, leaves array<long>"
 
 
 @dataclass
@@ -71,9 +71,11 @@ def compare(tile: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links within a tile of a leaf: how many each vector has that count here, and whom it reaches.
 
     A tile holds one part of a leaf, or two, of which only pairs across count.
+    A link to a vector counts once for each of its ``copies``.
     """
     tile = tile.sort_values("vec_id", ignore_index=True)
     ids, side, leaf = tile["vec_id"].to_numpy(), tile["side"].to_numpy(), tile["leaf"].iloc[0]
+    copies = tile["copies"].to_numpy(np.float64)
     units = np.stack([np.frombuffer(x) for x in tile["vector"]])
     patterns, pattern = np.unique([",".join(map(str, x)) for x in tile["leaves"]], return_inverse=True)
     sets = [set(map(int, x.split(","))) for x in patterns]
@@ -87,7 +89,7 @@ def compare(tile: pd.DataFrame, least: float) -> pd.DataFrame:
             near &= side[rows, None] != side[None]
         near &= ids[rows, None] != ids[None]
         linked[rows] = near
-        count[rows] = (near & first[pattern[rows]][:, pattern]).sum(axis=1)
+        count[rows] = (near & first[pattern[rows]][:, pattern]) @ copies
     kept = linked.any(axis=1)
     linked, reached = linked[kept][:, kept], np.arange(kept.sum())
     while len(reached):
@@ -117,22 +119,27 @@ def group_vectors(
     sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if not sizes:
         return whole.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == sizes["size"])
+    usable = usable.where(F.size("vector") == sizes["size"]).withColumn("content", F.md5(F.col("vector").cast("string").cast("binary")))
+    classes = (
+        usable.groupBy("content")
+        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .checkpoint()
+    )
+    total = classes.count()
     unit = lambda x: x / np.linalg.norm(x / np.abs(x).max(axis=1, keepdims=True), axis=1, keepdims=True) / np.abs(x).max(axis=1, keepdims=True)
-    share = min(1.0, 0.9 * SAMPLE / sizes["count"])
-    drawn = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("vec_id").limit(SAMPLE)
+    share = min(1.0, 0.9 * SAMPLE / total)
+    drawn = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("id").limit(SAMPLE)
     sample = unit(np.array([r.vector for r in drawn.select("vector").collect()] or np.eye(1, sizes["size"])))
     rng, number = np.random.default_rng(seed), iter(range(1 << 40))
-    forest = [grow(sample, sizes["count"], leaf_rows, spill, rng, number, len(sample)) for _ in range(trees)]
+    forest = [grow(sample, total, leaf_rows, spill, rng, number, len(sample)) for _ in range(trees)]
     shared = spark.sparkContext.broadcast(forest)
-    total = sizes["count"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            ids = batch.column(0).to_numpy()
-            units = unit(batch.column(1).flatten().to_numpy().reshape(len(ids), -1))
+            ids, copies = (batch.column(i).to_numpy() for i in (0, 1))
+            units = unit(batch.column(2).flatten().to_numpy().reshape(len(ids), -1))
             found = [x for tree in shared.value for x in leaves_of(tree, units, np.arange(len(ids)), spill)]
             own: list[list[int]] = [[] for _ in ids]
             for leaf, rows in found:
@@ -147,19 +154,24 @@ def group_vectors(
                     for other in range(parts):
                         low, high = sorted((part, other))
                         side = int(low != high and part == high)
-                        made.append((f"{leaf.number}/{low}/{high}", side, leaf.number, int(ids[i]), packed[i], own[i]))
+                        made.append((f"{leaf.number}/{low}/{high}", side, leaf.number, int(ids[i]), int(copies[i]), packed[i], own[i]))
                 for at in range(0, len(made), 5000):
                     columns = zip(*made[at : at + 5000])
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     names = [f.name for f in T.StructType.fromDDL(PLACED)]
-    types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
-    placed = usable.mapInArrow(place, PLACED)
+    types = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    placed = classes.select("id", "copies", "vector").mapInArrow(place, PLACED)
     found = placed.groupBy("tile").applyInPandas(lambda x: compare(x, least), "a long, b long, links long").checkpoint()
-    links = found.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
-    groups = components(found).withColumnRenamed("node", "vec_id")
+    links = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+    groups = components(found).withColumnRenamed("node", "id")
+    joined = classes.select("content", "id", "copies").join(links, "id", "left").join(groups, "id", "left").select(
+        "content", F.coalesce("component", "id").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+    )
+    placed_in = usable.select("vec_id", "content").join(joined, "content").drop("content")
     own = F.coalesce("component", "vec_id")
-    return whole.select("vec_id").join(links, "vec_id", "left").join(groups, "vec_id", "left").select(
+    return whole.select("vec_id").join(placed_in, "vec_id", "left").select(
         "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
         own.alias("component_id"), (own == F.col("vec_id")).alias("kept"),
     )

@@ -25,6 +25,13 @@ def test_vector_links_against_all_pairs(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
 
 
+def test_copies_of_a_vector_count_as_links_but_are_compared_once(spark):
+    rows = [(i, [1.0, 0.0]) for i in range(10, 40)] + [(5, [0.95, 0.1]), (6, [0.95, 0.1]), (7, [0.0, 1.0])]
+    found = near_vectors.group_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), leaf_rows=10)
+    links = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found.collect()}
+    assert links == {i: (31, 5, i == 5) for i, _ in rows if i != 7} | {7: (0, 7, True)}
+
+
 def test_audit_finds_just_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, None, "é" * i) for i in range(200)], "page_id long, url string, html string")
     archive = fixity.archive_pages(pages, pages_per_archive=30).cache()
