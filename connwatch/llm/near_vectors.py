@@ -79,7 +79,8 @@ def compare(tile: pd.DataFrame, least: float) -> pd.DataFrame:
     units = np.stack([np.frombuffer(x) for x in tile["vector"]])
     patterns, pattern = np.unique([",".join(map(str, x)) for x in tile["leaves"]], return_inverse=True)
     sets = [set(map(int, x.split(","))) for x in patterns]
-    first = np.array([[min(a & b) == leaf for b in sets] for a in sets])
+    # Which leaf two vectors meet in first is worked out only where such vectors are near.
+    asked, first = (np.zeros((len(sets), len(sets)), bool) for _ in range(2))
     linked = np.zeros((len(ids), len(ids)), bool)
     count = np.zeros(len(ids), np.int64)
     for at in range(0, len(ids), 256):
@@ -89,7 +90,14 @@ def compare(tile: pd.DataFrame, least: float) -> pd.DataFrame:
             near &= side[rows, None] != side[None]
         near &= ids[rows, None] != ids[None]
         linked[rows] = near
-        count[rows] = (near & first[pattern[rows]][:, pattern]) @ copies
+        one, other = np.nonzero(near)
+        pair = pattern[one + at], pattern[other]
+        met = np.zeros_like(asked)
+        met[pair] = True
+        for a, b in np.argwhere(met & ~asked):
+            first[a, b] = min(sets[a] & sets[b]) == leaf
+        asked |= met
+        count[rows] = np.bincount(one, copies[other] * first[pair], len(near))
     kept = linked.any(axis=1)
     linked, reached = linked[kept][:, kept], np.arange(kept.sum())
     while len(reached):
