@@ -56,8 +56,13 @@ def residue(key: str, modulus: int):
 def bounded_sample(rows: DataFrame, key: str, by: str, most: int) -> DataFrame:
     """At most ``most`` rows for each value of ``by``: those whose ``key`` hashes lowest.
 
-    Every task passes on no more than that for each value, so that a value with
-    most of the rows costs no more than the others.
+    Only rows whose hash lies in a share of the range that holds about twice as
+    many are ranked, so that a value with most of the rows costs no more than
+    the others.  ``by`` has as few values as a model has classes, so their
+    counts go to every task.
     """
+    sizes = rows.groupBy(by).agg(F.count("*").alias("_size"))
+    place = F.xxhash64(key) / F.lit(2.0**64) + 0.5
+    low = rows.join(F.broadcast(sizes), by).where(place * F.col("_size") <= 2 * most).drop("_size")
     order = Window.partitionBy(by).orderBy(F.xxhash64(key), key)
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
+    return low.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most).drop("_rank")
