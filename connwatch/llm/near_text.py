@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,6 +29,10 @@ PLACES = 251
 ROWS, BANDS = 6, 41
 #: Documents signed at a time, and words that a task remembers.
 BATCH, REMEMBERED = 64, 1 << 18
+#: Texts on each side of a tile; one of ``LONG`` shingles more counts as one text more.
+TILE, LONG = 500, 2000
+#: Links that are followed on the driver; more are followed in Spark.
+FEW = 10_000
 
 SIGNED = "doc_id long, n_shingles long, content binary, sketch binary, bands array<long>"
 
@@ -126,7 +131,14 @@ def similar(ours: str | None, theirs: str | None, words: int, percent: int) -> b
     return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def candidates(classes: DataFrame, least: float) -> DataFrame:
+def crowded_buckets(classes: DataFrame) -> DataFrame:
+    """``id``, ``weight``, ``key`` and ``size`` for every bucket of more than one text."""
+    weight = (1 + F.col("n_shingles") / LONG).alias("weight")
+    banded = classes.select("id", weight, F.explode("bands").alias("key"))
+    return banded.join(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
+
+
+def candidates(crowded: DataFrame, classes: DataFrame, least: float) -> DataFrame:
     """Pairs ``a``, ``b`` of texts that may be similar: each text with the hubs of its buckets.
 
     A bucket's hub is its member with the most company over all bands, which is
@@ -134,9 +146,6 @@ def candidates(classes: DataFrame, least: float) -> DataFrame:
     near copies gives about n pairs, not n squared.  A pair stays if its
     signatures agree in the share ``least`` of their places.
     """
-    banded = classes.select("id", F.explode("bands").alias("key"))
-    sizes = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = banded.join(sizes, "key").checkpoint()
     company = crowded.groupBy("id").agg(F.sum("size").alias("company"))
     most = F.max(F.struct("company", (-F.col("id")).alias("minus"))).alias("most")
     hubs = crowded.join(company, "id").groupBy("key").agg(most).select("key", (-F.col("most.minus")).alias("hub"))
@@ -153,6 +162,116 @@ def candidates(classes: DataFrame, least: float) -> DataFrame:
     return map_rows(both, lambda: agree, "a long, b long, agreement double").where(F.col("agreement") >= least)
 
 
+def tiles(crowded: DataFrame, grouped: DataFrame) -> DataFrame:
+    """The members of every bucket that spans several groups, dealt to tiles of bounded size.
+
+    The largest group of a bucket is its home.  Every pair of members of
+    different groups has one outside the home, so those outside ask all members:
+    each tile (``key``, ``i``, ``j``) has one part of those that ask and one
+    part of all.
+    """
+    members = crowded.join(grouped.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", "weight", F.coalesce("component", "id").alias("component")
+    )
+    spanning = (
+        members.groupBy("key", "component").agg(F.sum("weight").alias("weight"))
+        .groupBy("key").agg(F.count("*").alias("groups"), F.sum("weight").alias("total"), F.max(F.struct("weight", "component")).alias("home"))
+        .where("groups > 1")
+        .select(
+            "key", F.col("home.component").alias("home"), F.ceil(F.col("total") / TILE).alias("parts"),
+            F.ceil((F.col("total") - F.col("home.weight")) / TILE).alias("asking"),
+        )
+    )
+    dealt = F.expr("""inline(concat(
+        transform(sequence(0L, asking - 1), i -> struct(false as asks, i as i, pmod(xxhash64(id), parts) as j)),
+        if(component = home, array(), transform(sequence(0L, parts - 1), j -> struct(true as asks, pmod(xxhash64(id), asking) as i, j as j)))
+    ))""")
+    return members.join(spanning, "key").select("key", "id", "component", dealt)
+
+
+def may_be_linked(tile: pa.Table, least: float) -> pa.Table:
+    """The rows of a tile whose signature agrees with one of another group on the other side.
+
+    A pair counts only in the first bucket that it shares.  ``bands`` are the
+    buckets' keys modulo 2^31.
+    """
+    asks, component = tile["asks"].to_numpy(), tile["component"].to_numpy()
+    sketches = np.frombuffer(b"".join(tile["sketch"].to_pylist()), np.uint8).reshape(-1, PLACES)
+    bands = pc.list_flatten(tile["bands"]).to_numpy().reshape(-1, BANDS)
+    bucket = tile["key"][0].as_py() % (1 << 31)
+    asked = np.flatnonzero(~asks)
+    found = np.zeros(len(asks), bool)
+    for i in np.flatnonzero(asks):
+        others = asked[component[asked] != component[i]]
+        near = others[np.mean(sketches[others] == sketches[i], axis=1) >= least]
+        near = near[bands[near, (bands[near] == bands[i]).argmax(axis=1)] == bucket]
+        found[near] = True
+        found[i] = len(near) > 0
+    return tile.filter(pa.array(found)).drop_columns(["sketch", "bands"])
+
+
+def links_across(tile: pa.Table, words: int, percent: int) -> pa.Table:
+    """The pairs of groups that similar texts of a tile link."""
+    asks, component = tile["asks"].to_numpy(), tile["component"].to_numpy()
+    sets = [shingles(x, words) for x in tile["text"].to_pylist()]
+    size = np.array([len(x) for x in sets])
+    known, code = np.unique(np.concatenate(sets), return_inverse=True)
+    end = np.cumsum(size)
+    links = set()
+    for i in np.flatnonzero(asks):
+        own = np.zeros(len(known), np.int64)
+        own[code[end[i] - size[i] : end[i]]] = 1
+        upto = np.concatenate([[0], np.cumsum(own[code])])
+        both = upto[end] - upto[end - size]
+        linked = ~asks & (component != component[i]) & (both > 0) & (100 * both >= percent * (size + size[i] - both))
+        links |= {(int(component[i]), int(x)) for x in component[linked]}
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def few_or_many_components(links: DataFrame) -> DataFrame:
+    """As ``components``, without its joins if there are only a few links."""
+    links = links.checkpoint()
+    few = links.take(FEW + 1)
+    if len(few) > FEW:
+        return components(links)
+    lower: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (up := lower.setdefault(node, node)) != node:
+            lower[node] = node = lower[up]
+        return node
+
+    for a, b in few:
+        low, high = sorted((root(a), root(b)))
+        lower[high] = low
+    found = [(node, root(node)) for node in list(lower)]
+    return F.broadcast(links.sparkSession.createDataFrame(found, "node long, component long"))
+
+
+def joined_groups(
+    crowded: DataFrame, classes: DataFrame, grouped: DataFrame, texts: DataFrame, words: int, percent: int, least: float
+) -> DataFrame:
+    """``node`` and ``component`` for groups that further links join: all pairs across groups are compared.
+
+    Only texts whose signatures agree with one of another group are read again.
+    """
+    place = ["key", "i", "j"]
+    bands = F.expr("transform(bands, x -> cast(x % 2147483648 as int))").alias("bands")
+    near = (
+        tiles(crowded, grouped).join(classes.select("id", "sketch", bands), "id")
+        .select(*place, "id", "component", "asks", "sketch", "bands").groupBy(*place)
+        .applyInArrow(lambda x: may_be_linked(x, least), "key long, i long, j long, id long, component long, asks boolean")
+        .checkpoint()
+    )
+    needed = texts.join(near.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").distinct()
+    compared = (
+        near.join(needed.withColumnRenamed("doc_id", "id"), "id").select(*place, "component", "asks", "text")
+        .groupBy(*place).applyInArrow(lambda x: links_across(x, words, percent), "a long, b long")
+    )
+    return few_or_many_components(compared)
+
+
 def group_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate group of every document, by shingles of ``words`` words.
 
@@ -166,10 +285,11 @@ def group_documents(documents: DataFrame, words: int = 5, percent: int = 80) ->
     signed = sign(documents, words).checkpoint()
     classes = (
         signed.where("n_shingles > 0").groupBy("content")
-        .agg(F.min("doc_id").alias("id"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("id"), *(F.first(x).alias(x) for x in ("n_shingles", "sketch", "bands")))
         .checkpoint()
     )
-    pairs = candidates(classes, percent / 100 - 0.1)
+    crowded, least = crowded_buckets(classes).checkpoint(), percent / 100 - 0.1
+    pairs = candidates(crowded, classes, least)
     texts = documents.select("doc_id", "text")
     compared = map_rows(
         pairs.select("a", "b").join(texts.toDF("a", "ours"), "a").join(texts.toDF("b", "theirs"), "b"),
@@ -177,8 +297,10 @@ def group_documents(documents: DataFrame, words: int = 5, percent: int = 80) ->
         "a long, b long, linked boolean",
     )
     grouped = components(compared.where("linked"))
+    joined = joined_groups(crowded, classes, grouped, texts, words, percent, least).toDF("group", "joined")
     found = classes.select("content", "id").join(grouped.withColumnRenamed("node", "id"), "id", "left")
-    found = found.select("content", F.coalesce("component", "id").alias("component"))
+    found = found.select("content", F.coalesce("component", "id").alias("group")).join(joined, "group", "left")
+    found = found.select("content", F.coalesce("joined", "group").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return signed.select("doc_id", "n_shingles", "content").join(found, "content", "left").select(
         "doc_id", "n_shingles", own.alias("component_id"), (own == F.col("doc_id")).alias("kept")
