@@ -188,18 +188,18 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
 def tokenize_documents(documents: DataFrame, model: str) -> DataFrame:
     """The token ids of every whole text, and whether they decode to exactly that text.
 
-    See ``encode_documents``; ``source`` is kept beside ``doc_id``.
+    See ``encode_documents``; ``source`` and ``position`` are kept beside ``doc_id``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def start():
         words = vocabulary(shared.value)
 
-        def row(doc_id, source, text):
+        def row(doc_id, source, position, text):
             ids = np.frombuffer(words.encode(text or ""), "<i4")
-            return doc_id, source, len(ids), ids, "".join(words.decode(ids)) == (text or "")
+            return doc_id, source, position, len(ids), ids, "".join(words.decode(ids)) == (text or "")
 
         return row
 
-    schema = "doc_id long, source string, n_tokens long, tokens array<int>, exact boolean"
-    return map_rows(documents.select("doc_id", "source", "text"), start, schema)
+    schema = "doc_id long, source string, position long, n_tokens long, tokens array<int>, exact boolean"
+    return map_rows(documents.select("doc_id", "source", "position", "text"), start, schema)

@@ -29,13 +29,16 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in the order of a mix of their sources to target weights."""
+    """Put the documents in the order of a mix of their sources to target weights.
+
+    ``position`` stays, as files may be read back in another order.
+    """
     mixed = mixing.mix(docs, jobs.MIX)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").drop("position")
+    return mixed.repartitionByRange("position").sortWithinPartitions("position")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every text into tokens, and check that they decode to it."""
+    """Turn every text into tokens, and check that they decode to it; ``position`` is the order of the mix."""
     return bpe.tokenize_documents(docs, jobs.tokenizer())
 
 
