@@ -6,8 +6,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from connwatch.llm import bpe, html_text, language, mixing, near_text, near_vectors, quality, toxicity
+from connwatch.llm import bpe, html_text, language, mixing, near_text, near_vectors, packing, quality, toxicity
 
 #: Target weights of a mix: the first sources count more, all others once.
 MIX = {"src0": 6, "src1": 3, "src2": 2}
@@ -60,3 +61,9 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in a mix of the sources to target weights."""
     return mixing.mix(table(spark, folder, "documents").select("doc_id", "source"), MIX)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document's tokens in training sequences, with a checksum of each piece."""
+    pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer())
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from connwatch.workspace import new_root
+
 #: The columns of a table of documents, and their types.
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -27,6 +29,13 @@ def schema_of(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as read back from a new table in the shared folder, where no lost executor can take them."""
+    path = new_root(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def map_rows(rows: DataFrame, start: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
     """One output row for each row, made by a Python function of the row's values.
 
