@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from connwatch.llm import bpe, html_text, language, mixing, near_text, near_vectors, packing, quality, toxicity
+from connwatch.llm import (
+    bpe,
+    divergence,
+    html_text,
+    language,
+    mixing,
+    near_text,
+    near_vectors,
+    packing,
+    quality,
+    toxicity,
+)
 
 #: Target weights of a mix: the first sources count more, all others once.
 MIX = {"src0": 6, "src1": 3, "src2": 2}
@@ -67,3 +78,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document's tokens in training sequences, with a checksum of each piece."""
     pieces = packing.token_pieces(table(spark, folder, "documents"), tokenizer())
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def diverging_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ from each other, and by which terms."""
+    return divergence.audit_sources(table(spark, folder, "documents"))
