@@ -30,12 +30,16 @@ def encode_record_json(record_columns: list[str], integer_columns: list[str]) ->
     return F.encode(F.to_json(F.struct(*fields)), "UTF-8")
 
 
+# Key of the object that closes a parsed payload; see ``decode_traffic_fields``.
+_SEAL = "_seal"
+
+
 def _wire_schema() -> T.StructType:
-    """The decode schema, with text fields read as variants so their JSON type is known."""
+    """The decode schema, with text fields read as variants so their JSON type is known, and the seal."""
     return T.StructType([
-        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType,
-                      True)
-        for f in DECODED_SCHEMA.fields
+        *(T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
+          for f in DECODED_SCHEMA.fields),
+        T.StructField(_SEAL, T.LongType(), True),
     ])
 
 
@@ -52,8 +56,9 @@ def decode_traffic_fields(json_text: Column) -> Column:
 
     The text must be one JSON object; anything else (invalid, truncated, an
     array, a bare value, several objects, text after the object) yields all-null
-    fields: the text is parsed as the only item of an array. Names match exactly and
-    unknown keys are ignored. The integer fields take JSON integers within the
+    fields: the text is parsed as the first of two items of an array, and the second
+    holds the text's own hash as a seal, so that no text can end the array early and
+    go unnoticed. Names match exactly and unknown keys are ignored. The integer fields take JSON integers within the
     32-bit range only: quoted numbers, fractions, exponents and larger values
     become null. ``protocol_type`` is still a variant here; pass it through
     :func:`json_scalar_text` to get its text.
@@ -63,9 +68,13 @@ def decode_traffic_fields(json_text: Column) -> Column:
     parse of its own, which would parse every payload once per field.
     """
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    objects = F.from_json(
-        F.concat(F.lit("["), json_text, F.lit("]")), T.ArrayType(_wire_schema()), strict)
-    return F.get(F.filter(F.array(objects), lambda found: F.size(found) == 1), 0)[0]
+    seal = F.xxhash64(json_text)
+    sealed = F.concat(F.lit("["), json_text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(sealed, T.ArrayType(_wire_schema()), strict)
+    whole = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & (found[1][_SEAL] == seal))
+    fields = F.transform(whole, lambda found: F.when(
+        found[0].isNotNull(), F.struct(*(found[0][f.name].alias(f.name) for f in DECODED_SCHEMA.fields))))
+    return F.get(fields, 0)
 
 
 def json_scalar_text(v: Column) -> Column:

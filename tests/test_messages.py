@@ -120,6 +120,11 @@ def test_replay_then_decode_round_trip(spark, records):
     '{"duration": 1, "src_bytes": 2, "dst_bytes": 3} tail',
     '{"duration": 1, "src_bytes": 2, "dst_bytes": 3}{"duration": 1, "src_bytes": 2, "dst_bytes": 3}',
     '{"duration": 1, "src_bytes": 2, "dst_bytes": 3},{"duration": 1, "src_bytes": 2, "dst_bytes": 3}',
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3}] tail',
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3}]',
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3}],[{"duration": 1',
+    '{"duration": 1, "src_bytes": 2, "dst_bytes": 3},{"_seal": 1}] tail',
+    "null", "",
 ])
 def test_text_that_is_not_one_json_object_is_dropped(spark, payload):
     """Payloads made up for the test: each is broken JSON around usable fields."""
