@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+ROWS_PER_PART = 1_000_000
+
+
+def fit_parts(rows: int) -> int:
+    """How many parts to fit a model in: 16, and more as the rows grow, whatever the cluster."""
+    return max(16, -(-rows // ROWS_PER_PART))
+
+
 def in_fixed_parts(rows: DataFrame, parts: int) -> DataFrame:
     """Rows dealt by ``line_id`` into so many ordered parts, whatever their splits were.
 

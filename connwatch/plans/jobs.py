@@ -18,7 +18,7 @@ from connwatch.operators.model import (
     save_model,
     score,
 )
-from connwatch.operators.partitioning import in_fixed_parts
+from connwatch.operators.partitioning import fit_parts, in_fixed_parts
 from connwatch.schemas import (
     FEATURES,
     LINE_SCHEMA,
@@ -27,7 +27,7 @@ from connwatch.schemas import (
     PREDICTION_SCHEMA,
     TOPIC_SCHEMA,
 )
-from connwatch.sources.store import is_file
+from connwatch.sources.store import fingerprint, is_file
 from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
 from connwatch.streaming.replay import start_replay
@@ -166,27 +166,33 @@ def _session_key(spark: SparkSession, folder: str, seed: int) -> tuple:
 
 
 def trained_model(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED):
-    """Train once per session and training table; later calls load the saved model.
+    """The location and the training summary of the session's latest model for a training table.
 
-    Returns the model location and its training summary.
+    Trains one if there is none yet, or if the table's files have changed since.
     """
-    key = _session_key(spark, folder, seed)
+    key, files_now = _session_key(spark, folder, seed), fingerprint(spark, table_path(folder, TRAIN_LINES))
     with _cache_lock:
-        if key not in _models:
-            layout = Layout(new_root(spark, "model"))
-            result = train_detector(_lines(spark, folder, TRAIN_LINES), layout.model,
-                                    ForestParams(seed=seed))
-            _models[key] = (layout.model, result.summary)
-        return _models[key]
+        if key not in _models or _models[key][0] != files_now:
+            _models[key] = (files_now, *_trained(spark, folder, seed))
+        return _models[key][1:]
+
+
+def _trained(spark: SparkSession, folder: str, seed: int) -> tuple[str, dict]:
+    """Train and save a new model; its location and summary."""
+    layout = Layout(new_root(spark, "model"))
+    return layout.model, train_detector(
+        _lines(spark, folder, TRAIN_LINES), layout.model, ForestParams(seed=seed)).summary
 
 
 def train_detector_job(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Fit the 10-tree forest on all usable training rows, save it, and summarise it."""
-    layout = Layout(new_root(spark, "train"))
-    summary = train_detector(_lines(spark, folder, TRAIN_LINES), layout.model,
-                             ForestParams(seed=seed)).summary
+    """Fit the 10-tree forest on all usable training rows, save it, and summarise it.
+
+    From then on the session's other jobs on this folder score with the new model.
+    """
+    files_now = fingerprint(spark, table_path(folder, TRAIN_LINES))
+    path, summary = _trained(spark, folder, seed)
     with _cache_lock:
-        _models.setdefault(_session_key(spark, folder, seed), (layout.model, summary))
+        _models[_session_key(spark, folder, seed)] = (files_now, path, summary)
     return _summary_frame(spark, summary)
 
 
@@ -231,7 +237,7 @@ def full_record_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Train on all 41 measurements, save that model beside the current one, and compare both on the captures."""
     path, summary = trained_model(spark, folder)
     parsed = training_csv_scan(spark, folder).dropna(subset=FEATURES)
-    rows = in_fixed_parts(parsed.select("line_id", *MEASUREMENTS, "label"), 16)
+    rows = in_fixed_parts(parsed.select("line_id", *MEASUREMENTS, "label"), fit_parts(summary["training_rows"]))
     full_path = f"{path}-all-measurements"
     save_model(build_full_pipeline().fit(rows), full_path)
     captures = typed_captures(spark, folder)

@@ -66,6 +66,12 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listed
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Changes when a file under ``path`` is added, removed or rewritten; reads the listing, not the files."""
+    return tuple(list_files(spark, literal_path(path)).agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modified"))).first())
+
+
 def first_files_under(spark: SparkSession, path: str, suffix: str, n: int) -> list[str]:
     """The ``n`` smallest file paths under ``path`` whose name ends in ``suffix``.
 

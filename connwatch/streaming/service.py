@@ -20,7 +20,7 @@ from connwatch.operators.model import (
     save_model,
     score,
 )
-from connwatch.operators.partitioning import in_fixed_parts
+from connwatch.operators.partitioning import fit_parts, in_fixed_parts
 from connwatch.operators.reports import accuracy_counts
 from connwatch.operators.training import class_counts, parse_training_lines, training_rows
 from connwatch.schemas import FEATURES, PREDICTION_SCHEMA, TRAFFIC_TOPIC, TRAINING_COLUMNS
@@ -45,19 +45,19 @@ class TrainingResult:
 
 
 def train_detector(lines: DataFrame, model_path: str | None = None,
-                   params: ForestParams = ForestParams(), fit_parts: int = 16) -> TrainingResult:
+                   params: ForestParams = ForestParams()) -> TrainingResult:
     """Parse training lines, check both classes occur, fit the forest and save it.
 
     The lines are parsed once into the feature columns and the label, kept in
     memory and on disk for the class check, the fit and the training accuracy.
     ``summary`` holds the tree count, rows used, attack rows, deepest tree and
     the share of training rows the model gets right. Lines with a ``line_id``
-    are dealt into ``fit_parts`` parts by it, which makes the model independent
-    of how the input was split; lines of plain text files have none and are
-    fitted in the splits they were read in.
+    are dealt by it into as many parts as their number asks for, which makes the
+    model independent of how the input was split; lines of plain text files have
+    none and are fitted in the splits they were read in.
     """
     parsed = parse_training_lines(lines).drop(*set(TRAINING_COLUMNS) - {*FEATURES})
-    parsed = in_fixed_parts(parsed, fit_parts).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = in_fixed_parts(parsed, fit_parts(lines.count())).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = class_counts(parsed).first()
         require_both_classes(counts)

@@ -142,3 +142,21 @@ def test_command_line_runs_a_job(data_root, tmp_path):
     assert out.returncode == 0, out.stderr[-2000:]
     header = [c.strip() for c in out.stdout.splitlines()[1].strip("|").split("|")]
     assert header == ["lines", "kept_rows", "short_lines", "null_feature_rows", "wide_feature_rows"]
+
+
+def test_verdicts_follow_the_latest_training(spark, small, scratch):
+    """The second training table is made up: it calls every second kind of traffic by the other class."""
+    for name in ("train_lines", "replay_lines"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    before = jobs.holdout_accuracy(spark, scratch).first()
+    assert jobs.trained_model(spark, scratch) == jobs.trained_model(spark, scratch)
+    swapped = spark.read.parquet(f"{small}/train_lines.parquet").selectExpr(
+        "line_id", "file_name", "line_no",
+        "case when line like '%,normal,%' then replace(line, ',normal,', ',smurf,')"
+        " else regexp_replace(line, ',[a-z_]+,([0-9]+)$', ',normal,$1') end as line")
+    swapped.write.mode("overwrite").parquet(f"{scratch}/train_lines.parquet")
+    after = jobs.holdout_accuracy(spark, scratch).first()
+    assert after.scored_rows == before.scored_rows and after.accuracy < 0.5 < before.accuracy
+    model, _ = jobs.trained_model(spark, scratch)
+    jobs.train_detector_job(spark, scratch)
+    assert jobs.trained_model(spark, scratch)[0] != model
