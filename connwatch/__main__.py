@@ -1,10 +1,13 @@
-"""Run one named job over a folder of input tables and print its result.
+"""Run the detection service, or one named job over a folder of input tables.
 
-    python -m connwatch holdout_accuracy /data/tables
-    python -m connwatch storage_diagnostics /data/tables --rows 5
+    python -m connwatch serve --training s3a://bucket/train/*.csv \\
+        --brokers kafka:9092 --root s3a://bucket/detector
+    python -m connwatch score-missed --archive /data/topic --root /data/detector
+    python -m connwatch holdout_accuracy /data/tables --rows 5
 
-Under ``spark-submit`` the session settings (master, memory, checkpoint
-folder, connectors) come from the submit command.
+``serve`` runs until it is stopped or a query fails. The same command starts it
+again where it stopped. Under ``spark-submit`` the session settings (master,
+memory, checkpoint folder, connectors) come from the submit command.
 """
 
 from __future__ import annotations
@@ -12,9 +15,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from connwatch.plans import jobs
+from connwatch.schemas import TRAFFIC_TOPIC
+from connwatch.sources.topic import archive_stream, kafka_stream
+from connwatch.streaming import service
+from connwatch.workspace import Layout
 
 
 def job_table() -> dict:
@@ -29,15 +36,66 @@ def job_table() -> dict:
     return table
 
 
-def main(argv: list[str] | None = None) -> None:
-    table = job_table()
+def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train, then score the topic until a query stops; see :func:`connwatch.streaming.service.serve`."""
+    layout = Layout(args.root)
+    if args.brokers:
+        messages = kafka_stream(spark, args.brokers, args.topic, args.starting)
+    else:
+        messages = archive_stream(spark, args.archive, args.topic, args.starting, position=layout.start)
+    # A broker never repeats an offset; an archive may hold a delivery twice.
+    return service.serve(spark, args.training, messages, layout, args.topic, args.until_consumed,
+                         dedupe=not args.brokers, trigger={"processingTime": args.every})
+
+
+def score_missed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score what the service skipped; see :func:`connwatch.streaming.service.score_missed`."""
+    return service.score_missed(spark, args.archive, Layout(args.root), args.topic, not args.service_runs)
+
+
+def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return job_table()[args.command](spark, args.folder)
+
+
+def arguments() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="connwatch", description=__doc__.split("\n")[0])
-    parser.add_argument("job", choices=sorted(table))
-    parser.add_argument("folder", help="folder holding the input tables")
-    parser.add_argument("--rows", type=int, default=20, help="rows to print")
-    args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"connwatch-{args.job}").getOrCreate()
-    table[args.job](spark, args.folder).show(args.rows, truncate=False)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def command(name: str, run) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=inspect.getdoc(run).split("\n")[0], description=inspect.getdoc(run))
+        added.add_argument("--rows", type=int, default=20, help="rows to print")
+        return added
+
+    live = command("serve", service.serve)
+    live.set_defaults(run=serve)
+    live.add_argument("--training", required=True, help="labelled CSV files without a header: a folder or a glob")
+    source = live.add_mutually_exclusive_group(required=True)
+    source.add_argument("--brokers", help="Kafka bootstrap servers")
+    source.add_argument("--archive", help="folder in which deliveries of the topic arrive as Parquet files")
+    live.add_argument("--starting", default="latest", help="latest, earliest or Kafka's JSON offsets; holds for the first start")
+    live.add_argument("--every", default="0 seconds", help="time between micro-batches; 0 for as soon as possible")
+    live.add_argument("--until-consumed", action="store_true", help="end once all that has arrived is scored")
+    missed = command("score-missed", service.score_missed)
+    missed.set_defaults(run=score_missed)
+    missed.add_argument("--archive", required=True, help="folder with the topic's deliveries as Parquet files")
+    missed.add_argument("--service-runs", action="store_true", help="leave quarantine, alerts and accuracy to the running service")
+    for added in (live, missed):
+        added.add_argument("--root", required=True, help="folder for the model, the tables and the checkpoints")
+        added.add_argument("--topic", default=TRAFFIC_TOPIC)
+    for name, job in sorted(job_table().items()):
+        added = command(name, job)
+        added.set_defaults(run=run_job)
+        added.add_argument("folder", help="folder holding the input tables")
+    return parser
+
+
+def main(argv: list[str] | None = None) -> DataFrame:
+    """Run a command, print its result and return it."""
+    args = arguments().parse_args(argv)
+    spark = SparkSession.builder.appName(f"connwatch-{args.command}").getOrCreate()
+    result = args.run(spark, args)
+    result.show(args.rows, truncate=False)
+    return result
 
 
 if __name__ == "__main__":

@@ -35,6 +35,7 @@ from connwatch.streaming.restart import drain, stop_after_commits
 from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
     DASHBOARD_SCHEMA,
+    read_predictions,
     start_dashboard,
     start_quarantine,
     start_scoring,
@@ -273,7 +274,7 @@ def service_layout(spark: SparkSession, folder: str) -> Layout:
 
 
 def _predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return read_sink_table(spark, service_layout(spark, folder).predictions, PREDICTION_SCHEMA)
+    return read_predictions(spark, service_layout(spark, folder))
 
 
 def score_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +315,9 @@ def incident_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Whether quarantine holds exactly the predicted attacks, as counts of unmatched rows."""
-    return reports.reconcile(_predictions(spark, folder), quarantine_stream(spark, folder))
+    layout = service_layout(spark, folder)
+    return reports.reconcile(
+        read_predictions(spark, layout), read_sink_table(spark, layout.quarantine, PREDICTION_SCHEMA))
 
 
 def prediction_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -392,7 +395,7 @@ def restart_scoring(spark: SparkSession, messages: DataFrame, model: PipelineMod
     stop_after_commits(quarantine, 1)
     drain(start_scoring(messages, model, layout, DRAIN))
     drain(start_quarantine(spark, layout, DRAIN))
-    predictions = read_sink_table(spark, layout.predictions, PREDICTION_SCHEMA)
+    predictions = read_predictions(spark, layout)
     quarantined = read_sink_table(spark, layout.quarantine, PREDICTION_SCHEMA)
     return predictions.agg(
         F.count(F.lit(1)).alias("prediction_rows"),

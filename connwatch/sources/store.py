@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, and those above it, unless it exists."""
+    hpath, fs = _filesystem(spark, path)
+    fs.mkdirs(hpath)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder and all it holds; only for folders that the caller has made itself."""
     hpath, fs = _filesystem(spark, path)

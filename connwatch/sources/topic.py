@@ -109,6 +109,10 @@ def _kept_start_offsets(archive: DataFrame, topic: str, starting: str, position:
     if not path_exists(spark, f"{position}/_SUCCESS"):
         start = json.dumps(_start_offsets(archive, topic, starting))
         spark.createDataFrame([(start,)], "start string").coalesce(1).write.mode("append").text(position)
+    return _stored_start(spark, position)
+
+
+def _stored_start(spark: SparkSession, position: str) -> dict[int, int]:
     return {int(p): o for p, o in json.loads(spark.read.text(position).first()[0]).items()}
 
 
@@ -117,10 +121,31 @@ def _at_or_after(start: dict[int, int]):
     pairs = []
     for p, o in sorted(start.items()):
         pairs += [F.lit(p), F.lit(o)]
-    first = F.element_at(F.create_map(*pairs), F.col("partition"))
+    first = F.try_element_at(F.create_map(*pairs), F.col("partition")) if pairs else F.lit(None)
     return F.col("offset") >= F.coalesce(first, F.lit(0))
 
 
+def _archive(spark: SparkSession, path: str, max_files_per_trigger: int | None, fail_on_data_loss: bool) -> DataFrame:
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option(
+        "ignoreMissingFiles", str(not fail_on_data_loss).lower())
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)
+
+
+def skipped_stream(spark: SparkSession, path: str, position: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The archived messages that an :func:`archive_stream` with this ``position`` skips.
+
+    Both together read every message once. Nothing was skipped if the first
+    start found no messages; without a stored start this raises ``ValueError``.
+    """
+    if not path_exists(spark, f"{position}/_SUCCESS"):
+        raise ValueError(f"no start position is stored at {position}")
+    read = _at_or_after(_stored_start(spark, position))
+    return _archive(spark, path, max_files_per_trigger, False).where(~read)
+
+
 def archive_stream(spark: SparkSession, path: str, topic: str = TRAFFIC_TOPIC,
                    starting: str = "earliest", max_files_per_trigger: int | None = None,
                    fail_on_data_loss: bool = False, position: str | None = None) -> DataFrame:
@@ -136,11 +161,7 @@ def archive_stream(spark: SparkSession, path: str, topic: str = TRAFFIC_TOPIC,
     As with Kafka's ``failOnDataLoss``, archive files removed
     before they are read are skipped unless ``fail_on_data_loss``.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option(
-        "ignoreMissingFiles", str(not fail_on_data_loss).lower())
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    stream = reader.parquet(path)
+    stream = _archive(spark, path, max_files_per_trigger, fail_on_data_loss)
     if starting != "earliest":
         batch = spark.read.schema(TOPIC_SCHEMA).parquet(path)
         start = (_kept_start_offsets(batch, topic, starting, position) if position

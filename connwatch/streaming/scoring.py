@@ -17,9 +17,11 @@ from connwatch.operators.decode import decoded_traffic
 from connwatch.operators.model import score
 from connwatch.operators.reports import accuracy, attacks, traffic_counters, with_status
 from connwatch.schemas import PREDICTION_COLUMNS, PREDICTION_SCHEMA, TRAFFIC_TOPIC
+from connwatch.sources.store import make_folder, path_exists
 from connwatch.streaming.sinks import (
     CONSOLE,
     DATE_COLUMN,
+    read_table,
     start_console_sink,
     start_result_log,
     start_table_sink,
@@ -33,22 +35,23 @@ DASHBOARD_SCHEMA = T.StructType([
     T.StructField("blocked_threats", T.LongType(), True),
     T.StructField("status", T.StringType(), True),
 ])
+# The columns that identify a message of a topic.
+MESSAGE_ID = ("partition", "offset")
 DEFAULT_REFRESH = "3 seconds"
 
 
 def scored_stream(messages: DataFrame, model: PipelineModel, topic: str = TRAFFIC_TOPIC,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode, stamp and score topic messages (batch or stream).
 
     Messages of ``topic`` are decoded into the five fields, rows missing a
     feature are dropped, every row gets the processing time of its
     micro-batch, and the model adds its scores. Returns the prediction-table
-    columns.
+    columns, after those of ``partition`` and ``offset`` that ``keep`` names.
     """
-    decoded = decoded_traffic(messages, topic, dedupe).drop(
-        "partition", "offset")
+    decoded = decoded_traffic(messages, topic, dedupe)
     stamped = decoded.withColumn("timestamp", F.current_timestamp())
-    return score(model, stamped).select(*PREDICTION_COLUMNS)
+    return score(model, stamped).select(*keep, *PREDICTION_COLUMNS)
 
 
 def _by_date(rows: DataFrame, partition_by_date: bool):
@@ -71,9 +74,33 @@ def start_scoring(messages: DataFrame, model: PipelineModel, layout: Layout,
                             "predictions", parts)
 
 
+def start_missed(messages: DataFrame, model: PipelineModel, layout: Layout,
+                 trigger: dict | None = None, topic: str = TRAFFIC_TOPIC,
+                 dedupe: bool = True) -> StreamingQuery:
+    """Add the scored ``messages``, which live scoring skipped, to the prediction table.
+
+    They go to a part of the table that has a commit log of its own, so that live
+    scoring can go on meanwhile, and carry their ``partition`` and ``offset``.
+    """
+    rows = scored_stream(messages, model, topic, dedupe, MESSAGE_ID)
+    return start_table_sink(rows, layout.missed, layout.checkpoint("missed"), trigger, "missed")
+
+
+def read_predictions(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The committed rows of the prediction table, those added for missed messages included."""
+    live = read_table(spark, layout.predictions, PREDICTION_SCHEMA)
+    if not path_exists(spark, layout.missed):
+        return live
+    return live.unionByName(read_table(spark, layout.missed, PREDICTION_SCHEMA))
+
+
 def prediction_stream(spark: SparkSession, layout: Layout,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    return table_stream(spark, layout.predictions, PREDICTION_SCHEMA, max_files_per_trigger)
+    """Follow the prediction table, as :func:`read_predictions` reads it."""
+    make_folder(spark, layout.missed)
+    live, missed = (table_stream(spark, path, PREDICTION_SCHEMA, max_files_per_trigger)
+                    for path in (layout.predictions, layout.missed))
+    return live.unionByName(missed)
 
 
 def start_quarantine(spark: SparkSession, layout: Layout, trigger: dict | None = None,

@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from connwatch.operators.model import (
@@ -23,12 +24,18 @@ from connwatch.operators.model import (
 from connwatch.operators.partitioning import fit_parts, in_fixed_parts
 from connwatch.operators.reports import accuracy_counts
 from connwatch.operators.training import class_counts, parse_training_lines, training_rows
-from connwatch.schemas import FEATURES, PREDICTION_SCHEMA, TRAFFIC_TOPIC, TRAINING_COLUMNS
+from connwatch.schemas import FEATURES, PREDICTION_SCHEMA, TOPIC_SCHEMA, TRAFFIC_TOPIC, TRAINING_COLUMNS
 from connwatch.sources.store import path_exists
+from connwatch.sources.tables import read_csv_lines
+from connwatch.sources.topic import skipped_stream
+from connwatch.streaming.restart import drain
 from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
+    MESSAGE_ID,
+    read_predictions,
     start_accuracy,
     start_alerts,
+    start_missed,
     start_quarantine,
     start_scoring,
 )
@@ -138,8 +145,12 @@ def run_service(spark: SparkSession, lines: DataFrame, messages: DataFrame, layo
     """Train and save the model, start the four queries and return when any of them stops."""
     train_detector(lines, layout.model, params)
     model = load_model(layout.model)
-    queries = start_service(spark, messages, model, layout, trigger, dedupe=dedupe,
-                            partition_by_date=partition_by_date)
+    return run_queries(start_service(spark, messages, model, layout, trigger, dedupe=dedupe,
+                                     partition_by_date=partition_by_date))
+
+
+def run_queries(queries: list[StreamingQuery]) -> StreamingQuery:
+    """Wait until any of ``queries`` stops, then stop the others; raise its error if it failed."""
     try:
         return await_any(queries)
     finally:
@@ -187,23 +198,60 @@ def drain_service(spark: SparkSession, messages: DataFrame, model: PipelineModel
     """
     scoring = start_scoring(messages, model, layout, DRAIN, topic, dedupe,
                             partition_by_date)
-    scoring.awaitTermination()
-    if scoring.exception() is not None:
-        raise scoring.exception()
+    drain(scoring)
+    drain_followers(spark, layout, partition_by_date)
+
+
+def drain_followers(spark: SparkSession, layout: Layout, partition_by_date: bool = False) -> None:
+    """Bring quarantine, alerts and running accuracy up to date with the prediction table."""
     followers = [
         start_quarantine(spark, layout, DRAIN, partition_by_date),
         start_alerts(spark, layout, DRAIN),
         start_accuracy(spark, layout, "table", DRAIN),
     ]
     for q in followers:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
+        drain(q)
+
+
+def score_missed(spark: SparkSession, archive: str, layout: Layout, topic: str = TRAFFIC_TOPIC,
+                 follow: bool = True) -> DataFrame:
+    """Score the archived messages that a service started at ``latest`` skipped.
+
+    They are scored with the service's saved model and become part of the
+    prediction table; running this again adds nothing. Quarantine, alerts and
+    running accuracy take them up too: here with ``follow``, or by themselves if
+    the service is running, which needs ``follow`` off. Returns the added rows
+    with their ``partition`` and ``offset``.
+    """
+    skipped = skipped_stream(spark, archive, layout.start)
+    drain(start_missed(skipped, load_model(layout.model), layout, DRAIN, topic))
+    if follow:
+        drain_followers(spark, layout)
+    ids = [f for f in TOPIC_SCHEMA.fields if f.name in MESSAGE_ID]
+    return read_table(spark, layout.missed, T.StructType([*ids, *PREDICTION_SCHEMA.fields]))
+
+
+def serve(spark: SparkSession, training: str, messages: DataFrame, layout: Layout,
+          topic: str = TRAFFIC_TOPIC, until_consumed: bool = False, dedupe: bool = False, trigger: dict | None = None) -> DataFrame:
+    """Train from CSV files, run the service until a query stops, and report its totals.
+
+    ``until_consumed`` ends it once everything that has arrived is scored. Started
+    again on the same ``layout``, the service goes on where it stopped. One row:
+    usable training rows, rows scanned and quarantined, and the running accuracy.
+    """
+    summary = train_detector(read_csv_lines(spark, training), layout.model).summary
+    model = load_model(layout.model)
+    if until_consumed:
+        run_until_consumed(spark, messages, model, layout, topic, dedupe)
+    else:
+        run_queries(start_service(spark, messages, model, layout, trigger, topic, dedupe))
+    rows = F.lit(summary["training_rows"]).cast("bigint").alias("training_rows")
+    return service_totals(spark, layout).select(rows, "*")
 
 
 def service_totals(spark: SparkSession, layout: Layout) -> DataFrame:
     """One row: rows scanned, rows quarantined and the last running accuracy."""
-    scanned = read_table(spark, layout.predictions, PREDICTION_SCHEMA).agg(F.count(F.lit(1)))
+    scanned = read_predictions(spark, layout).agg(F.count(F.lit(1)))
     quarantined = read_table(spark, layout.quarantine, PREDICTION_SCHEMA).agg(F.count(F.lit(1)))
     acc = read_latest(spark, layout.accuracy, ACCURACY_SCHEMA).agg(F.max("live_accuracy"))
     return spark.range(1).select(

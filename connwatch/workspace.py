@@ -4,6 +4,7 @@ Everything lives under one root, as on an object store bucket::
 
     <root>/models/rf-model
     <root>/predictions            <root>/checkpoints/predictions
+    <root>/predictions-missed     <root>/checkpoints/missed
     <root>/quarantine             <root>/checkpoints/quarantine
     <root>/alerts                 <root>/checkpoints/alerts
     <root>/accuracy               <root>/checkpoints/accuracy
@@ -69,6 +70,16 @@ class Layout:
     def predictions(self) -> str:
         return self._p("predictions")
 
+    @property
+    def missed(self) -> str:
+        """Predictions added later for messages that live scoring skipped; part of the prediction table."""
+        return self._p("predictions-missed")
+
+    @property
+    def start(self) -> str:
+        """Where the position is stored at which live scoring first started."""
+        return self.checkpoint("start")
+
     @property
     def quarantine(self) -> str:
         return self._p("quarantine")

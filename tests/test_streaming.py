@@ -335,3 +335,55 @@ def test_result_log_stays_small(spark, scratch):
     drain(start_result_log(total, f"{scratch}/log", f"{scratch}/checkpoint", {"availableNow": True}, keep=2))
     assert len([x for x in os.listdir(f"{scratch}/log") if x.startswith("batch_id=")]) == 2
     assert read_latest(spark, f"{scratch}/log", total.schema).first()[0] == 6
+
+
+def test_a_late_service_is_stopped_restarted_and_made_complete(spark, archive, scratch):
+    """The training lines are made up; the service runs by its command line."""
+    from connwatch.__main__ import main
+    from connwatch.streaming.scoring import read_predictions
+    from connwatch.streaming.sinks import read_table
+    from tests.test_lines import CLEAN, with_token
+
+    os.makedirs(f"{scratch}/train")
+    with open(f"{scratch}/train/a.csv", "w") as f:
+        f.writelines(with_token(with_token(CLEAN, 4, str(100 + i)), 41, "normal" if i % 2 else "smurf") + "\n"
+                     for i in range(40))
+    messages = spark.read.schema(TOPIC_SCHEMA).parquet(archive)
+
+    def arrive(part):
+        rows = messages.where((F.col("timestamp") >= T0 + dt.timedelta(seconds=100 * part))
+                              & (F.col("timestamp") < T0 + dt.timedelta(seconds=100 * part + 100)))
+        rows.write.mode("append").parquet(f"{scratch}/topic")
+
+    layout = Layout(f"{scratch}/svc")
+    places = ["--archive", f"{scratch}/topic", "--root", layout.root]
+    for part in (0, 1, 3):
+        arrive(part)
+        if part == 1:
+            arrive(2)
+        totals = main(["serve", "--training", f"{scratch}/train", "--until-consumed", *places]).first()
+        assert part or totals.scanned == 0 and totals.live_accuracy is None
+    decoded = decode.decode_messages(decode.subscribe(messages))
+    early = decode.decode_messages(decode.subscribe(messages.where(F.col("timestamp") < T0 + dt.timedelta(seconds=100))))
+    assert totals.training_rows == 40 and totals.scanned == decoded.count() - early.count()
+    before = sorted(map(str, read_predictions(spark, layout).collect()))
+    for _ in range(2):
+        added = main(["score-missed", *places])
+        assert sorted((r.partition, r.offset) for r in added.collect()) == sorted(
+            (r.partition, r.offset) for r in early.collect())
+        stored = read_predictions(spark, layout)
+        fields = ["duration", "protocol_type", "src_bytes", "dst_bytes", "label"]
+        assert sorted(map(str, stored.select(fields).collect())) == sorted(map(str, decoded.select(fields).collect()))
+        left = sorted(map(str, stored.collect()))
+        assert all(x in left for x in before)
+        checked = reports.reconcile(stored, read_table(spark, layout.quarantine, PREDICTION_SCHEMA)).first()
+        assert checked.missing_rows == checked.extra_rows == 0 and checked.quarantine_rows > 0
+        live = read_latest(spark, layout.accuracy, ACCURACY_SCHEMA).first().live_accuracy
+        assert live == pytest.approx(reports.accuracy(stored).first().live_accuracy, abs=1e-12)
+
+
+def test_scoring_missed_messages_needs_a_stored_start(spark, archive, scratch):
+    from connwatch.sources.topic import skipped_stream
+
+    with pytest.raises(ValueError, match="no start position"):
+        skipped_stream(spark, archive, f"{scratch}/start")
