@@ -161,24 +161,29 @@ def incidents(scored: DataFrame, order_by: list[str] = INCIDENT_ORDER,
     )
 
 
-def reconcile(predictions: DataFrame, quarantine: DataFrame,
-              columns: list[str] = PREDICTION_COLUMNS) -> DataFrame:
-    """Compare the predicted attacks with the quarantine table as bags of rows.
+def compare_rows(left: DataFrame, right: DataFrame, columns: list[str] = PREDICTION_COLUMNS) -> DataFrame:
+    """Compare two tables as bags of rows: rows of each, and rows without a match on the other side.
 
     Rows match when equal in every column (nulls equal, arrays by value), one
     to one, so a row stored twice on one side and once on the other leaves one
     unmatched. Both sides are tagged, unioned and grouped by all columns once:
     a single shuffle, combined map-side, and no join.
     """
-    left = attacks(predictions).select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
-    right = quarantine.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
-    per_row = left.unionByName(right).groupBy(*columns).agg(
-        F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    left = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r"))
+    right = right.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    per_row = left.unionByName(right).groupBy(*columns).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+
+    def total(rows, name: str):
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias(name)
+
+    over = F.col("_l") - F.col("_r")
     return per_row.agg(
-        F.coalesce(F.sum("_l"), F.lit(0)).cast("bigint").alias("prediction_attack_rows"),
-        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("quarantine_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))), F.lit(0))
-        .cast("bigint").alias("missing_rows"),
-        F.coalesce(F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))), F.lit(0))
-        .cast("bigint").alias("extra_rows"),
-    )
+        total(F.col("_l"), "left_rows"), total(F.col("_r"), "right_rows"),
+        total(F.greatest(over, F.lit(0)), "missing_rows"), total(F.greatest(-over, F.lit(0)), "extra_rows"))
+
+
+def reconcile(predictions: DataFrame, quarantine: DataFrame,
+              columns: list[str] = PREDICTION_COLUMNS) -> DataFrame:
+    """Compare the predicted attacks with the quarantine table; see :func:`compare_rows`."""
+    return compare_rows(attacks(predictions), quarantine, columns).withColumnsRenamed(
+        {"left_rows": "prediction_attack_rows", "right_rows": "quarantine_rows"})

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections.abc import Iterator
+from itertools import islice
+from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+
 def s3a_settings(endpoint: str, path_style: bool = True, ssl: bool = False) -> dict[str, str]:
     """Spark settings for an S3-compatible store reached at ``endpoint``.
 
@@ -36,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders right in ``folder``; none if it is missing."""
+    hpath, fs = _filesystem(spark, folder)
+    return [x.getPath().getName() for x in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, and those above it, unless it exists."""
     hpath, fs = _filesystem(spark, path)
@@ -78,43 +89,47 @@ def fingerprint(spark: SparkSession, path: str) -> tuple:
         F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modified"))).first())
 
 
-def first_files_under(spark: SparkSession, path: str, suffix: str, n: int) -> list[str]:
-    """The ``n`` smallest file paths under ``path`` whose name ends in ``suffix``.
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """Path and size of every file under ``folder``, in code-point order of the paths.
 
-    Walks the raw filesystem listing, so zero-byte files, side files and
-    leftovers count like any other file. Names stream past once and only the
-    ``n`` smallest are kept, so memory stays bounded however large the
-    folder is. A missing folder has no files.
+    Shows the folder as it is, side files and hidden files included. Each folder is
+    listed once its turn comes, so a reader that stops early leaves the later ones
+    unlisted. A missing folder has no files.
     """
-    hpath, fs = _filesystem(spark, path)
+    hpath, fs = _filesystem(spark, folder)
+    if is_instance_of(spark.sparkContext._gateway, fs, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        fs = fs.getRawFileSystem()  # the other one hides checksum files
     if not fs.exists(hpath):
-        return []
-    keep: list[str] = []  # max-heap of the n smallest, as negated sort keys
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        st = it.next()
-        p = st.getPath()
-        if not p.getName().endswith(suffix):
+        return
+    waiting = [(hpath.toString(), fs.getFileStatus(hpath))]
+    while waiting:
+        path, status = heapq.heappop(waiting)
+        if not status.isDirectory():
+            yield path, status.getLen()
             continue
-        name = p.toString()
-        key = _Desc(name)
-        if len(keep) < n:
-            heapq.heappush(keep, key)
-        elif n > 0 and key > keep[0]:
-            heapq.heapreplace(keep, key)
-    return sorted(k.value for k in keep)
+        for inside in fs.listStatus(status.getPath()):
+            heapq.heappush(waiting, (inside.getPath().toString(), inside))
 
 
-class _Desc:
-    """Reverses string order so ``heapq`` (a min-heap) keeps the largest of the smallest on top."""
-
-    __slots__ = ("value",)
-
-    def __init__(self, value: str):
-        self.value = value
-
-    def __lt__(self, other: "_Desc") -> bool:
-        return self.value > other.value
-
-    def __gt__(self, other: "_Desc") -> bool:
-        return self.value < other.value
+def first_files_under(spark: SparkSession, path: str, suffix: str, n: int) -> list[str]:
+    """The ``n`` smallest file paths under ``path`` that end in ``suffix``; folders behind them aren't listed."""
+    return list(islice((name for name, _ in walk(spark, path) if name.endswith(suffix)), n))
+
+
+def relative_path(path: str, folder: str) -> str:
+    """``path`` as seen from ``folder``; either may be a URI, as Spark's readers name files."""
+    inside, above = (unquote(urlsplit(x).path) if re.match("[a-z0-9+.-]+:/", x) else x for x in (path, folder))
+    return inside.removeprefix(above.rstrip("/")).lstrip("/")
+
+
+def visible_copies(spark: SparkSession, paths: list[str], folder: str) -> dict[str, str]:
+    """Where Spark's readers can read each file: as it is, or a copy in ``folder`` if its name hides it from them."""
+    places = {}
+    for number, path in enumerate(paths):
+        places[path] = path
+        if path.rsplit("/", 1)[-1][:1] in "._":
+            places[path] = f"{folder}/{number}-{path.rsplit('/', 1)[-1]}"
+            (source, ours), (target, theirs) = _filesystem(spark, path), _filesystem(spark, places[path])
+            copy = spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy
+            copy(ours, source, theirs, target, False, spark.sparkContext._jsc.hadoopConfiguration())
+    return places

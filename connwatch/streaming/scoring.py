@@ -95,10 +95,10 @@ def read_predictions(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def prediction_stream(spark: SparkSession, layout: Layout,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, metadata: tuple[str, ...] = ()) -> DataFrame:
     """Follow the prediction table, as :func:`read_predictions` reads it."""
     make_folder(spark, layout.missed)
-    live, missed = (table_stream(spark, path, PREDICTION_SCHEMA, max_files_per_trigger)
+    live, missed = (table_stream(spark, path, PREDICTION_SCHEMA, max_files_per_trigger, metadata)
                     for path in (layout.predictions, layout.missed))
     return live.unionByName(missed)
 

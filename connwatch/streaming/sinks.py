@@ -112,9 +112,12 @@ def read_days(spark: SparkSession, path: str, schema: T.StructType, first, last)
 
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Follow a table written by a streaming file sink; only committed files are read."""
+                 max_files_per_trigger: int | None = None, metadata: tuple[str, ...] = ()) -> DataFrame:
+    """Follow a table written by a streaming file sink; only committed files are read.
+
+    ``metadata`` names fields of Spark's ``_metadata`` to add, such as ``file_path``.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path).select(*schema.fieldNames())
+    return reader.parquet(path).select(*schema.fieldNames(), *(f"_metadata.{x}" for x in metadata))

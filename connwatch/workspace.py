@@ -5,6 +5,7 @@ Everything lives under one root, as on an object store bucket::
     <root>/models/rf-model
     <root>/predictions            <root>/checkpoints/predictions
     <root>/predictions-missed     <root>/checkpoints/missed
+    <root>/predictions-compacted  <root>/checkpoints/compacted
     <root>/quarantine             <root>/checkpoints/quarantine
     <root>/alerts                 <root>/checkpoints/alerts
     <root>/accuracy               <root>/checkpoints/accuracy
@@ -75,6 +76,10 @@ class Layout:
         """Predictions added later for messages that live scoring skipped; part of the prediction table."""
         return self._p("predictions-missed")
 
+    @property
+    def compacted(self) -> str:
+        return self._p("predictions-compacted")
+
     @property
     def start(self) -> str:
         """Where the position is stored at which live scoring first started."""

@@ -136,3 +136,58 @@ def test_snapshot_load_takes_glob_characters_in_names_literally(spark, scratch):
     os.makedirs(f"{scratch}/in")
     os.link(f"{scratch}/made/{part}", f"{scratch}/in/part[1]{{a}}.parquet")
     assert snapshot_load(spark, f"{scratch}/in").first()["success"] == 1
+
+
+def test_snapshot_load_counts_all_columns_and_hidden_files(spark, scratch):
+    one = prediction_rows(spark, 1)
+    for i, more in enumerate([1, 2]):  # equal but for a column that the table doesn't have
+        one.selectExpr("*", f"{more} as more").coalesce(1).write.parquet(f"{scratch}/{i}")
+    one.coalesce(1).write.parquet(f"{scratch}/2")
+    os.makedirs(f"{scratch}/in/_temporary")
+    for i, name in enumerate(["a.parquet", "_temporary/b.parquet", "_hidden.parquet"]):
+        part = next(x for x in os.listdir(f"{scratch}/{i}") if x.endswith(".parquet"))
+        os.link(f"{scratch}/{i}/{part}", f"{scratch}/in/{name}")
+    assert files.snapshot_load(spark, f"{scratch}/in").first()[:] == (3, 3, 0, 3, 3)
+
+
+def test_a_walk_goes_by_path_and_lists_no_folder_too_early(spark, scratch, monkeypatch):
+    from connwatch.sources import store
+
+    names = ["a.parquet", "a/z.parquet", "a/b/c.parquet", "a-1/x", ".h", "é ü.parquet", "z/y/x.parquet"]
+    for name in names:
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w") as f:
+            f.write(name)
+    found = [(store.relative_path(path, scratch), size) for path, size in store.walk(spark, scratch)]
+    assert found == [(x, len(x.encode())) for x in sorted(names)]
+    os.chmod(f"{scratch}/z", 0)
+    assert len(store.first_files_under(spark, scratch, ".parquet", 3)) == 3
+    os.chmod(f"{scratch}/z", 0o755)
+    assert [*store.walk(spark, f"{scratch}/missing")] == []
+
+
+def test_folder_report_finds_bad_files(spark, scratch):
+    """The table is made by a stream; the other files are put beside it for the test."""
+    from connwatch.streaming.restart import drain
+    from connwatch.streaming.sinks import start_table_sink
+
+    rows = prediction_rows(spark, 20)
+    rows.repartition(3).write.parquet(f"{scratch}/in")
+    rows.limit(0).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/in")
+    table = f"{scratch}/a table"
+    drain(start_table_sink(stream, table, f"{scratch}/checkpoint", {"availableNow": True}))
+    before = files.folder_report(spark, table).first()
+    assert (before.committed_rows, before.uncommitted_files, before.unreadable_files) == (20, 0, 0)
+    for source, name in [(rows.limit(0), "no rows.parquet"), (rows.limit(1), "_one row.parquet")]:
+        source.coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(x for x in os.listdir(f"{scratch}/{name}") if x.endswith(".parquet"))
+        os.link(f"{scratch}/{name}/{part}", f"{table}/{name}")
+    for name, content in [("no bytes.parquet", b""), ("text.parquet", b"PAR1 but not really"), ("x.PARQUET", b"")]:
+        with open(f"{table}/{name}", "wb") as f:
+            f.write(content)
+    after = files.folder_report(spark, table).first()
+    assert after.files == before.files + 5 == sum(len(x) for _, _, x in os.walk(table))
+    assert (after.parquet_files, after.committed_rows) == (before.parquet_files + 4, 20)
+    assert (after.empty_files, after.unreadable_files, after.uncommitted_files) == (before.empty_files + 2, 1, 4)
+    assert after.first_five == sorted(x for x in os.listdir(table) if x.endswith(".parquet"))[:5]
