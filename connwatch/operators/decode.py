@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from connwatch.functions.messages import decode_traffic_fields, json_scalar_text, payload_text
-from connwatch.operators.partitioning import local_distinct
+from connwatch.operators.partitioning import first_deliveries, local_distinct
 from connwatch.schemas import FEATURES, TRAFFIC_TOPIC
 
 
@@ -54,13 +54,13 @@ def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: boo
     are shuffled for the de-duplication. Copies of a delivery are identical,
     so their decoded rows are too: a batch keeps distinct rows (a hash
     aggregate on fixed keys, combined map-side); a stream first drops copies
-    within each input batch where they are read, then keeps one state entry
-    per (partition, offset) in the state store.
+    within each input batch where they are read, then those whose offset the
+    state store has seen, at one bit for each.
 
     ``keep`` works as in :func:`decode_messages` and must hold ``partition`` and ``offset``.
 
-    A stream's state is exact and grows with every delivery, so switch
-    ``dedupe`` off for a broker, which never repeats an offset.
+    Switch ``dedupe`` off for a broker, which never repeats an offset; scoring then
+    needs no shuffle and no state.
     """
     topic_rows = messages.where(F.col("topic") == F.lit(topic))
     decoded = decode_messages(topic_rows, keep, features)
@@ -68,7 +68,7 @@ def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: boo
         return decoded
     if not decoded.isStreaming:
         return decoded.distinct()
-    return local_distinct(decoded).dropDuplicates(["partition", "offset"])
+    return first_deliveries(local_distinct(decoded))
 
 
 def decode_outcomes(messages: DataFrame, topic: str = TRAFFIC_TOPIC,

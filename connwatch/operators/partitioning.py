@@ -1,8 +1,9 @@
-"""Partitioning helpers."""
+"""Partitioning helpers, and dropping repeats where rows are or as a stream goes on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 ROWS_PER_PART = 1_000_000
@@ -24,6 +25,34 @@ def in_fixed_parts(rows: DataFrame, parts: int) -> DataFrame:
     return rows.repartition(parts, "line_id").sortWithinPartitions("line_id")
 
 
+#: Neighbouring offsets whose bits share one state entry.
+OFFSETS_PER_ENTRY = 1 << 14
+
+
+def first_deliveries(rows: DataFrame) -> DataFrame:
+    """A stream's rows without those whose ``partition`` and ``offset`` came before.
+
+    The state is one bit for each offset seen, kept in entries of
+    ``OFFSETS_PER_ENTRY`` neighbours, so a long archive takes a few hundredths of
+    the state that an entry for each message would.
+    """
+    names, span = rows.columns, OFFSETS_PER_ENTRY
+
+    # Shipped to the workers by value, like the function in ``local_distinct``.
+    def unseen(key, parts, state):
+        import numpy as np
+
+        seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)) if state.exists else np.zeros(span, np.uint8)
+        for part in parts:
+            place = part["offset"] % span
+            yield part.loc[(seen[place] == 0) & ~place.duplicated(), names]
+            seen[place] = 1
+        state.update((np.packbits(seen).tobytes(),))
+
+    return rows.withColumn("_entry", F.expr(f"offset div {span}")).groupBy("partition", "_entry").applyInPandasWithState(
+        unseen, rows.schema, "seen binary", "append", "NoTimeout")
+
+
 def local_distinct(df: DataFrame) -> DataFrame:
     """Drop rows repeated within each Arrow batch of a partition, without a shuffle.
 

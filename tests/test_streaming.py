@@ -387,3 +387,24 @@ def test_scoring_missed_messages_needs_a_stored_start(spark, archive, scratch):
 
     with pytest.raises(ValueError, match="no start position"):
         skipped_stream(spark, archive, f"{scratch}/start")
+
+
+def test_copies_count_once_with_little_state(spark, scratch):
+    """The archive is made up: 60,000 messages of two partitions in three files that repeat each other's end."""
+    from connwatch.operators.partitioning import first_deliveries
+    from connwatch.streaming.restart import drain
+    from connwatch.streaming.sinks import start_table_sink
+
+    def write(first, last):
+        rows = spark.range(first, last).selectExpr("int(id % 2) partition", "id div 2 + 9000000000 offset", "if(id % 3 = 0, null, 7) label")
+        rows.union(rows.where("offset % 50 = 0")).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+
+    for first in (0, 15_000, 40_000):
+        write(first, first + 20_000)
+    stream = spark.readStream.schema("partition int, offset long, label int").option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in")
+    query = start_table_sink(first_deliveries(stream), f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True})
+    drain(query)
+    found = spark.read.parquet(f"{scratch}/out")
+    assert found.count() == found.distinct().count() == 55_000
+    assert found.where("label is null").count() == sum(i % 3 == 0 for i in [*range(35_000), *range(40_000, 60_000)])
+    assert sum(x["numRowsTotal"] for x in query.lastProgress["stateOperators"]) < 10
