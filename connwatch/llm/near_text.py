@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from connwatch.llm.components import components
-from connwatch.llm.rows import map_rows, schema_of
+from connwatch.llm.rows import map_rows, schema_of, sieve
+from connwatch.workspace import shared_folder
 
 #: Places of a signature, a prime, so that multiplying and adding orders them all.
 PLACES = 251
@@ -124,13 +125,6 @@ def sign(documents: DataFrame, words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, SIGNED)
 
 
-def similar(ours: str | None, theirs: str | None, words: int, percent: int) -> bool:
-    """Whether two texts share at least so many hundredths of all their shingles."""
-    a, b = shingles(ours, words), shingles(theirs, words)
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both > 0 and 100 * both >= percent * (len(a) + len(b) - both)
-
-
 def crowded_buckets(classes: DataFrame) -> DataFrame:
     """``id``, ``weight``, ``key`` and ``size`` for every bucket of more than one text."""
     weight = (1 + F.col("n_shingles") / LONG).alias("weight")
@@ -138,28 +132,40 @@ def crowded_buckets(classes: DataFrame) -> DataFrame:
     return banded.join(banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1"), "key")
 
 
-def candidates(crowded: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts that may be similar: each text with the hubs of its buckets.
+def best_hubs(crowded: DataFrame, classes: DataFrame, least: float) -> DataFrame:
+    """``id``, its ``weight`` and the ``hub`` that it is compared with first, for texts that may be similar to one.
 
     A bucket's hub is its member with the most company over all bands, which is
     the text that the others were derived from if there is one.  So a group of n
-    near copies gives about n pairs, not n squared.  A pair stays if its
-    signatures agree in the share ``least`` of their places.
+    near copies gives about n pairs, not n squared.  Of the hubs of its buckets, a
+    text gets the one whose signature agrees with its own in the most places, and
+    none if that is less than the share ``least``.
     """
     company = crowded.groupBy("id").agg(F.sum("size").alias("company"))
     most = F.max(F.struct("company", (-F.col("id")).alias("minus"))).alias("most")
     hubs = crowded.join(company, "id").groupBy("key").agg(most).select("key", (-F.col("most.minus")).alias("hub"))
-    pairs = (
-        crowded.join(hubs, "key").where("id <> hub")
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    )
+    pairs = crowded.join(hubs, "key").where("id <> hub").select("id", "weight", "hub").distinct()
     sketches = classes.select("id", "sketch")
-    both = pairs.join(sketches.toDF("a", "ours"), "a").join(sketches.toDF("b", "theirs"), "b")
+    both = pairs.join(sketches.withColumnRenamed("sketch", "ours"), "id").join(sketches.toDF("hub", "theirs"), "hub")
+
+    def agree(id, weight, hub, ours, theirs):
+        return id, weight, hub, float(np.mean(np.frombuffer(ours, np.uint8) == np.frombuffer(theirs, np.uint8)))
 
-    def agree(a, b, ours, theirs):
-        return a, b, float(np.mean(np.frombuffer(ours, np.uint8) == np.frombuffer(theirs, np.uint8)))
+    columns = both.select("id", "weight", "hub", "ours", "theirs")
+    agreeing = map_rows(columns, lambda: agree, "id long, weight double, hub long, agreement double")
+    best = F.max_by("hub", F.struct("agreement", -F.col("hub"))).alias("hub")
+    return agreeing.where(F.col("agreement") >= least).groupBy("id").agg(F.first("weight").alias("weight"), best)
 
-    return map_rows(both, lambda: agree, "a long, b long, agreement double").where(F.col("agreement") >= least)
+
+def hub_tiles(pairs: DataFrame) -> DataFrame:
+    """Each hub with the texts that it is compared with, in tiles (``key``, ``i``) of bounded size.
+
+    So a hub's text is sent once for each tile, not for each text.
+    """
+    parts = pairs.groupBy(F.col("hub").alias("key")).agg(F.ceil(F.sum("weight") / TILE).alias("parts"))
+    asking = parts.select("key", F.explode(F.expr("sequence(0L, parts - 1)")).alias("i"), F.col("key").alias("id"), F.lit(True).alias("asks"))
+    asked = pairs.withColumnRenamed("hub", "key").join(parts, "key")
+    return asking.union(asked.select("key", F.expr("pmod(xxhash64(id), parts)"), "id", F.lit(False)))
 
 
 def tiles(crowded: DataFrame, grouped: DataFrame) -> DataFrame:
@@ -264,12 +270,17 @@ def joined_groups(
         .applyInArrow(lambda x: may_be_linked(x, least), "key long, i long, j long, id long, component long, asks boolean")
         .checkpoint()
     )
-    needed = texts.join(near.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").distinct()
-    compared = (
-        near.join(needed.withColumnRenamed("doc_id", "id"), "id").select(*place, "component", "asks", "text")
-        .groupBy(*place).applyInArrow(lambda x: links_across(x, words, percent), "a long, b long")
-    )
-    return few_or_many_components(compared)
+    return few_or_many_components(compare_tiles(near, texts, place, words, percent))
+
+
+def compare_tiles(near: DataFrame, texts: DataFrame, place: list[str], words: int, percent: int) -> DataFrame:
+    """The links ``a``, ``b`` that ``links_across`` finds in tiles of ``id``, ``component`` and ``asks``.
+
+    Only the texts that the tiles name are moved.
+    """
+    needed = sieve(texts, "doc_id", near.select("id")).distinct().withColumnRenamed("doc_id", "id")
+    tiles = near.join(needed, "id").select(*place, "component", "asks", "text")
+    return tiles.groupBy(*place).applyInArrow(lambda x: links_across(x, words, percent), "a long, b long")
 
 
 def group_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -282,6 +293,7 @@ def group_documents(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Columns other than ``doc_id`` and ``text`` are ignored, repeated rows each
     give a row, and an empty table gives an empty result.
     """
+    shared_folder(documents.sparkSession)
     signed = sign(documents, words).checkpoint()
     classes = (
         signed.where("n_shingles > 0").groupBy("content")
@@ -289,14 +301,9 @@ def group_documents(documents: DataFrame, words: int = 5, percent: int = 80) ->
         .checkpoint()
     )
     crowded, least = crowded_buckets(classes).checkpoint(), percent / 100 - 0.1
-    pairs = candidates(crowded, classes, least)
     texts = documents.select("doc_id", "text")
-    compared = map_rows(
-        pairs.select("a", "b").join(texts.toDF("a", "ours"), "a").join(texts.toDF("b", "theirs"), "b"),
-        lambda: lambda a, b, ours, theirs: (a, b, similar(ours, theirs, words, percent)),
-        "a long, b long, linked boolean",
-    )
-    grouped = components(compared.where("linked"))
+    hubs = hub_tiles(best_hubs(crowded, classes, least).checkpoint()).withColumn("component", F.col("id")).checkpoint()
+    grouped = components(compare_tiles(hubs, texts, ["key", "i"], words, percent))
     joined = joined_groups(crowded, classes, grouped, texts, words, percent, least).toDF("group", "joined")
     found = classes.select("content", "id").join(grouped.withColumnRenamed("node", "id"), "id", "left")
     found = found.select("content", F.coalesce("component", "id").alias("group")).join(joined, "group", "left")

@@ -36,6 +36,27 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+#: 64-bit words of a sieve, which bounds what it sends to every task.
+SIEVE_WORDS = 1 << 20
+
+
+def sieve(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``wanted``, and few others, without moving any.
+
+    Each wanted key sets one of 2^26 bits.  With many more keys than that nearly all
+    rows pass, so this saves work before a join but doesn't replace it.
+    """
+    def place(name):
+        bit = F.pmod(F.xxhash64(F.col(name)), F.lit(SIEVE_WORDS * 64))
+        return F.shiftright(bit, 6).alias("_word"), F.expr("shiftleft(1L, int(_bit % 64))"), bit.alias("_bit")
+
+    word, mask, bit = place(wanted.columns[0])
+    marks = wanted.select(word, bit).groupBy("_word").agg(F.bit_or(mask).alias("_marks"))
+    word, mask, bit = place(key)
+    found = rows.select("*", word, bit).join(F.broadcast(marks), "_word")
+    return found.where(F.col("_marks").bitwiseAND(mask) != 0).select(*rows.columns)
+
+
 def map_rows(rows: DataFrame, start: Callable[[], Callable[..., tuple]], schema: str) -> DataFrame:
     """One output row for each row, made by a Python function of the row's values.
 
