@@ -1,7 +1,7 @@
 """Language identification by prediction by partial matching (PPM).
 
-For every language a context tree over byte symbols counts what follows the
-last three, two, one or no symbols.  The probability of a symbol comes from the
+For every language a context tree over all bytes counts what follows the
+last three, two, one or no symbols.  The probability of a byte comes from the
 longest context that was followed by it before; each shorter context costs an
 escape (PPM method C).  The counts are frozen after training, so a text's exact
 code length under a language is a sum of fixed costs, and the language with the
@@ -11,10 +11,10 @@ shortest code wins.
 from __future__ import annotations
 
 import pickle
-import re
 from functools import lru_cache
 
 import numpy as np
+import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,81 +23,90 @@ from connwatch.llm.rows import DOCUMENT, bounded_sample, document_columns, map_r
 
 ORDER = 3
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
+#: Letters from A to Z lose their case, digits and white space their kind.
+FOLD = bytes(48 if 48 <= x <= 57 else 32 if 9 <= x <= 13 else x for x in bytes(range(256)).lower())
 SCHEMA = "doc_id long, lang_pred string, score double"
 
 
-def alphabet(texts: list[bytes], symbols: int) -> bytes:
-    """A translation of bytes to the ``symbols`` - 1 most frequent ones, and 0 for the rest.
+def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different runs of ``ORDER`` + 1 bytes in a text, as numbers, and how often each occurs.
 
-    Letters lose their case, digits and white space their kind.
+    There is one for each byte, which it ends with; the text is taken to follow
+    ``ORDER`` zeros.
     """
-    fold = bytearray(bytes(range(256)).lower())
-    for group, one in ((b"0123456789", b"0"), (b"\t\n\v\f\r", b" ")):
-        for x in group:
-            fold[x] = one[0]
-    found = np.zeros(256, np.int64)
-    for text in texts:
-        found += np.bincount(np.frombuffer(text.translate(bytes(fold)), np.uint8), minlength=256)
-    order = [x for x in np.argsort(-found, kind="stable")[: symbols - 1] if found[x]]
-    number = {x: i for i, x in enumerate(order, 1)}
-    return bytes(number.get(x, 0) for x in fold)
-
-
-def windows(text: bytes, table: bytes, symbols: int) -> np.ndarray:
-    """For each byte, the number of the symbols in its longest context and itself.
-
-    The text is taken to follow ``ORDER`` unknown symbols.
-    """
-    x = np.frombuffer(bytes(ORDER) + text.translate(table), np.uint8).astype(np.int32)
-    code = x[: len(text)]
+    data = np.frombuffer(bytes(ORDER) + text.encode().translate(FOLD), np.uint8).astype(np.uint32)
+    code = data[: len(data) - ORDER]
     for shift in range(1, ORDER + 1):
-        code = code * symbols + x[shift : shift + len(text)]
-    return code
+        code = code << np.uint32(8) | data[shift : len(data) - ORDER + shift]
+    return np.unique(code, return_counts=True)
 
 
-def fit(examples: list[tuple[str, str]], symbols: int = 40) -> bytes:
+def fit(examples: list[tuple[str, str]]) -> bytes:
     """The frozen context counts of each language in (language, text) pairs, packed."""
-    texts: dict[str, list[bytes]] = {}
+    texts: dict[str, list[str]] = {}
     for lang, text in sorted(examples):
-        texts.setdefault(lang, []).append(text.encode())
-    table = alphabet([x for own in texts.values() for x in own], symbols)
-    counts = {
-        lang: np.unique(np.concatenate([windows(x, table, symbols) for x in own]), return_counts=True)
-        for lang, own in texts.items()
-    }
-    return pickle.dumps((symbols, table, counts))
+        if text:
+            texts.setdefault(lang, []).append(text)
+    counts = {}
+    for lang, own in texts.items():
+        codes, found = map(np.concatenate, zip(*map(windows, own)))
+        codes, which = np.unique(codes, return_inverse=True)
+        counts[lang] = codes, np.bincount(which, found)
+    return pickle.dumps(counts)
+
+
+def context_tree(codes: np.ndarray, counts: np.ndarray) -> list[tuple]:
+    """For contexts of no byte up to ``ORDER`` bytes: the known runs and the bits that their last byte
+    costs, and the known contexts and the bits of an escape."""
+    levels = []
+    for order in range(ORDER + 1):
+        runs, which = np.unique(codes & np.uint32(256 ** (order + 1) - 1), return_inverse=True)
+        found = np.bincount(which, counts)
+        contexts, after = np.unique(runs >> np.uint32(8), return_inverse=True)
+        kinds = np.bincount(after)
+        total = np.bincount(after, found) + kinds
+        levels.append((runs, np.log2(total[after] / found), contexts, np.log2(total / kinds)))
+    return levels
+
+
+def lookup(known: np.ndarray, bits: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which codes are known, and the bits of those."""
+    place = np.minimum(np.searchsorted(known, codes), len(known) - 1)
+    found = known[place] == codes
+    return found, bits[place[found]]
+
+
+def code_length(levels: list[tuple], codes: np.ndarray, counts: np.ndarray) -> float:
+    """The bits that a text's runs take under a language's tree."""
+    length = 0.0
+    for order in range(ORDER, -1, -1):
+        runs, bits, contexts, escapes = levels[order]
+        found, cost = lookup(runs, bits, codes)
+        length += counts[found] @ cost
+        codes, counts = codes[~found], counts[~found]
+        if not len(codes):
+            break
+        found, cost = lookup(contexts, escapes, codes >> np.uint32(8))
+        length += counts[found] @ cost
+        codes = codes & np.uint32(256**order - 1)
+    return length + 8 * counts.sum() * bool(len(codes))
 
 
 @lru_cache(maxsize=1)
-def costs(model: bytes) -> tuple[int, bytes, dict[str, np.ndarray]]:
-    """The bits that each symbol costs after each context, by language."""
-    symbols, table, counts = pickle.loads(model)
-    bits = {}
-    for lang, (codes, found) in counts.items():
-        tree = np.zeros(symbols ** (ORDER + 1), np.float32)
-        tree[codes] = found
-        tree = tree.reshape([symbols] * (ORDER + 1))
-        chance = np.full(symbols, 1 / symbols, np.float32)
-        for order in range(ORDER + 1):
-            after = tree.sum(axis=tuple(range(ORDER - order))) if order < ORDER else tree
-            kinds = (after > 0).sum(axis=-1, keepdims=True, dtype=np.float32)
-            total = after.sum(axis=-1, keepdims=True) + kinds
-            escape = np.where(total > 0, kinds / np.maximum(total, 1), 1)
-            chance = np.where(after > 0, after / np.maximum(total, 1), escape * chance)
-        bits[lang] = -np.log2(chance).astype(np.float32).ravel()
-    return symbols, table, bits
+def trees(model: bytes) -> dict[str, list[tuple]]:
+    return {lang: context_tree(*own) for lang, own in pickle.loads(model).items()}
 
 
 def identify(text: str | None, model: bytes) -> tuple[str, float]:
     """The language with the shortest code for a text, and its share of the likelihood."""
-    symbols, table, bits = costs(model)
-    if not text or not bits or not LETTER.search(text):
+    known = trees(model)
+    if not text or not known or not LETTER.search(text):
         return UNDETERMINED, 0.0
-    code = windows(text.encode(), table, symbols)
-    lengths = np.array([cost.take(code).sum(dtype=np.float64) for cost in bits.values()])
+    found = windows(text)
+    lengths = np.array([code_length(levels, *found) for levels in known.values()])
     best = int(lengths.argmin())
-    return list(bits)[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
+    return list(known)[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
 
 def held_out() -> Column:
