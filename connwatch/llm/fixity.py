@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from connwatch.workspace import shared_folder
+
 #: Bytes that the lowest ranges cover, and ranges joined at each further level.
 RANGE_BYTES, FANOUT, LEVELS = 1 << 18, 32, 3
 
@@ -50,6 +52,7 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
         text = F.array_join(F.transform(parts, lambda x: F.concat_ws(":", x.node.cast("string"), x.hash)), " ")
         return nodes.groupBy("archive", node.alias("_node")).agg(F.sha2(text, 256).alias("hash")).withColumnRenamed("_node", "node")
 
+    shared_folder(records.sparkSession)
     hashed = records.select("archive", F.col("offset").alias("node"), F.sha2(F.coalesce("record", F.lit("")), 256).alias("hash"))
     hashes = F.array_join(F.sort_array(F.collect_list("hash")), " ").alias("hash")
     levels = [hashed.groupBy("archive", "node").agg(hashes).checkpoint()]

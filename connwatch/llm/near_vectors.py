@@ -15,11 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from connwatch.llm.components import components
+from connwatch.workspace import shared_folder
 
 #: Vectors on which the trees are fitted, and the fewest of them that are split again.
 SAMPLE, FEWEST = 20_000, 24
@@ -67,6 +69,13 @@ def leaves_of(tree: Split | Leaf, units: np.ndarray, rows: np.ndarray, spill: fl
         yield from leaves_of(tree.high, units, rows[along >= tree.at - spill], spill)
 
 
+def by_length(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a batch by the length of their vectors, which are the last column."""
+    lengths = pc.list_value_length(batch.column(batch.num_columns - 1))
+    for size in lengths.unique().to_pylist():
+        yield size, batch.filter(pc.equal(lengths, size))
+
+
 def compare(tile: pd.DataFrame, least: float) -> pd.DataFrame:
     """Links within a tile of a leaf: how many each vector has that count here, and whom it reaches.
 
@@ -115,40 +124,40 @@ def group_vectors(
 
     Reads ``vec_id`` and ``embedding``; further columns are ignored.  Returns
     ``vec_id``, ``n_links``, ``component_id`` and ``kept``, true where both ids
-    are equal.  Rows with one id are one vector.  A vector that is null or zero,
-    holds a null or a non-finite number, or has another length than most, links
-    with nothing.  The trees are fitted on at most ``SAMPLE`` vectors, those
-    whose ids hash lowest; every vector is placed and compared.  Leaves of more
+    are equal.  Rows with one id are one vector.  A vector that is null or zero
+    or holds a null or a non-finite number links with nothing, and others only
+    with vectors of their length.  For each length, trees are fitted on at most
+    ``SAMPLE`` vectors, those whose ids hash lowest; every vector is placed and compared.  Leaves of more
     than twice ``leaf_rows`` are compared in tiles, so that no task gets more.
     """
     spark = vectors.sparkSession
+    shared_folder(spark)
     whole = vectors.groupBy("vec_id").agg(F.min(F.col("embedding").cast("array<double>")).alias("vector"))
     usable = whole.where("vector is not null and not exists(vector, x -> x is null or isnan(x) or abs(x) = double('inf')) and exists(vector, x -> x <> 0)")
-    sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if not sizes:
-        return whole.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == sizes["size"]).withColumn("content", F.md5(F.col("vector").cast("string").cast("binary")))
+    usable = usable.withColumn("content", F.md5(F.col("vector").cast("string").cast("binary")))
     classes = (
         usable.groupBy("content")
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
         .checkpoint()
     )
-    total = classes.count()
     unit = lambda x: x / np.linalg.norm(x / np.abs(x).max(axis=1, keepdims=True), axis=1, keepdims=True) / np.abs(x).max(axis=1, keepdims=True)
-    share = min(1.0, 0.9 * SAMPLE / total)
-    drawn = classes.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("id").limit(SAMPLE)
-    sample = unit(np.array([r.vector for r in drawn.select("vector").collect()] or np.eye(1, sizes["size"])))
     rng, number = np.random.default_rng(seed), iter(range(1 << 40))
-    forest = [grow(sample, total, leaf_rows, spill, rng, number, len(sample)) for _ in range(trees)]
-    shared = spark.sparkContext.broadcast(forest)
+    # One forest for each length that vectors have; vectors of different lengths have no cosine.
+    totals = {r["size"]: r["count"] for r in classes.groupBy(F.size("vector").alias("size")).count().collect()}
+    forests = {}
+    for size, total in sorted(totals.items()):
+        share = min(1.0, 0.9 * SAMPLE / total)
+        own = classes.where(F.size("vector") == size)
+        drawn = own.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))).orderBy("id").limit(SAMPLE)
+        sample = unit(np.array([r.vector for r in drawn.select("vector").collect()] or np.eye(1, size)))
+        forests[size] = [grow(sample, total, leaf_rows, spill, rng, number, len(sample)) for _ in range(trees)]
+    shared = spark.sparkContext.broadcast(forests)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for size, batch in ((size, x) for batch in batches for size, x in by_length(batch)):
             ids, copies = (batch.column(i).to_numpy() for i in (0, 1))
-            units = unit(batch.column(2).flatten().to_numpy().reshape(len(ids), -1))
-            found = [x for tree in shared.value for x in leaves_of(tree, units, np.arange(len(ids)), spill)]
+            units, total = unit(batch.column(2).flatten().to_numpy().reshape(len(ids), -1)), totals[size]
+            found = [x for tree in shared.value[size] for x in leaves_of(tree, units, np.arange(len(ids)), spill)]
             own: list[list[int]] = [[] for _ in ids]
             for leaf, rows in found:
                 for i in rows:

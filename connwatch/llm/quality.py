@@ -1,8 +1,8 @@
 """Line-first cleaning: judge every line, drop those that fail, then judge the document.
 
 A line fails when it is decorated with symbols or shouting (punctuation), made
-of separated link labels (navigation), or states a licence, a cookie notice and
-the like (boilerplate).  A document that loses more than ``max_loss`` of its
+of separated link labels (navigation), or hardly says more than a licence, a cookie
+notice and the like (boilerplate).  A document that loses more than ``max_loss`` of its
 words this way is rejected, as is one that fails the base limits on its length
 and on repeated passages.
 """
@@ -21,11 +21,15 @@ from connwatch.llm.rows import DOCUMENT, document_columns, map_rows
 SYMBOLS = b"#*$%&|<>"
 #: Separators between link labels.
 SEPARATORS = (b"|", "»".encode(), "›".encode(), "·".encode(), "•".encode())
-#: Phrases of notices that sites print on every page, in lower case.
-NOTICES = (
-    b"licensed under", b"all rights reserved", b"cookie policy", b"privacy policy",
-    b"terms of use", b"terms of service", b"enable javascript", b"lorem ipsum",
-)
+#: Phrases of notices that sites print on every page, in lower case, and the words around one that they may account for.
+NOTICES = tuple(x.encode() for x in (
+    "licensed under", "all rights reserved", "cookie policy", "privacy policy",
+    "terms of use", "terms of service", "enable javascript", "lorem ipsum",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen", "lizenziert unter",
+    "tous droits réservés", "politique de confidentialité", "conditions d'utilisation", "sous licence",
+    "todos los derechos reservados", "política de privacidad", "términos de uso", "bajo licencia",
+))
+NOTICE_WORDS = 30
 #: Characters that separate words; no other white space does.
 BLANKS = " \t\n\v\f\r"
 
@@ -47,7 +51,8 @@ def line_fault(line: bytes, words: int, marks_per_word: float = 0.2) -> str | No
     if marks > limit:
         return "punctuation"
     lowered = line.lower()
-    return "boilerplate" if any(x in lowered for x in NOTICES) else None
+    notices = sum(map(lowered.count, NOTICES))
+    return "boilerplate" if notices and words <= NOTICE_WORDS * notices else None
 
 
 def repeated_words(words: list[bytes]) -> int:

@@ -25,6 +25,16 @@ def test_vector_links_against_all_pairs(spark):
     assert all(found[1000 + i].n_links == 0 and found[1000 + i].kept for i in range(len(odd)))
 
 
+def test_vectors_link_with_those_of_their_length_only(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [2.0]), (6, [0.5]), (7, [1.0] * 9)]
+    found = near_vectors.group_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {
+        1: (1, 1), 2: (1, 1), 3: (1, 3), 4: (1, 3), 5: (1, 5), 6: (1, 5), 7: (0, 7)}
+    none = spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<double>")
+    assert [(r.n_links, r.kept) for r in near_vectors.group_vectors(none).collect()] == [(0, True)] * 2
+    assert near_vectors.group_vectors(none.limit(0)).count() == 0
+
+
 def test_copies_of_a_vector_count_as_links_but_are_compared_once(spark):
     rows = [(i, [1.0, 0.0]) for i in range(10, 40)] + [(5, [0.95, 0.1]), (6, [0.95, 0.1]), (7, [0.0, 1.0])]
     found = near_vectors.group_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), leaf_rows=10)
