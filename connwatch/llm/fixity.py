@@ -17,8 +17,8 @@ from connwatch.workspace import shared_folder
 RANGE_BYTES, FANOUT, LEVELS = 1 << 18, 32, 3
 
 
-def archive_pages(pages: DataFrame, pages_per_archive: int = 500) -> DataFrame:
-    """The pages as WARC response records: ``archive``, ``offset``, ``page_id``, ``record``.
+def archive_pages(pages: DataFrame, pages_per_archive: int = 500, date: str = "2000-01-01T00:00:00Z") -> DataFrame:
+    """The pages as WARC resource records of a ``date``: ``archive``, ``offset``, ``page_id``, ``record``.
 
     An archive holds the pages of a range of ids in order, each record beginning
     where the last one ends.  A null address or page is written as empty.
@@ -27,7 +27,7 @@ def archive_pages(pages: DataFrame, pages_per_archive: int = 500) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.col("page_id").cast("string"),
-        F.lit(">\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
+        F.lit(f">\r\nWARC-Date: {date}\r\nWARC-Target-URI: "), url, F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"),
     )
     records = pages.select(
@@ -45,7 +45,8 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
 
     The lowest level has a node for each offset, the next one for each range of
     ``RANGE_BYTES``, and so on; the last has one for each archive.  Records that
-    claim the same offset have their hashes side by side, in order.
+    claim the same offset have their hashes side by side, in order.  Every level is
+    written once, so that none is worked out again for those above it.
     """
     def joined(nodes: DataFrame, node) -> DataFrame:
         parts = F.sort_array(F.collect_list(F.struct("node", "hash")))
@@ -58,7 +59,7 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
     levels = [hashed.groupBy("archive", "node").agg(hashes).checkpoint()]
     for level in range(LEVELS):
         width = RANGE_BYTES if level == 0 else FANOUT
-        levels.append(joined(levels[-1], F.expr(f"node div {width}")))
+        levels.append(joined(levels[-1], F.expr(f"node div {width}")).checkpoint())
     return [*levels, joined(levels[-1], F.lit(0).cast("long"))]
 
 
