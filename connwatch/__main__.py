@@ -3,6 +3,8 @@
     python -m connwatch serve --training s3a://bucket/train/*.csv \\
         --brokers kafka:9092 --root s3a://bucket/detector
     python -m connwatch score-missed --archive /data/topic --root /data/detector
+    python -m connwatch retrain --training s3a://bucket/train/*.csv \\
+        --archive /data/topic --root /data/detector
     python -m connwatch holdout_accuracy /data/tables --rows 5
 
 ``serve`` runs until it is stopped or a query fails. The same command starts it
@@ -18,9 +20,10 @@ import inspect
 from pyspark.sql import DataFrame, SparkSession
 
 from connwatch.plans import jobs
-from connwatch.schemas import TRAFFIC_TOPIC
+from connwatch.schemas import TOPIC_SCHEMA, TRAFFIC_TOPIC
+from connwatch.sources.tables import read_csv_lines
 from connwatch.sources.topic import archive_stream, kafka_stream
-from connwatch.streaming import service
+from connwatch.streaming import retraining, service
 from connwatch.workspace import Layout
 
 
@@ -45,7 +48,8 @@ def serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         messages = archive_stream(spark, args.archive, args.topic, args.starting, position=layout.start)
     # A broker never repeats an offset; an archive may hold a delivery twice.
     return service.serve(spark, args.training, messages, layout, args.topic, args.until_consumed,
-                         dedupe=not args.brokers, trigger={"processingTime": args.every})
+                         dedupe=not args.brokers, trigger={"processingTime": args.every},
+                         keep_model=args.keep_model)
 
 
 def score_missed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -53,6 +57,12 @@ def score_missed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return service.score_missed(spark, args.archive, Layout(args.root), args.topic, not args.service_runs)
 
 
+def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Teach the service's model from archived traffic; see :func:`connwatch.streaming.retraining.retrain`."""
+    messages = spark.read.schema(TOPIC_SCHEMA).parquet(args.archive)
+    return retraining.retrain(spark, read_csv_lines(spark, args.training), messages, Layout(args.root), topic=args.topic)
+
+
 def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job_table()[args.command](spark, args.folder)
 
@@ -75,11 +85,16 @@ def arguments() -> argparse.ArgumentParser:
     live.add_argument("--starting", default="latest", help="latest, earliest or Kafka's JSON offsets; holds for the first start")
     live.add_argument("--every", default="0 seconds", help="time between micro-batches; 0 for as soon as possible")
     live.add_argument("--until-consumed", action="store_true", help="end once all that has arrived is scored")
+    live.add_argument("--keep-model", action="store_true", help="go on with the model in use instead of training again")
+    taught = command("retrain", retraining.retrain)
+    taught.set_defaults(run=retrain)
+    taught.add_argument("--training", required=True, help="the labelled CSV files that the service was trained from")
+    taught.add_argument("--archive", required=True, help="folder with the topic's deliveries as Parquet files")
     missed = command("score-missed", service.score_missed)
     missed.set_defaults(run=score_missed)
     missed.add_argument("--archive", required=True, help="folder with the topic's deliveries as Parquet files")
     missed.add_argument("--service-runs", action="store_true", help="leave quarantine, alerts and accuracy to the running service")
-    for added in (live, missed):
+    for added in (live, taught, missed):
         added.add_argument("--root", required=True, help="folder for the model, the tables and the checkpoints")
         added.add_argument("--topic", default=TRAFFIC_TOPIC)
     for name, job in sorted(job_table().items()):

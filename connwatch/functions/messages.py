@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from connwatch.schemas import DECODED_SCHEMA
+from connwatch.schemas import DECODED_SCHEMA, TEXT_MEASUREMENTS
 
 # Variant type names of JSON integers.
 _JSON_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -34,11 +34,11 @@ def encode_record_json(record_columns: list[str], integer_columns: list[str]) ->
 _SEAL = "_seal"
 
 
-def _wire_schema() -> T.StructType:
-    """The decode schema, with text fields read as variants so their JSON type is known, and the seal."""
+def _wire_schema(schema: T.StructType) -> T.StructType:
+    """The decode schema, with text measurements read as variants so their JSON type is known, and the seal."""
     return T.StructType([
-        *(T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType, True)
-          for f in DECODED_SCHEMA.fields),
+        *(T.StructField(f.name, T.VariantType() if f.name in TEXT_MEASUREMENTS else f.dataType, True)
+          for f in schema.fields),
         T.StructField(_SEAL, T.LongType(), True),
     ])
 
@@ -51,8 +51,8 @@ def _json_text(v: Column) -> Column:
     return F.when(scalar, F.try_variant_get(v, "$", "string"))
 
 
-def decode_traffic_fields(json_text: Column) -> Column:
-    """Parse a traffic payload into a struct of the five scorer fields, as read off the wire.
+def decode_traffic_fields(json_text: Column, schema: T.StructType = DECODED_SCHEMA) -> Column:
+    """Parse a traffic payload into a struct of the fields of ``schema``, as read off the wire.
 
     The text must be one JSON object; anything else (invalid, truncated, an
     array, a bare value, several objects, text after the object) yields all-null
@@ -60,8 +60,9 @@ def decode_traffic_fields(json_text: Column) -> Column:
     holds the text's own hash as a seal, so that no text can end the array early and
     go unnoticed. Names match exactly and unknown keys are ignored. The integer fields take JSON integers within the
     32-bit range only: quoted numbers, fractions, exponents and larger values
-    become null. ``protocol_type`` is still a variant here; pass it through
-    :func:`json_scalar_text` to get its text.
+    become null. Text measurements such as ``protocol_type`` are still variants here;
+    pass them through :func:`json_scalar_text` to get their text. Any other field that
+    ``schema`` has as a string takes the text of any JSON value.
 
     Expand the struct with a generator (``inline(array(...))``) rather than
     field by field: Spark rewrites each field access of a ``from_json`` into a
@@ -70,10 +71,10 @@ def decode_traffic_fields(json_text: Column) -> Column:
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     seal = F.xxhash64(json_text)
     sealed = F.concat(F.lit("["), json_text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
-    parsed = F.from_json(sealed, T.ArrayType(_wire_schema()), strict)
+    parsed = F.from_json(sealed, T.ArrayType(_wire_schema(schema)), strict)
     whole = F.filter(F.array(parsed), lambda found: (F.size(found) == 2) & (found[1][_SEAL] == seal))
     fields = F.transform(whole, lambda found: F.when(
-        found[0].isNotNull(), F.struct(*(found[0][f.name].alias(f.name) for f in DECODED_SCHEMA.fields))))
+        found[0].isNotNull(), F.struct(*(found[0][f.name].alias(f.name) for f in schema.fields))))
     return F.get(fields, 0)
 
 

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from connwatch.functions.messages import decode_traffic_fields, json_scalar_text, payload_text
 from connwatch.operators.partitioning import first_deliveries, local_distinct
-from connwatch.schemas import FEATURES, TRAFFIC_TOPIC
+from connwatch.operators.training import typed_token_sql
+from connwatch.schemas import (
+    DECODED_SCHEMA,
+    FEATURES,
+    MEASUREMENTS,
+    RECORD_WIRE_SCHEMA,
+    TEXT_MEASUREMENTS,
+    TRAFFIC_TOPIC,
+)
 
 
 def subscribe(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = True) -> DataFrame:
@@ -28,27 +37,35 @@ def subscribe(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = Tr
     return one_topic.distinct()
 
 
+def decode_fields(messages: DataFrame, keep: list[str], schema: T.StructType = DECODED_SCHEMA) -> DataFrame:
+    """The ``keep`` columns and the payload's fields; all null for a payload that can't be read.
+
+    The payload is parsed once per row: the decode runs in a generator so that later
+    filters cannot be pushed beneath it and repeat the parse.
+    """
+    wire = messages.select(
+        *keep, F.inline(F.array(decode_traffic_fields(payload_text(F.col("value")), schema)))
+    )
+    return wire.withColumns(
+        {c: json_scalar_text(F.col(c)) for c in schema.fieldNames() if c in TEXT_MEASUREMENTS})
+
+
 def decode_messages(messages: DataFrame, keep: list[str] | None = None,
-                    features: list[str] = FEATURES) -> DataFrame:
-    """Decode payloads into the five typed fields and drop rows missing a feature.
+                    features: list[str] = FEATURES, schema: T.StructType = DECODED_SCHEMA) -> DataFrame:
+    """Decode payloads into the fields of ``schema`` and drop rows missing a feature.
 
     ``keep`` lists message columns to carry along (``partition`` and
-    ``offset`` by default). The payload is parsed once per row: the decode runs
-    in a generator so the null filter cannot be pushed beneath it and repeat
-    the parse.
+    ``offset`` by default).
     """
     if keep is None:
         keep = ["partition", "offset"]
-    wire = messages.select(
-        *keep, F.inline(F.array(decode_traffic_fields(payload_text(F.col("value")))))
-    )
-    decoded = wire.withColumn("protocol_type", json_scalar_text(F.col("protocol_type")))
-    return decoded.dropna(subset=features)
+    return decode_fields(messages, keep, schema).dropna(subset=features)
 
 
 def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = True,
-                    features: list[str] = FEATURES, keep: list[str] | None = None) -> DataFrame:
-    """Traffic messages decoded into ``partition, offset`` and the five fields, each offset once.
+                    features: list[str] = FEATURES, keep: list[str] | None = None,
+                    schema: T.StructType = DECODED_SCHEMA) -> DataFrame:
+    """Traffic messages decoded into ``partition, offset`` and the fields of ``schema``, each offset once.
 
     Payloads are decoded where they are read, and only the small decoded rows
     are shuffled for the de-duplication. Copies of a delivery are identical,
@@ -63,14 +80,36 @@ def decoded_traffic(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: boo
     needs no shuffle and no state.
     """
     topic_rows = messages.where(F.col("topic") == F.lit(topic))
-    decoded = decode_messages(topic_rows, keep, features)
-    if not dedupe:
-        return decoded
+    decoded = decode_messages(topic_rows, keep, features, schema)
+    return each_once(decoded) if dedupe else decoded
+
+
+def each_once(decoded: DataFrame) -> DataFrame:
+    """Rows of one topic without copies of a delivery, which are equal in every column."""
     if not decoded.isStreaming:
         return decoded.distinct()
     return first_deliveries(local_distinct(decoded))
 
 
+def traffic_records(messages: DataFrame, topic: str = TRAFFIC_TOPIC, dedupe: bool = True) -> DataFrame:
+    """Every traffic message with its 41 typed measurements and ``label``, usable or not.
+
+    ``usable`` is false for messages that lack a feature or can't be read at all;
+    these keep their bytes in ``value``, which is null for all others. A measurement
+    other than the features and texts takes a JSON number or string that reads as in a
+    training line, and is null otherwise.
+    """
+    keep = ["partition", "offset", "timestamp", "value"]
+    wire = decode_fields(messages.where(F.col("topic") == F.lit(topic)), keep, RECORD_WIRE_SCHEMA)
+    usable = " AND ".join(f"`{c}` IS NOT NULL" for c in FEATURES)
+    typed = [f"`{c}`" if c in FEATURES or c in TEXT_MEASUREMENTS else f"{typed_token_sql(c, f'`{c}`')} AS `{c}`"
+             for c in MEASUREMENTS]
+    records = wire.selectExpr(
+        "partition", "offset", "timestamp", *typed, "label",
+        f"CASE WHEN NOT ({usable}) THEN value END AS value", f"{usable} AS usable")
+    return each_once(records) if dedupe else records
+
+
 def decode_outcomes(messages: DataFrame, topic: str = TRAFFIC_TOPIC,
                     features: list[str] = FEATURES) -> DataFrame:
     """One row: distinct messages, traffic messages, decoded rows and dropped rows.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from connwatch.operators.model import correctness
@@ -10,6 +10,8 @@ from connwatch.schemas import PREDICTION_COLUMNS
 
 ATTACK = 1.0
 INCIDENT_ROWS = 10
+# Seconds without an attack that end an incident.
+INCIDENT_GAP = 600
 
 # Status values of the live report.
 STATUS_NO_DATA = "no_data"
@@ -86,6 +88,29 @@ def hourly_counts(scored: DataFrame) -> DataFrame:
              "blocked_threats", "correct_rows")
 
 
+def attack_waves(found: DataFrame, gap_seconds: int = INCIDENT_GAP) -> DataFrame:
+    """Group attacks into incidents: one row for each wave of one protocol and service.
+
+    An attack belongs to a wave if it comes less than ``gap_seconds`` after the one
+    before it, by ``timestamp``. Attacks within one stretch of that length always
+    belong together, so they are first summed up by stretch, where they are read;
+    only these sums are put in order, and a busy service costs no more than a quiet one.
+    """
+    gap, names = gap_seconds * 1_000_000, ["protocol_type", "service"]
+    time = F.unix_micros("timestamp")
+    stretches = found.groupBy(*names, (time - F.pmod(time, F.lit(gap))).alias("_stretch")).agg(
+        F.min("timestamp").alias("started"), F.max("timestamp").alias("ended"),
+        F.count(F.lit(1)).alias("attacks"),
+        F.sum("src_bytes").alias("src_bytes"), F.sum("dst_bytes").alias("dst_bytes"))
+    order = Window.partitionBy(*names).orderBy("_stretch")
+    pause = F.unix_micros("started") - F.unix_micros(F.lag("ended").over(order))
+    waves = stretches.withColumn("_new", F.when(pause < gap, 0).otherwise(1)).withColumn(
+        "_wave", F.sum("_new").over(order))
+    return waves.groupBy(*names, "_wave").agg(
+        F.min("started").alias("started"), F.max("ended").alias("ended"),
+        *(F.sum(c).alias(c) for c in ("attacks", "src_bytes", "dst_bytes"))).drop("_wave")
+
+
 def status_of(scanned, blocked):
     """Status text from the row and attack counts."""
     return (F.when(scanned == 0, F.lit(STATUS_NO_DATA))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from connwatch.operators import capture, decode, files, reports, training
+from connwatch.functions.dates import utc_date
+from connwatch.operators import capture, decode, drift, files, reports, training
 from connwatch.operators.model import (
     DEFAULT_SEED,
     ForestParams,
@@ -20,6 +21,7 @@ from connwatch.operators.model import (
 )
 from connwatch.operators.partitioning import fit_parts, in_fixed_parts
 from connwatch.schemas import (
+    DECODED_SCHEMA,
     FEATURES,
     LINE_SCHEMA,
     LISTING_SCHEMA,
@@ -30,7 +32,9 @@ from connwatch.schemas import (
 from connwatch.sources.store import fingerprint, is_file
 from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
+from connwatch.streaming.archive import read_archive, start_archive
 from connwatch.streaming.replay import start_replay
+from connwatch.streaming.retraining import retrain, use_model
 from connwatch.streaming.restart import drain, stop_after_commits
 from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
@@ -68,6 +72,14 @@ HOURLY_SCHEMA = T.StructType([
       for c in ("traffic_scanned", "labelled_attacks", "blocked_threats", "correct_rows")],
 ])
 
+# The scorer's fields and the service a connection went to.
+SERVICE_SCHEMA = T.StructType([*DECODED_SCHEMA.fields, T.StructField("service", T.StringType(), True)])
+
+ATTACK_SCHEMA = T.StructType([
+    T.StructField("timestamp", T.TimestampType(), True),
+    *(SERVICE_SCHEMA[c] for c in ("protocol_type", "service", "src_bytes", "dst_bytes")),
+])
+
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType(), True),
     T.StructField("topic", T.StringType(), True),
@@ -348,6 +360,45 @@ def hourly_detection(spark: SparkSession, folder: str) -> DataFrame:
     return read_latest(spark, layout.dashboard, HOURLY_SCHEMA)
 
 
+def attack_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted attacks grouped into incidents: one row for each wave against a service.
+
+    A stream collects the attacks with their own timestamps; the waves are formed over
+    all of them, so a late message still counts and may join two waves into one.
+    """
+    layout = Layout(new_root(spark, "incidents"))
+    decoded = decode.decoded_traffic(
+        _message_stream(spark, folder), keep=["partition", "offset", "timestamp"], schema=SERVICE_SCHEMA)
+    found = reports.attacks(score(_model(spark, folder), decoded)).select(*ATTACK_SCHEMA.fieldNames())
+    drain(start_table_sink(found, layout.alerts, layout.checkpoint("alerts"), DRAIN))
+    return reports.attack_waves(read_sink_table(spark, layout.alerts, ATTACK_SCHEMA))
+
+
+def archive_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable traffic message with all its measurements, archived by date; the others are set aside."""
+    layout = Layout(new_root(spark, "archive"))
+    drain(start_archive(_message_stream(spark, folder), layout, DRAIN))
+    return read_archive(spark, layout)
+
+
+def traffic_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each measurement of live traffic has moved away from the training data, by UTC date."""
+    root = new_root(spark, "drift")
+    usable = decode.traffic_records(_messages(spark, folder)).where("usable")
+    live = usable.withColumn("date", utc_date(F.col("timestamp")))
+    trained = training_csv_scan(spark, folder).dropna(subset=FEATURES)
+    drift.value_counts(live, "date").write.parquet(f"{root}/live")
+    drift.value_counts(trained).write.parquet(f"{root}/training")
+    return drift.drift(spark.read.parquet(f"{root}/training"), spark.read.parquet(f"{root}/live"))
+
+
+def retrain_from_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain with labelled live traffic added, and use the new model only if it judges the latest day better."""
+    layout, lines = Layout(new_root(spark, "retraining")), _lines(spark, folder, TRAIN_LINES)
+    use_model(spark, layout, layout.model, train_detector(lines, layout.model).summary["training_rows"])
+    return retrain(spark, lines, _messages(spark, folder), layout)
+
+
 def report_by_delivery(spark: SparkSession, feed: DataFrame, model: PipelineModel,
                        layout: Layout) -> DataFrame:
     """The live report as it stood after each ``delivery`` of a topic feed.

@@ -55,6 +55,32 @@ DECODED_SCHEMA = T.StructType([
     T.StructField("label", T.IntegerType(), True),
 ])
 
+# All fields of a traffic message as they are read first: integers where the wire
+# must carry a JSON integer, text everywhere else.
+RECORD_WIRE_SCHEMA = T.StructType([
+    T.StructField(c, T.IntegerType() if c in FEATURES or c == "label" else T.StringType(), True)
+    for c in [*MEASUREMENTS, "label"]
+])
+
+# Traffic messages with all their measurements, typed.
+RECORD_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("timestamp", T.TimestampType(), True),
+    *(T.StructField(c, T.StringType() if c in TEXT_MEASUREMENTS
+                    else T.DoubleType() if c in RATE_MEASUREMENTS else T.IntegerType(), True)
+      for c in MEASUREMENTS),
+    T.StructField("label", T.IntegerType(), True),
+])
+
+# Traffic messages that can't be used, as they came.
+REJECT_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("offset", T.LongType(), True),
+    T.StructField("timestamp", T.TimestampType(), True),
+    T.StructField("value", T.BinaryType(), True),
+])
+
 # Rows of the prediction and quarantine tables.
 PREDICTION_SCHEMA = T.StructType(
     list(DECODED_SCHEMA.fields)

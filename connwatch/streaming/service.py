@@ -29,6 +29,7 @@ from connwatch.sources.store import path_exists
 from connwatch.sources.tables import read_csv_lines
 from connwatch.sources.topic import skipped_stream
 from connwatch.streaming.restart import drain
+from connwatch.streaming.retraining import model_in_use, use_model
 from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
     MESSAGE_ID,
@@ -217,14 +218,14 @@ def score_missed(spark: SparkSession, archive: str, layout: Layout, topic: str =
                  follow: bool = True) -> DataFrame:
     """Score the archived messages that a service started at ``latest`` skipped.
 
-    They are scored with the service's saved model and become part of the
+    They are scored with the service's model in use and become part of the
     prediction table; running this again adds nothing. Quarantine, alerts and
     running accuracy take them up too: here with ``follow``, or by themselves if
     the service is running, which needs ``follow`` off. Returns the added rows
     with their ``partition`` and ``offset``.
     """
-    skipped = skipped_stream(spark, archive, layout.start)
-    drain(start_missed(skipped, load_model(layout.model), layout, DRAIN, topic))
+    skipped, used = skipped_stream(spark, archive, layout.start), model_in_use(spark, layout)
+    drain(start_missed(skipped, load_model(used.model if used else layout.model), layout, DRAIN, topic))
     if follow:
         drain_followers(spark, layout)
     ids = [f for f in TOPIC_SCHEMA.fields if f.name in MESSAGE_ID]
@@ -232,20 +233,28 @@ def score_missed(spark: SparkSession, archive: str, layout: Layout, topic: str =
 
 
 def serve(spark: SparkSession, training: str, messages: DataFrame, layout: Layout,
-          topic: str = TRAFFIC_TOPIC, until_consumed: bool = False, dedupe: bool = False, trigger: dict | None = None) -> DataFrame:
+          topic: str = TRAFFIC_TOPIC, until_consumed: bool = False, dedupe: bool = False, trigger: dict | None = None,
+          keep_model: bool = False) -> DataFrame:
     """Train from CSV files, run the service until a query stops, and report its totals.
 
+    With ``keep_model`` a service that has a model in use, such as a retrained one,
+    goes on with it instead of training again.
+
     ``until_consumed`` ends it once everything that has arrived is scored. Started
     again on the same ``layout``, the service goes on where it stopped. One row:
     usable training rows, rows scanned and quarantined, and the running accuracy.
     """
-    summary = train_detector(read_csv_lines(spark, training), layout.model).summary
-    model = load_model(layout.model)
+    used = model_in_use(spark, layout) if keep_model else None
+    if used is None:
+        summary = train_detector(read_csv_lines(spark, training), layout.model).summary
+        use_model(spark, layout, layout.model, summary["training_rows"])
+        used = model_in_use(spark, layout)
+    model = load_model(used.model)
     if until_consumed:
         run_until_consumed(spark, messages, model, layout, topic, dedupe)
     else:
         run_queries(start_service(spark, messages, model, layout, trigger, topic, dedupe))
-    rows = F.lit(summary["training_rows"]).cast("bigint").alias("training_rows")
+    rows = F.lit(used.training_rows).cast("bigint").alias("training_rows")
     return service_totals(spark, layout).select(rows, "*")
 
 

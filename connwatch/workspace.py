@@ -10,6 +10,7 @@ Everything lives under one root, as on an object store bucket::
     <root>/alerts                 <root>/checkpoints/alerts
     <root>/accuracy               <root>/checkpoints/accuracy
     <root>/dashboard              <root>/checkpoints/dashboard
+    <root>/traffic                <root>/checkpoints/traffic
 
 The default root is a new folder under the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``), so executors and the driver see the same files and
@@ -67,6 +68,11 @@ class Layout:
     def model(self) -> str:
         return self._p("models", "rf-model")
 
+    @property
+    def in_use(self) -> str:
+        """Records of the models that came into use, the latest with the highest number."""
+        return self._p("models", "in-use")
+
     @property
     def predictions(self) -> str:
         return self._p("predictions")
@@ -101,6 +107,11 @@ class Layout:
     def dashboard(self) -> str:
         return self._p("dashboard")
 
+    @property
+    def traffic(self) -> str:
+        """Every traffic message with all its measurements."""
+        return self._p("traffic")
+
     @property
     def messages(self) -> str:
         return self._p("messages")
