@@ -5,6 +5,7 @@
     python -m connwatch score-missed --archive /data/topic --root /data/detector
     python -m connwatch retrain --training s3a://bucket/train/*.csv \\
         --archive /data/topic --root /data/detector
+    python -m connwatch rescore --root /data/detector
     python -m connwatch holdout_accuracy /data/tables --rows 5
 
 ``serve`` runs until it is stopped or a query fails. The same command starts it
@@ -19,11 +20,12 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
+from connwatch.operators.model import load_model
 from connwatch.plans import jobs
 from connwatch.schemas import TOPIC_SCHEMA, TRAFFIC_TOPIC
 from connwatch.sources.tables import read_csv_lines
 from connwatch.sources.topic import archive_stream, kafka_stream
-from connwatch.streaming import retraining, service
+from connwatch.streaming import rescoring, retraining, service
 from connwatch.workspace import Layout
 
 
@@ -63,6 +65,13 @@ def retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return retraining.retrain(spark, read_csv_lines(spark, args.training), messages, Layout(args.root), topic=args.topic)
 
 
+def rescore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the stored verdicts up to date; see :func:`connwatch.streaming.rescoring.rescore_predictions`."""
+    layout = Layout(args.root)
+    used = retraining.model_in_use(spark, layout)
+    return rescoring.rescore_predictions(spark, layout, load_model(used.model if used else layout.model))
+
+
 def run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job_table()[args.command](spark, args.folder)
 
@@ -94,8 +103,11 @@ def arguments() -> argparse.ArgumentParser:
     missed.set_defaults(run=score_missed)
     missed.add_argument("--archive", required=True, help="folder with the topic's deliveries as Parquet files")
     missed.add_argument("--service-runs", action="store_true", help="leave quarantine, alerts and accuracy to the running service")
-    for added in (live, taught, missed):
+    again = command("rescore", rescoring.rescore_predictions)
+    again.set_defaults(run=rescore)
+    for added in (live, taught, missed, again):
         added.add_argument("--root", required=True, help="folder for the model, the tables and the checkpoints")
+    for added in (live, taught, missed):
         added.add_argument("--topic", default=TRAFFIC_TOPIC)
     for name, job in sorted(job_table().items()):
         added = command(name, job)

@@ -34,12 +34,14 @@ from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
 from connwatch.streaming.archive import read_archive, start_archive
 from connwatch.streaming.replay import start_replay
-from connwatch.streaming.retraining import retrain, use_model
+from connwatch.streaming.rescoring import rescore_predictions as rescore
+from connwatch.streaming.retraining import retrain, stored_labelled_traffic, teach, use_model
 from connwatch.streaming.restart import drain, stop_after_commits
 from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
     DASHBOARD_SCHEMA,
     read_predictions,
+    read_quarantine,
     start_dashboard,
     start_quarantine,
     start_scoring,
@@ -296,7 +298,7 @@ def score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantine table: every predicted attack of the prediction table, once."""
-    return read_sink_table(spark, service_layout(spark, folder).quarantine, PREDICTION_SCHEMA)
+    return read_quarantine(spark, service_layout(spark, folder))
 
 
 def alert_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,8 +330,7 @@ def incident_log(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Whether quarantine holds exactly the predicted attacks, as counts of unmatched rows."""
     layout = service_layout(spark, folder)
-    return reports.reconcile(
-        read_predictions(spark, layout), read_sink_table(spark, layout.quarantine, PREDICTION_SCHEMA))
+    return reports.reconcile(read_predictions(spark, layout), read_quarantine(spark, layout))
 
 
 def prediction_dedup_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,6 +400,14 @@ def retrain_from_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return retrain(spark, lines, _messages(spark, folder), layout)
 
 
+def rescore_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the topic, retrain from its labelled traffic, and bring predictions and quarantine up to date."""
+    layout, messages = Layout(new_root(spark, "rescoring")), _messages(spark, folder)
+    drain(start_scoring(_message_stream(spark, folder), _model(spark, folder), layout, DRAIN))
+    path, _ = teach(_lines(spark, folder, TRAIN_LINES), stored_labelled_traffic(messages), layout)
+    return rescore(spark, layout, load_model(path))
+
+
 def report_by_delivery(spark: SparkSession, feed: DataFrame, model: PipelineModel,
                        layout: Layout) -> DataFrame:
     """The live report as it stood after each ``delivery`` of a topic feed.
@@ -447,7 +456,7 @@ def restart_scoring(spark: SparkSession, messages: DataFrame, model: PipelineMod
     drain(start_scoring(messages, model, layout, DRAIN))
     drain(start_quarantine(spark, layout, DRAIN))
     predictions = read_predictions(spark, layout)
-    quarantined = read_sink_table(spark, layout.quarantine, PREDICTION_SCHEMA)
+    quarantined = read_quarantine(spark, layout)
     return predictions.agg(
         F.count(F.lit(1)).alias("prediction_rows"),
         F.count_if(F.col("prediction") == F.lit(1.0)).alias("prediction_attack_rows"),

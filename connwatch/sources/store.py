@@ -47,6 +47,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [x.getPath().getName() for x in fs.listStatus(hpath)] if fs.exists(hpath) else []
 
 
+def numbered(spark: SparkSession, folder: str) -> list[int]:
+    """The numbers that name entries of ``folder``, latest first."""
+    return sorted((int(x) for x in names_in(spark, folder) if x.isdigit()), reverse=True)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make a folder, and those above it, unless it exists."""
     hpath, fs = _filesystem(spark, path)

@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from connwatch.operators.reports import compare_rows
-from connwatch.schemas import PREDICTION_COLUMNS, PREDICTION_SCHEMA
-from connwatch.sources.store import literal_path, names_in, path_exists, relative_path, walk
+from connwatch.schemas import PREDICTION_COLUMNS
+from connwatch.sources.store import numbered, path_exists, relative_path, walk
 from connwatch.streaming.restart import drain
-from connwatch.streaming.scoring import prediction_stream, read_predictions
+from connwatch.streaming.scoring import prediction_stream, read_files, read_predictions
 from connwatch.workspace import Layout
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -41,8 +41,8 @@ Files = dict[str, list[tuple[str, int]]]
 
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """The number of the newest complete version."""
-    numbers = sorted((int(x) for x in names_in(spark, f"{table}/versions") if x.isdigit()), reverse=True)
-    return next((n for n in numbers if path_exists(spark, f"{table}/versions/{n}/_SUCCESS")), None)
+    versions = f"{table}/versions"
+    return next((n for n in numbered(spark, versions) if path_exists(spark, f"{versions}/{n}/_SUCCESS")), None)
 
 
 def version_files(spark: SparkSession, table: str, version: int | None) -> DataFrame:
@@ -52,12 +52,6 @@ def version_files(spark: SparkSession, table: str, version: int | None) -> DataF
     return spark.read.schema(VERSION).parquet(f"{table}/versions/{version}")
 
 
-def read_files(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
-    if not paths:
-        return spark.createDataFrame([], PREDICTION_SCHEMA)
-    return spark.read.schema(PREDICTION_SCHEMA).parquet(*(literal_path(f"{table}/{x}") for x in paths))
-
-
 def read_compacted(spark: SparkSession, layout: Layout, first: dt.date | str | None = None,
                    last: dt.date | str | None = None) -> DataFrame:
     """The compacted table as of its latest version; with ``first`` or ``last``, only files of those UTC dates."""
@@ -146,6 +140,7 @@ def compact_predictions(spark: SparkSession, layout: Layout, target_bytes: int =
 
     It holds the same rows, split by the UTC date of ``timestamp``. No file exceeds
     twice ``target_bytes``, and no two files of a date would fit into it together.
+    Verdicts are those that live scoring gave, also where a newer model has replaced them.
     Live scoring and readers of either table may go on meanwhile.
     """
     new = prediction_stream(spark, layout, metadata=("file_path", "file_size"))

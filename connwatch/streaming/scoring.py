@@ -17,7 +17,7 @@ from connwatch.operators.decode import decoded_traffic
 from connwatch.operators.model import score
 from connwatch.operators.reports import accuracy, attacks, traffic_counters, with_status
 from connwatch.schemas import PREDICTION_COLUMNS, PREDICTION_SCHEMA, TRAFFIC_TOPIC
-from connwatch.sources.store import make_folder, path_exists
+from connwatch.sources.store import literal_path, make_folder, numbered, path_exists, relative_path
 from connwatch.streaming.sinks import (
     CONSOLE,
     DATE_COLUMN,
@@ -86,17 +86,53 @@ def start_missed(messages: DataFrame, model: PipelineModel, layout: Layout,
     return start_table_sink(rows, layout.missed, layout.checkpoint("missed"), trigger, "missed")
 
 
-def read_predictions(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The committed rows of the prediction table, those added for missed messages included."""
+def read_files(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """The scored rows of some files, named as seen from ``folder``."""
+    if not paths:
+        return spark.createDataFrame([], PREDICTION_SCHEMA)
+    return spark.read.schema(PREDICTION_SCHEMA).parquet(*(literal_path(f"{folder}/{x}") for x in paths))
+
+
+def streamed_predictions(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The committed rows that scoring has stored, those added for missed messages included."""
     live = read_table(spark, layout.predictions, PREDICTION_SCHEMA)
     if not path_exists(spark, layout.missed):
         return live
     return live.unionByName(read_table(spark, layout.missed, PREDICTION_SCHEMA))
 
 
+def file_names(rows: DataFrame, layout: Layout) -> list[str]:
+    """The files that ``rows`` are read from, as seen from the layout's root."""
+    return [relative_path(x, layout.root) for x in rows.inputFiles()]
+
+
+def _current_rows(spark: SparkSession, layout: Layout, table: str, streamed: DataFrame) -> DataFrame:
+    """``table`` of the latest rescored version, and those files of the ``streamed`` rows that were added since."""
+    version = next((f"{layout.rescored}/{n}" for n in numbered(spark, layout.rescored)
+                    if path_exists(spark, f"{layout.rescored}/{n}/replaced/_SUCCESS")), None)
+    if version is None:
+        return streamed
+    replaced = {r.path for r in spark.read.schema("path string").parquet(f"{version}/replaced").collect()}
+    added = [x for x in file_names(streamed, layout) if x not in replaced]
+    return read_table(spark, f"{version}/{table}", PREDICTION_SCHEMA).unionByName(read_files(spark, layout.root, added))
+
+
+def read_predictions(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The prediction table: its committed rows, those added for missed messages included.
+
+    Rows that were scored again have the verdicts of the newer model.
+    """
+    return _current_rows(spark, layout, "predictions", streamed_predictions(spark, layout))
+
+
+def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
+    """The quarantine table: the predicted attacks, as of the same models as the prediction table."""
+    return _current_rows(spark, layout, "quarantine", read_table(spark, layout.quarantine, PREDICTION_SCHEMA))
+
+
 def prediction_stream(spark: SparkSession, layout: Layout,
                       max_files_per_trigger: int | None = None, metadata: tuple[str, ...] = ()) -> DataFrame:
-    """Follow the prediction table, as :func:`read_predictions` reads it."""
+    """Follow the rows that scoring adds to the prediction table, with the verdicts that it gives them."""
     make_folder(spark, layout.missed)
     live, missed = (table_stream(spark, path, PREDICTION_SCHEMA, max_files_per_trigger, metadata)
                     for path in (layout.predictions, layout.missed))

@@ -34,6 +34,7 @@ from connwatch.streaming.scoring import (
     ACCURACY_SCHEMA,
     MESSAGE_ID,
     read_predictions,
+    read_quarantine,
     start_accuracy,
     start_alerts,
     start_missed,
@@ -261,7 +262,7 @@ def serve(spark: SparkSession, training: str, messages: DataFrame, layout: Layou
 def service_totals(spark: SparkSession, layout: Layout) -> DataFrame:
     """One row: rows scanned, rows quarantined and the last running accuracy."""
     scanned = read_predictions(spark, layout).agg(F.count(F.lit(1)))
-    quarantined = read_table(spark, layout.quarantine, PREDICTION_SCHEMA).agg(F.count(F.lit(1)))
+    quarantined = read_quarantine(spark, layout).agg(F.count(F.lit(1)))
     acc = read_latest(spark, layout.accuracy, ACCURACY_SCHEMA).agg(F.max("live_accuracy"))
     return spark.range(1).select(
         scanned.scalar().alias("scanned"),

@@ -6,6 +6,7 @@ Everything lives under one root, as on an object store bucket::
     <root>/predictions            <root>/checkpoints/predictions
     <root>/predictions-missed     <root>/checkpoints/missed
     <root>/predictions-compacted  <root>/checkpoints/compacted
+    <root>/rescored
     <root>/quarantine             <root>/checkpoints/quarantine
     <root>/alerts                 <root>/checkpoints/alerts
     <root>/accuracy               <root>/checkpoints/accuracy
@@ -86,6 +87,11 @@ class Layout:
     def compacted(self) -> str:
         return self._p("predictions-compacted")
 
+    @property
+    def rescored(self) -> str:
+        """Versions of the stored predictions and the quarantine with the verdicts of a newer model."""
+        return self._p("rescored")
+
     @property
     def start(self) -> str:
         """Where the position is stored at which live scoring first started."""
