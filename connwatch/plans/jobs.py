@@ -29,7 +29,7 @@ from connwatch.schemas import (
     PREDICTION_SCHEMA,
     TOPIC_SCHEMA,
 )
-from connwatch.sources.store import fingerprint, is_file
+from connwatch.sources.store import fingerprint, is_file, make_folder
 from connwatch.sources.tables import read_table, table_path
 from connwatch.sources.topic import archive_stream
 from connwatch.streaming.archive import read_archive, start_archive
@@ -412,22 +412,29 @@ def report_by_delivery(spark: SparkSession, feed: DataFrame, model: PipelineMode
                        layout: Layout) -> DataFrame:
     """The live report as it stood after each ``delivery`` of a topic feed.
 
-    Deliveries reach the topic's archive one by one, in ascending order. Each
-    is scored into the prediction table and then counted by the dashboard
-    stream; both resume from their checkpoints, so no delivery is read twice.
-    One row per delivery; one without usable messages repeats the counts.
+    Deliveries reach the topic's archive one by one, in ascending order, while scoring
+    and the dashboard run as they do in the service. Each delivery is shown once both
+    have taken it up. One row per delivery; one without usable messages repeats the counts.
     """
     split, archive = f"{layout.root}/deliveries", layout.messages
-    feed.repartition("delivery", "partition").write.partitionBy("delivery").parquet(split)
+    feed.write.partitionBy("delivery").parquet(split)
     deliveries = [r.delivery for r in feed.select("delivery").distinct().orderBy("delivery").collect()]
+    make_folder(spark, archive)
+    queries = [start_scoring(archive_stream(spark, archive), model, layout)]
     shown = []
-    for delivery in deliveries:
-        arrived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{split}/delivery={delivery}")
-        arrived.write.mode("append").parquet(archive)
-        drain(start_scoring(archive_stream(spark, archive), model, layout, DRAIN))
-        drain(start_dashboard(spark, layout, trigger=DRAIN))
-        latest = read_latest(spark, layout.dashboard, DASHBOARD_SCHEMA).first()
-        shown.append((delivery, *(latest or (0, 0, reports.STATUS_NO_DATA))))
+    try:
+        for delivery in deliveries:
+            arrived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{split}/delivery={delivery}")
+            arrived.write.mode("append").parquet(archive)
+            queries[0].processAllAvailable()
+            if len(queries) == 1:  # the dashboard can follow the prediction table once it exists
+                queries.append(start_dashboard(spark, layout, refresh=None))
+            queries[1].processAllAvailable()
+            latest = read_latest(spark, layout.dashboard, DASHBOARD_SCHEMA).first()
+            shown.append((delivery, *(latest or (0, 0, reports.STATUS_NO_DATA))))
+    finally:
+        for query in queries:
+            query.stop()
     return spark.createDataFrame(
         shown, "delivery bigint, traffic_scanned bigint, blocked_threats bigint, status string")
 
