@@ -408,6 +408,19 @@ def rescore_predictions(spark: SparkSession, folder: str) -> DataFrame:
     return rescore(spark, layout, load_model(path))
 
 
+def split_deliveries(feed: DataFrame, folder: str) -> list[int]:
+    """Write a topic feed into one folder for each ``delivery``; their numbers, in the order in which they arrive."""
+    # Put in order first, so that a delivery takes few files however its rows were spread.
+    feed.repartitionByRange("delivery", "partition", "offset").write.partitionBy("delivery").parquet(folder)
+    return [r.delivery for r in feed.select("delivery").distinct().orderBy("delivery").collect()]
+
+
+def deliver(spark: SparkSession, folder: str, delivery: int, archive: str) -> None:
+    """Let one delivery of a split feed reach the topic's archive."""
+    arrived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/delivery={delivery}")
+    arrived.write.mode("append").parquet(archive)
+
+
 def report_by_delivery(spark: SparkSession, feed: DataFrame, model: PipelineModel,
                        layout: Layout) -> DataFrame:
     """The live report as it stood after each ``delivery`` of a topic feed.
@@ -417,15 +430,13 @@ def report_by_delivery(spark: SparkSession, feed: DataFrame, model: PipelineMode
     have taken it up. One row per delivery; one without usable messages repeats the counts.
     """
     split, archive = f"{layout.root}/deliveries", layout.messages
-    feed.write.partitionBy("delivery").parquet(split)
-    deliveries = [r.delivery for r in feed.select("delivery").distinct().orderBy("delivery").collect()]
+    deliveries = split_deliveries(feed, split)
     make_folder(spark, archive)
     queries = [start_scoring(archive_stream(spark, archive), model, layout)]
     shown = []
     try:
         for delivery in deliveries:
-            arrived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{split}/delivery={delivery}")
-            arrived.write.mode("append").parquet(archive)
+            deliver(spark, split, delivery, archive)
             queries[0].processAllAvailable()
             if len(queries) == 1:  # the dashboard can follow the prediction table once it exists
                 queries.append(start_dashboard(spark, layout, refresh=None))

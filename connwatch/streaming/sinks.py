@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,26 @@ CONSOLE = "console"
 DATE_COLUMN = "date"
 
 
-def _with_trigger(writer, trigger: dict | None):
-    return writer.trigger(**trigger) if trigger else writer
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
+
+def start_stream(writer, spark: SparkSession, trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream that splits its shuffles and its state into no more parts than the session has cores.
+
+    Micro-batches are small, and each part costs a task, a state file and often an output
+    file in every one of them. A query takes the session's settings when it starts, so
+    these are as before afterwards; a checkpoint keeps the number of parts it began with.
+    """
+    if trigger:
+        writer = writer.trigger(**trigger)
+    with _starting:
+        before = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, min(int(before), spark.sparkContext.defaultParallelism))
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
 
 
 def start_table_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -35,7 +55,7 @@ def start_table_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict |
         writer = writer.partitionBy(*partition_by)
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start()
+    return start_stream(writer, df.sparkSession, trigger)
 
 
 def start_console_sink(df: DataFrame, checkpoint: str, mode: str = "append",
@@ -46,7 +66,7 @@ def start_console_sink(df: DataFrame, checkpoint: str, mode: str = "append",
               .option("numRows", rows).option("checkpointLocation", checkpoint))
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start()
+    return start_stream(writer, df.sparkSession, trigger)
 
 
 def start_result_log(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
@@ -72,7 +92,7 @@ def start_result_log(df: DataFrame, path: str, checkpoint: str, trigger: dict |
         "checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    return _with_trigger(writer, trigger).start()
+    return start_stream(writer, df.sparkSession, trigger)
 
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from connwatch.operators import decode, reports
 from connwatch.operators.model import ForestParams, fit_detector
-from connwatch.plans.jobs import replay_with_restart, restart_scoring
+from connwatch.plans.jobs import replay_with_restart, restart_scoring, split_deliveries
 from connwatch.schemas import LINE_SCHEMA, PREDICTION_COLUMNS, PREDICTION_SCHEMA, TOPIC_SCHEMA
 from connwatch.sources.topic import archive_stream
 from connwatch.streaming.replay import capture_stream, replay_messages
+from connwatch.streaming.restart import drain
 from connwatch.streaming.scoring import ACCURACY_SCHEMA, DASHBOARD_SCHEMA, scored_stream, start_dashboard
 from connwatch.streaming.service import drain_service, service_totals
-from connwatch.streaming.sinks import read_latest
+from connwatch.streaming.sinks import read_latest, start_table_sink
 from connwatch.workspace import Layout
 
 T0 = dt.datetime(2026, 3, 2, 0, 0, 0)
@@ -408,3 +409,25 @@ def test_copies_count_once_with_little_state(spark, scratch):
     assert found.count() == found.distinct().count() == 55_000
     assert found.where("label is null").count() == sum(i % 3 == 0 for i in [*range(35_000), *range(40_000, 60_000)])
     assert sum(x["numRowsTotal"] for x in query.lastProgress["stateOperators"]) < 10
+
+
+def test_state_is_split_no_finer_than_the_session_has_cores(spark, scratch):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.range(50).write.parquet(f"{scratch}/in")
+    rows = spark.readStream.schema("id long").parquet(f"{scratch}/in").dropDuplicates(["id"])
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        drain(start_table_sink(rows, f"{scratch}/out", f"{scratch}/checkpoint", {"availableNow": True}))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [x for x in os.listdir(f"{scratch}/checkpoint/state/0") if x.isdigit()]
+    assert len(parts) == cores and spark.read.parquet(f"{scratch}/out").count() == 50
+
+
+def test_a_split_feed_has_few_files_for_each_delivery(spark, archive, scratch):
+    feed = spark.read.schema(TOPIC_SCHEMA).parquet(archive).withColumn("delivery", F.col("offset") % 3 + 5).repartition(12)
+    assert split_deliveries(feed, f"{scratch}/feed") == [5, 6, 7]
+    assert spark.read.parquet(f"{scratch}/feed").count() == feed.count()
+    for number in (5, 6, 7):
+        assert sum(x.endswith(".parquet") for x in os.listdir(f"{scratch}/feed/delivery={number}")) <= 3
