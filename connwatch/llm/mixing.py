@@ -6,21 +6,23 @@ on and must have gone by slot ceil((i + 1) W / w).  Letting the released block
 with the earliest deadline go first meets every deadline, so at any time no
 source is a whole block ahead of or behind its share.  When a source runs out,
 the others share its weight from there on.
+
+Sources that the weights don't name weigh 1 each.  They take turns in the place of
+one source that weighs as much as those that are left, which keeps each of them within
+its own slots and lets the plan stay small however many there are.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 from dataclasses import dataclass
 from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Sources that are scheduled one by one; the plan is made on the driver and sent to every task.
-#: With more, those that the weights don't name take turns in the place of one.
-MOST_SOURCES = 500
-#: What stands for them; other sources begin with "=", or are empty for null.
+#: What stands for the sources without a weight of their own; sources begin with "=", or are empty for null.
 OTHERS = "others"
 
 
@@ -54,16 +56,26 @@ def one_period(weights: dict[str, int]) -> list[str]:
     return order
 
 
-def schedule(weights: dict[str, int], blocks: dict[str, int]) -> list[Run]:
-    """The slots of all blocks, as few runs as the sources' ends allow."""
+def schedule(weights: dict[str, int], blocks: dict[str, int], others: list[tuple[int, int]] = []) -> list[Run]:
+    """The slots of all blocks, as few runs as the sources' ends allow.
+
+    ``others`` has the weights that ``OTHERS`` has one after the other, each with its number of blocks.
+    """
     left = {source: n for source, n in blocks.items() if n}
-    done, slot, runs = dict.fromkeys(left, 0), 0, []
-    while left:
+    weights, stages = dict(weights), others[::-1]
+    done, slot, runs = Counter(), 0, []
+    while left or stages:
+        if stages and OTHERS not in left:
+            weights[OTHERS], left[OTHERS] = stages.pop()
         order = one_period({source: weights[source] for source in left})
         places = {source: [i for i, x in enumerate(order) if x == source] for source in left}
         periods = min((n - 1) // len(places[source]) for source, n in left.items())
         after = {source: n - periods * len(places[source]) for source, n in left.items()}
-        end = min(places[source][n - 1] for source, n in after.items() if n <= len(places[source])) + 1
+        # A change of the others' weight ends no period before its time, or the named sources would fall behind.
+        ends = {source: places[source][n - 1] for source, n in after.items() if n <= len(places[source])}
+        if stages and after[OTHERS] == len(places[OTHERS]):
+            ends[OTHERS] = len(order) - 1
+        end = min(ends.values()) + 1
         until_one_ends = {source: [i for i in own if i < end] for source, own in places.items()}
         spans = [(periods, len(order), places)] * bool(periods) + [(1, end, until_one_ends)]
         for times, length, offsets in spans:
@@ -71,12 +83,25 @@ def schedule(weights: dict[str, int], blocks: dict[str, int]) -> list[Run]:
                 if own:
                     first = done[source]
                     done[source] += times * len(own)
+                    left[source] -= times * len(own)
                     runs.append(Run(source, first, done[source], slot, length, own))
             slot += times * length
-        left = {source: blocks[source] - done[source] for source in left if blocks[source] > done[source]}
+        left = {source: n for source, n in left.items() if n}
     return runs
 
 
+def stages_of_turns(lengths: dict[int, int]) -> list[tuple[int, int]]:
+    """How many sources take turns, and for how many blocks, until the next of them runs out.
+
+    ``lengths`` has the number of sources by their number of blocks.
+    """
+    stages, taking, before = [], sum(lengths.values()), 0
+    for length in sorted(lengths):
+        stages.append((taking, taking * (length - before)))
+        taking, before = taking - lengths[length], length
+    return stages
+
+
 def turns(sources: DataFrame) -> DataFrame:
     """The place of every block among those of all ``sources`` when these take turns, until they run out.
 
@@ -99,31 +124,26 @@ def mix(documents: DataFrame, weights: dict[str, int], block: int = 32, rows_per
     numbers from 1 on; a source that isn't named has weight 1, and a null source
     is one of its own.  Within a source, documents are ranked by a hash of their
     id; repeated rows each get a position.  Positions are unique and leave gaps
-    where a source's last block isn't full.  With more than ``MOST_SOURCES`` sources,
-    those not named are scheduled as one and take turns.  An empty table gives an
-    empty result.
+    where a source's last block isn't full.  An empty table gives an empty result.
+    ``rows_per_group`` only sets how finely the work is spread.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("_source")
     counted = documents.groupBy(source).count().withColumn("_blocks", F.expr(f"(count + {block - 1}) div {block}"))
     named = [f"={name}" for name in weights]
-    pooled = counted.limit(MOST_SOURCES + 1).count() > MOST_SOURCES
-    alone = counted.where(F.col("_source").isin(named)) if pooled else counted
-    found = {r["_source"]: r for r in alone.collect()}
-    blocks = {name: r["_blocks"] for name, r in found.items()}
-    shares = {name: weights.get(name[1:], 1) if name else 1 for name in found}
+    alone, rest = counted.where(F.col("_source").isin(named)), counted.where(~F.col("_source").isin(named))
+    blocks = {r["_source"]: r["_blocks"] for r in alone.collect()}
+    # One row for each number of blocks that a source has.
+    lengths = {r["_blocks"]: r["count"] for r in rest.groupBy("_blocks").count().collect()}
     rows_in_all = documents.count()
-    if pooled:
-        rest = counted.where(~F.col("_source").isin(named))
-        totals = rest.agg(F.count("*").alias("sources"), F.sum("_blocks").alias("blocks")).first()
-        blocks[OTHERS], shares[OTHERS] = totals.blocks, totals.sources
-    runs = schedule(shares, blocks)
+    runs = schedule({name: weights[name[1:]] for name in blocks}, blocks, stages_of_turns(lengths))
     plan = documents.sparkSession.createDataFrame(
         [(r.source, r.first, r.last, r.start, r.period, r.offsets) for r in runs],
         "_source string, _first long, _last long, _start long, _period long, _offsets array<long>",
     )
-    # A source is ranked in groups, so that a large one is spread over many tasks.
+    # A source is ranked in groups, so that a large one is spread over many tasks.  Each has a
+    # stretch of the hashes, so the ranks are the same for any number of groups.
     groups = 1 + rows_in_all // rows_per_group
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("_group")
+    spread = F.floor((F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5) * groups).alias("_group")
     columns = [x for x in documents.columns if x != "position"]
     rows = documents.select(*columns, source, spread)
     ahead = Window.partitionBy("_source").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
@@ -138,10 +158,9 @@ def mix(documents: DataFrame, weights: dict[str, int], block: int = 32, rows_per
         .withColumn("_rank", F.col("_before") + F.col("_within"))
         .withColumn("_block", F.expr(f"_rank div {block}"))
     )
-    if pooled:
-        ranked = ranked.join(turns(rest), ["_source", "_block"], "left").withColumns({
-            "_source": F.when(F.col("_turn").isNull(), F.col("_source")).otherwise(OTHERS),
-            "_block": F.coalesce("_turn", "_block")}).drop("_turn")
+    ranked = ranked.join(turns(rest), ["_source", "_block"], "left").withColumns({
+        "_source": F.when(F.col("_turn").isNull(), F.col("_source")).otherwise(OTHERS),
+        "_block": F.coalesce("_turn", "_block")}).drop("_turn")
     placed = ranked.join(F.broadcast(plan), "_source").where("_first <= _block and _block < _last")
     step = "_block - _first"
     slot = F.expr(

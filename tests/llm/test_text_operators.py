@@ -260,13 +260,29 @@ def test_a_mix_keeps_every_source_within_a_block_of_its_share(spark):
     assert mixing.mix(documents(spark, ODD).limit(0), {}).count() == 0
 
 
-def test_a_mix_of_many_sources_lets_the_others_take_turns(spark, monkeypatch):
+def test_a_mix_of_many_sources_lets_the_others_take_turns(spark):
     rows = [(i, "big" if i % 2 else f"s{i % 80}" if i % 160 else None) for i in range(1600)]
     table = spark.createDataFrame(rows, "doc_id long, source string")
-    monkeypatch.setattr(mixing, "MOST_SOURCES", 10)
     found = mixing.mix(table, {"big": 39}, block=5, rows_per_group=300).orderBy("position").collect()
     assert sorted(r.doc_id for r in found) == [i for i, _ in rows]
     assert len({r.position for r in found}) == len(rows)
     slots = {r.position // 5: r.source for r in found}
     assert len({r.source for r in found if r.position < 400}) >= 35
-    assert all(abs(sum(slots[i] == "big" for i in range(n)) - n * 39 / 80) < 1 for n in range(1, 300))
+    # Two of the 41 others run out after two rounds of turns, 160 slots.
+    share = lambda n: min(n, 160) * 39 / 80 + max(n - 160, 0) * 39 / 78
+    assert all(abs(sum(slots[i] == "big" for i in range(n)) - share(n)) < 1 for n in range(1, 300))
+
+
+def test_a_mix_follows_one_rule_for_any_size(spark):
+    """The plan and the ranks are the same whether sources or groups of rows are few or many."""
+    def positions(sources, rows_per_group):
+        rows = [(i, f"s{i % sources}") for i in range(1200)]
+        mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string"), {"s0": 2}, 1, rows_per_group)
+        return {r.doc_id: r.position for r in mixed.collect()}
+
+    assert positions(3, 7) == positions(3, 10_000)
+    for sources in (3, 600):
+        found = positions(sources, 500)
+        assert sorted(found.values()) == list(range(1200))
+        first = sorted(found, key=found.get)[: sources + 1]  # a period: s0 twice at most, each other once
+        assert sorted(i % sources for i in first) == [0, *range(sources)]
