@@ -27,6 +27,7 @@ from connwatch.schemas import PREDICTION_COLUMNS
 from connwatch.sources.store import numbered, path_exists, relative_path, walk
 from connwatch.streaming.restart import drain
 from connwatch.streaming.scoring import prediction_stream, read_files, read_predictions
+from connwatch.streaming.sinks import start_stream
 from connwatch.workspace import Layout
 
 TARGET_BYTES = 128 * 1024 * 1024
@@ -144,9 +145,10 @@ def compact_predictions(spark: SparkSession, layout: Layout, target_bytes: int =
     Live scoring and readers of either table may go on meanwhile.
     """
     new = prediction_stream(spark, layout, metadata=("file_path", "file_size"))
-    drain(new.writeStream.queryName("compacted")
-          .foreachBatch(lambda batch, number: add_batch(batch, number, layout.compacted, target_bytes))
-          .option("checkpointLocation", layout.checkpoint("compacted")).trigger(availableNow=True).start())
+    writer = (new.writeStream.queryName("compacted")
+              .foreachBatch(lambda batch, number: add_batch(batch, number, layout.compacted, target_bytes))
+              .option("checkpointLocation", layout.checkpoint("compacted")))
+    drain(start_stream(writer, spark, {"availableNow": True}))
 
 
 def compaction_report(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -98,3 +98,16 @@ def test_a_date_with_many_rows_gets_several_full_files(spark, layout):
     compaction.compact_predictions(spark, layout, TARGET)
     assert min(map(len, check_files(spark, layout).values())) > 20
     assert compaction.compaction_report(spark, layout).first()[:4] == (60_000, 60_000, 0, 0)
+
+
+def test_compaction_uses_no_more_parts_than_the_session_has_cores(spark, layout, monkeypatch):
+    used, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(compaction, "add_batch", lambda batch, *_: used.append(
+        int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    add_predictions(spark, layout, 0, 10)
+    spark.conf.set("spark.sql.shuffle.partitions", 1000)
+    try:
+        compaction.compact_predictions(spark, layout, TARGET)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert used == [spark.sparkContext.defaultParallelism]
