@@ -1,11 +1,11 @@
-"""Main text of web pages, by their markup and by comparison with the nearest page of the site.
-
-A page is cut into blocks of visible text.  Markup settles most of them: text in
-an article is kept, and menus, headers, footers, sidebars, notices, adverts,
-forms and comments are not.  On a page that marks no article, the rest is
-settled by page differencing: the page is compared with the nearest one by URL
-path on its host, their blocks are aligned by longest common subsequence, and
-those that both share are the site's frame and are deleted.
+"""Main text of web pages, by comparison with the nearest page of the site and a check by markup.
+
+A page is cut into blocks of visible text.  Page differencing then finds the site's
+frame: the page is compared with the nearest one by URL path on its host, their
+blocks are aligned by longest common subsequence, and those that both share are
+deleted.  Markup corrects this where it is plain: menus, headers, footers, sidebars,
+notices, adverts, forms and comments go even if they are new on a page, and where a
+page marks an article, that is the text, with any passage that the nearest page has too.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from itertools import chain
 
@@ -56,7 +57,8 @@ CELLS = frozenset("li dt dd tr td th thead tbody tfoot".split())
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 WORD = re.compile(r"[a-z]+")
 
-PARSED = "page_id long, url string, host string, path string, settled boolean, blocks array<string>"
+OUTLINE = "host string, path string, content binary, keys array<long>"
+PARSED = "page_id long, url string, host string, content binary, keys array<long>, marked boolean, texts array<string>"
 SCHEMA = "page_id long, url string, text string, n_chars long, n_shared long"
 
 
@@ -70,16 +72,15 @@ def framed(name: str, attributes: str, in_article: bool) -> bool:
     return any(words & FRAME_WORDS and words <= FRAME_WORDS | PLACE_WORDS for words in names)
 
 
-def blocks(html: str) -> Iterator[tuple[str, bool]]:
-    """The blocks of text outside the frame, and whether each lies in an article."""
+def blocks(html: str) -> Iterator[tuple[str, bool | None]]:
+    """The blocks of visible text, and whether each lies in an article; None for those that markup puts in the frame."""
     opened: list[tuple[str, bool, bool]] = []  # name, in the frame, in an article
     text: list[str] = []
     frame = article = False
     aside, depth = "", 0  # a cell or line in the frame, and how many elements were open around it
     at = 0
     for token in chain(TOKEN.finditer(html), [None]):
-        if not (frame or aside):
-            text.append(html[at : token.start() if token else len(html)])
+        text.append(html[at : token.start() if token else len(html)])
         at = token.end() if token else at
         name = token and (token[3] or "").lower()
         if name in INLINE:
@@ -89,7 +90,7 @@ def blocks(html: str) -> Iterator[tuple[str, bool]]:
         if token and not name:
             continue
         if block := " ".join(unescape("".join(text)).split()):
-            yield block, article
+            yield block, None if frame or aside else article
         text.clear()
         if aside not in CELLS or (len(opened) == depth and name in CELLS):
             aside = ""
@@ -109,7 +110,7 @@ def blocks(html: str) -> Iterator[tuple[str, bool]]:
                 aside = ""
 
 
-def shared(ours: list[str], theirs: list[str]) -> set[int]:
+def shared(ours: list, theirs: list) -> set[int]:
     """The places in ``ours`` of a longest common subsequence with ``theirs``.
 
     The n-th repeat of a text is aligned with the n-th one, which leaves a
@@ -137,11 +138,14 @@ def shared(ours: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
-def parse(page_id: int, url: str | None, html: str | None, host: str, path: str) -> tuple:
-    """The page's row of ``PARSED``: its article, which settles it, or all blocks that may be in one."""
+def parse(html: str | None) -> tuple[bytes, list[int], bool, list[str]]:
+    """A digest of the text that may be an article's, a key for each block, whether an article is marked, and the
+    blocks' texts, empty for those that markup rules out."""
     found = list(blocks(html or ""))
-    kept = [text for text, article in found if article]
-    return page_id, url, host, path, bool(kept or not found), kept or [text for text, _ in found]
+    marked = any(article for _, article in found)
+    texts = [text if article or (article is False and not marked) else "" for text, article in found]
+    keys = [int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), "little", signed=True) for text, _ in found]
+    return blake2b("\n".join(filter(None, texts)).encode(), digest_size=16).digest(), keys, marked, texts
 
 
 def agreeing(path: str, other: str | None) -> int:
@@ -177,39 +181,41 @@ def nearest_pages(pages: DataFrame) -> DataFrame:
     def nearest(host, path, content, before_path, before, after_path, after):
         return host, content, before if agreeing(path, before_path) >= agreeing(path, after_path) else after
 
-    return map_rows(own, lambda: nearest, "host string, content string, other string")
+    return map_rows(own, lambda: nearest, "host string, content binary, other binary")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """The main text of every page: ``page_id``, ``url``, ``text``, its length, and the blocks deleted as shared.
-
-    Reads ``page_id``, ``url`` and ``html``; further columns are ignored.  A page
-    that marks an article is settled by its markup.  Any other page is compared with
-    the nearest different one of its host, wherever that lies, and loses the blocks
-    that both share; without such a page it keeps them.  A null or empty page gives
-    an empty text; a null address is a host of its own; repeated rows each give a
-    row, and copies of a page the same text; an empty table gives an empty result.
+    """The main text of every page: ``page_id``, ``url``, ``text``, its length, and how many blocks the nearest page shares.
+
+    Reads ``page_id``, ``url`` and ``html``; further columns are ignored.  Every page is
+    compared with the nearest one of its host that has another text, wherever that lies,
+    and loses the blocks that both share, except for those of an article that it marks;
+    without such a page it keeps them.  A null or empty page gives an empty text; a null
+    address is a host of its own; repeated rows each give a row, and copies of a page the
+    same text; an empty table gives an empty result.
     """
     address = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)([^?#]*)"
     url = F.coalesce("url", F.lit(""))
-    placed = pages.select(
-        "page_id", "url", "html",
-        F.lower(F.regexp_extract(url, address, 1)).alias("host"), F.regexp_extract(url, address, 2).alias("path"),
-    )
-    parsed = written(map_rows(placed, lambda: parse, PARSED), "page-blocks")
-    text = F.array_join("blocks", "\n\n")
-    settled = parsed.where("settled").select(
-        "page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"), F.lit(0).cast("long").alias("n_shared"))
-    open_pages = parsed.where("not settled").withColumn("content", F.sha2(F.to_json("blocks"), 256))
-    theirs = open_pages.groupBy("host", F.col("content").alias("other")).agg(F.first("blocks").alias("theirs"))
+    host, path = F.lower(F.regexp_extract(url, address, 1)).alias("host"), F.regexp_extract(url, address, 2).alias("path")
+
+    def outline(html, host, path):
+        return host, path, *parse(html)[:2]
+
+    def parsed(page_id, url, html, host):
+        return page_id, url, host, *parse(html)
+
+    # Pages are compared by their blocks' keys.  Parsing twice costs less than keeping all texts in between.
+    outlines = written(map_rows(pages.select("html", host, path), lambda: outline, OUTLINE), "page-outlines")
+    theirs = outlines.groupBy("host", F.col("content").alias("other")).agg(F.min("keys").alias("theirs"))
+    nearest = nearest_pages(outlines).join(theirs, ["host", "other"]).select("host", "content", "theirs")
     compared = (
-        open_pages.join(nearest_pages(open_pages), ["host", "content"], "left").join(theirs, ["host", "other"], "left")
-        .select("page_id", "url", "blocks", "theirs")
+        map_rows(pages.select("page_id", "url", "html", host), lambda: parsed, PARSED)
+        .join(nearest, ["host", "content"], "left").select("page_id", "url", "keys", "marked", "texts", "theirs")
     )
 
-    def differing(page_id, url, ours, theirs):
-        frame = shared(ours, theirs or [])
-        text = "\n\n".join(x for i, x in enumerate(ours) if i not in frame)
+    def differing(page_id, url, keys, marked, texts, theirs):
+        frame = shared(keys, theirs or [])
+        text = "\n\n".join(x for i, x in enumerate(texts) if x and (marked or i not in frame))
         return page_id, url, text, len(text), len(frame)
 
-    return settled.union(map_rows(compared, lambda: differing, SCHEMA))
+    return map_rows(compared, lambda: differing, SCHEMA)

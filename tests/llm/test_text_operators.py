@@ -245,6 +245,14 @@ def test_pages_without_an_article_lose_what_the_nearest_page_shares(spark, parti
     assert found == wanted | {900: alone, 901: alone}
 
 
+def test_pages_that_mark_an_article_are_compared_as_well(spark):
+    """Made-up pages of one site; the nearest page shares the menu and a passage of the article, which stays."""
+    page = "<nav>Menu</nav><div class=ad>buy {0}</div><article><p>Text {0}.</p><p>Both.</p></article><footer>Imprint</footer>"
+    rows = [(i, f"http://a/{i}", page.format(i)) for i in range(5)]
+    found = html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: (r.text, r.n_shared) for r in found} == {i: (f"Text {i}.\n\nBoth.", 3) for i in range(5)}
+
+
 def test_a_mix_keeps_every_source_within_a_block_of_its_share(spark):
     weights, blocks = {"a": 5, "b": 3, "c": 1}, {"a": 50, "b": 30, "c": 10}
     slots = {}
