@@ -415,9 +415,9 @@ def split_deliveries(feed: DataFrame, folder: str) -> list[int]:
     return [r.delivery for r in feed.select("delivery").distinct().orderBy("delivery").collect()]
 
 
-def deliver(spark: SparkSession, folder: str, delivery: int, archive: str) -> None:
-    """Let one delivery of a split feed reach the topic's archive."""
-    arrived = spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/delivery={delivery}")
+def deliver(spark: SparkSession, folder: str, deliveries: list[int], archive: str) -> None:
+    """Let deliveries of a split feed reach the topic's archive, all at once."""
+    arrived = spark.read.schema(TOPIC_SCHEMA).parquet(*(f"{folder}/delivery={x}" for x in deliveries))
     arrived.write.mode("append").parquet(archive)
 
 
@@ -436,7 +436,7 @@ def report_by_delivery(spark: SparkSession, feed: DataFrame, model: PipelineMode
     shown = []
     try:
         for delivery in deliveries:
-            deliver(spark, split, delivery, archive)
+            deliver(spark, split, [delivery], archive)
             queries[0].processAllAvailable()
             if len(queries) == 1:  # the dashboard can follow the prediction table once it exists
                 queries.append(start_dashboard(spark, layout, refresh=None))
